@@ -72,17 +72,31 @@ def _run(query_builder, paths: StreamPaths, writer, trigger: dict | None):
 
 # Event log ingest -------------------------------------------------------------
 
-def ingest_event_batch(out: str, dedup_horizon_days: int = 60):
-    """foreachBatch function: quarantine unusable rows, append first copies of new events.
+def first_copies(batch: DataFrame, batch_id: int, seen_path: str, dedup_horizon_days: int = 60) -> DataFrame:
+    """Events of a micro-batch not seen in earlier batches, one earliest usable copy each.
 
-    Redeliveries inside the batch keep their earliest-received copy; copies of events
-    already written by earlier batches (within the horizon) are dropped by an
-    anti-join that reads only ``event_id`` and ``received_at`` of the events table.
+    Inside the batch, redeliveries keep their earliest-received usable copy. Copies
+    of events written by earlier batches (within the horizon of arrival time) are
+    dropped by an anti-join that reads only ``event_id`` and ``received_at`` of the
+    seen-events table. The caller writes the result under ``seen_path``.
     """
+    spark = batch.sparkSession
+    fresh = clean_events(batch)
+    earlier = read_batches(spark, seen_path)
+    if earlier is not None:
+        lower = batch.agg(F.min("received_at")).first()[0]
+        seen = earlier.where(F.col("batch_id") < batch_id)
+        if lower is not None:
+            seen = seen.where(F.col("received_at") >= F.lit(lower) - F.expr(f"INTERVAL {dedup_horizon_days} DAYS"))
+        fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+    return fresh
+
+
+def ingest_event_batch(out: str, dedup_horizon_days: int = 60):
+    """foreachBatch function: quarantine unusable rows, append first copies of new events."""
     events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             parsed = parse_events(batch)
@@ -90,14 +104,7 @@ def ingest_event_batch(out: str, dedup_horizon_days: int = 60):
                 "event_id", "timestamp", *EVENT_COLUMNS, "received_at", quarantine_reason().alias("reason")
             )
             write_batch(bad, quarantine_path, batch_id)
-            fresh = clean_events(batch)
-            earlier = read_batches(spark, events_path)
-            if earlier is not None:
-                lower = batch.agg(F.min("received_at")).first()[0]
-                seen = earlier.where(F.col("batch_id") < batch_id)
-                if lower is not None:
-                    seen = seen.where(F.col("received_at") >= F.lit(lower) - F.expr(f"INTERVAL {dedup_horizon_days} DAYS"))
-                fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+            fresh = first_copies(batch, batch_id, events_path, dedup_horizon_days)
             write_batch(fresh.select(*INGEST_COLUMNS), events_path, batch_id)
         finally:
             batch.unpersist()
@@ -121,64 +128,132 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # Monthly lifecycle counts ---------------------------------------------------------
 
-def lifecycle_counts_stream(stream: DataFrame, too_late_seconds: float = 7 * 86400.0,
-                            dedup_window: str = "14 days", catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Streaming counts per month and kind; redeliveries count once, too-late events not at all."""
-    parsed = parse_events(stream).where(F.col("usable"))
-    timely = parsed.where(delivery_delay_seconds() <= too_late_seconds).withColumn(
-        "arrival", F.col("received_at").cast("timestamp")
-    )
-    unique = timely.withWatermark("arrival", dedup_window).dropDuplicatesWithinWatermark(["event_id"])
-    kinds = unique.select(
-        month_start(F.to_date("event_time")).alias("month"), event_kind("description", catalog).alias("kind")
-    ).where(F.col("kind").isNotNull())
-    return kinds.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("count"))
+def _merge_batch(out: str, keys: list[str], partial_fn, merge_fn, dedup_horizon_days: int):
+    """foreachBatch function: new events -> per-key partial state -> merged into an upsert table.
 
+    ``partial_fn(new_events)`` reduces the batch's new events per key;
+    ``merge_fn(partial, previous)`` combines it with the previous state of the same
+    keys (a left join on the key, ``previous`` may be None). Replaying a batch id
+    rewrites that batch's folders only, so restarts neither lose nor double-count.
+    """
+    seen_path, state_path = f"{out}/seen", f"{out}/state"
 
-def run_streaming_monthly_lifecycle(spark: SparkSession, source: str, paths: StreamPaths,
-                                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    counts = lifecycle_counts_stream(stream)
-    q = counts.writeStream.outputMode("update")
-    return _run_update(q, paths, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            fresh = first_copies(batch, batch_id, seen_path, dedup_horizon_days).persist()
+            write_batch(fresh.select("event_id", "received_at"), seen_path, batch_id)
+            partial = partial_fn(fresh)
+            previous = None
+            earlier = read_batches(spark, state_path)
+            if earlier is not None:
+                touched = earlier.where(F.col("batch_id") < batch_id).join(partial.select(*keys), keys, "left_semi")
+                previous = latest_per_key(touched, keys)
+            write_batch(merge_fn(partial, previous), state_path, batch_id)
+            fresh.unpersist()
+        finally:
+            batch.unpersist()
 
+    return write
 
-def _run_update(write_stream, paths: StreamPaths, trigger: dict | None):
-    q = write_stream.foreachBatch(upsert_writer(paths.output)).option("checkpointLocation", paths.checkpoint)
-    q = q.trigger(**(trigger or {"availableNow": True}))
-    handle = q.start()
-    if not trigger or trigger.get("availableNow"):
-        handle.awaitTermination()
-    return handle
 
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the row of the newest batch (partial ``max`` of a struct per key)."""
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__r"))
+    return latest.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in values])
 
-# Subscription state ---------------------------------------------------------------
 
-def subscription_state_stream(stream: DataFrame, dedup_window: str = "30 days",
-                              catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Streaming latest lifecycle event and event count per subscription."""
-    parsed = parse_events(stream).where(F.col("usable") & F.col("subscription_id").isNotNull()).withColumn(
-        "arrival", F.col("received_at").cast("timestamp")
+def lifecycle_partial(events: DataFrame, too_late_seconds: float = 7 * 86400.0,
+                      catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """New events' counts per month and kind, too-late events dropped."""
+    timely = events.where(delivery_delay_seconds() <= too_late_seconds)
+    kinds = timely.select(month_start("event_day").alias("month"), event_kind("description", catalog).alias("kind"))
+    return kinds.where(F.col("kind").isNotNull()).groupBy("month", "kind").agg(F.count(F.lit(1)).alias("count"))
+
+
+def merge_counts(partial: DataFrame, previous: DataFrame | None) -> DataFrame:
+    if previous is None:
+        return partial
+    p = previous.select("month", "kind", F.col("count").alias("prev"))
+    return partial.join(p, ["month", "kind"], "left").select(
+        "month", "kind", (F.col("count") + F.coalesce(F.col("prev"), F.lit(0))).alias("count")
     )
-    unique = parsed.withWatermark("arrival", dedup_window).dropDuplicatesWithinWatermark(["event_id"])
-    rows = unique.withColumn("kind", event_kind("description", catalog)).where(F.col("kind").isNotNull())
-    state = rows.groupBy("subscription_id").agg(
-        F.max(F.struct("event_time", "received_at", "event_id", "kind", F.col("customerId").alias("customer_id"))).alias("e"),
+
+
+def state_partial(events: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """New lifecycle events reduced per subscription: latest event and event count."""
+    rows = events.withColumn("kind", event_kind("description", catalog)).where(
+        F.col("kind").isNotNull() & F.col("subscription_id").isNotNull()
+    )
+    return rows.groupBy("subscription_id").agg(
+        F.max(F.struct("event_time", "received_at", "event_id", "kind", "customer_id")).alias("e"),
         F.count(F.lit(1)).alias("events"),
     )
-    return state.select(
+
+
+STATE_COLUMNS = ["subscription_id", "customer_id", "state", "last_event_time", "last_received_at", "last_event_id", "events"]
+
+
+def merge_state(partial: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Combine a batch's per-subscription partial with the previous state.
+
+    The latest event wins by (event time, received_at, event id), so a late event
+    only changes the state when it is the newest; counts add up.
+    """
+    if previous is not None:
+        prev = previous.select(
+            "subscription_id",
+            F.struct(
+                F.col("last_event_time").alias("event_time"), F.col("last_received_at").alias("received_at"),
+                F.col("last_event_id").alias("event_id"), F.col("state").alias("kind"), "customer_id",
+            ).alias("pe"),
+            F.col("events").alias("prev_events"),
+        )
+        joined = partial.join(prev, "subscription_id", "left")
+        e = F.when(F.col("pe").isNull() | (F.col("e") > F.col("pe")), F.col("e")).otherwise(F.col("pe"))
+        partial = joined.select(
+            "subscription_id", e.alias("e"), (F.col("events") + F.coalesce("prev_events", F.lit(0))).alias("events")
+        )
+    return partial.select(
         "subscription_id",
         F.col("e.customer_id").alias("customer_id"),
         F.col("e.kind").alias("state"),
         F.col("e.event_time").alias("last_event_time"),
+        F.col("e.received_at").alias("last_received_at"),
+        F.col("e.event_id").alias("last_event_id"),
         "events",
     )
 
 
+def run_streaming_monthly_lifecycle(spark: SparkSession, source: str, paths: StreamPaths,
+                                    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                                    dedup_horizon_days: int = 60):
+    stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
+    writer = _merge_batch(paths.output, ["month", "kind"], lifecycle_partial, merge_counts, dedup_horizon_days)
+    return _run(stream, paths, writer, trigger)
+
+
 def run_streaming_subscription_state(spark: SparkSession, source: str, paths: StreamPaths,
-                                     trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                                     dedup_horizon_days: int = 60):
     stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    return _run_update(subscription_state_stream(stream).writeStream.outputMode("update"), paths, trigger)
+    writer = _merge_batch(paths.output, ["subscription_id"], state_partial, merge_state, dedup_horizon_days)
+    return _run(stream, paths, writer, trigger)
+
+
+def _run_update(write_stream, paths: StreamPaths, trigger: dict | None):
+    q = write_stream.foreachBatch(upsert_writer(paths.output)).option("checkpointLocation", paths.checkpoint)
+    q = q.trigger(**(trigger or {"availableNow": True}))
+    handle = q.start()
+    if not trigger or trigger.get("availableNow"):
+        handle.awaitTermination()
+    return handle
+
+
+def read_state(spark: SparkSession, out: str, keys: list[str], columns: list[str]) -> DataFrame:
+    return latest_per_key(spark.read.parquet(f"{out}/state"), keys).select(*columns)
 
 
 # Daily card income ----------------------------------------------------------------
@@ -216,15 +291,14 @@ def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     paths = _fresh_paths(spark, root, "streaming_monthly_lifecycle")
     run_streaming_monthly_lifecycle(spark, table_location(root, "subscription_events"), paths)
-    return read_upserted(spark, paths.output, ["month", "kind"], ["month", "kind", "count"])
+    return read_state(spark, paths.output, ["month", "kind"], ["month", "kind", "count"])
 
 
 def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
     paths = _fresh_paths(spark, root, "streaming_subscription_state")
     run_streaming_subscription_state(spark, table_location(root, "subscription_events"), paths)
-    return read_upserted(
-        spark, paths.output, ["subscription_id"],
-        ["subscription_id", "customer_id", "state", "last_event_time", "events"],
+    return read_state(
+        spark, paths.output, ["subscription_id"], ["subscription_id", "customer_id", "state", "last_event_time", "events"]
     )
 
 

@@ -6,8 +6,10 @@ default prefix table is the public ITU-T E.164 assignment, with area codes where
 code is shared (+1, +7, +44, ...), and ISO 3166-1 English short names cut before
 the first comma. Users may pass their own table.
 
-The lookup is a constant map probed once per prefix length, so it runs inside
-whole-stage codegen with no join or shuffle, whatever the data size.
+The lookup is one broadcast hash join per prefix length against the rows of the
+prefix table of that length, so each row costs a handful of hash probes; the
+broadcast side is the prefix table itself, bounded by the numbering plan and not by
+the data. Results of the longest matching length win.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import lru_cache
 from importlib import resources
 from typing import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.catalog import DEFAULT_CATALOG, Catalog
@@ -35,54 +37,61 @@ def default_prefix_table() -> dict[str, str]:
     return {r["prefix"]: r["country"] for r in rows}
 
 
-def number_country(number: Column | str, prefix_table: Mapping[str, str] | None = None,
-                   catalog: Catalog = DEFAULT_CATALOG) -> Column:
-    """Country of an international number text such as ``+5491122334455``.
+def with_number_country(df: DataFrame, number: Column, out: str, prefix_table: Mapping[str, str] | None = None,
+                        catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds ``out``: the country of an international number text such as ``+5491122334455``.
 
     Anything but ``+`` followed by digits, or digits no prefix starts, gives the
     invalid label. Number length is not checked.
     """
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
-    if not table:
-        return F.lit(catalog.invalid_country)
-    keys = sorted(table)
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(table[k]) for k in keys]))
-    n = _c(number)
-    digits = F.substring(n, 2, 64)
-    longest = max(len(k) for k in keys)
-    probes = [F.try_element_at(lookup, F.substring(digits, 1, size)) for size in range(longest, 0, -1)]
-    return F.when(n.rlike(r"^\+[0-9]+$"), F.coalesce(*probes, F.lit(catalog.invalid_country))).otherwise(
-        F.lit(catalog.invalid_country)
-    )
-
-
-def phone_country(user_id: Column | str, prefix_table: Mapping[str, str] | None = None,
-                  catalog: Catalog = DEFAULT_CATALOG) -> Column:
-    """Country of ``'+' || user_id`` as written (a null id is an invalid number)."""
-    return number_country(F.concat(F.lit("+"), F.coalesce(_c(user_id), F.lit(""))), prefix_table, catalog)
-
-
-def subscriber_country(source: Column | str, user_id: Column | str,
-                       prefix_table: Mapping[str, str] | None = None,
-                       catalog: Catalog = DEFAULT_CATALOG) -> Column:
-    """Messenger users get the messenger label; others the country of their number."""
-    return F.when(_c(source) == catalog.messenger_source, F.lit(catalog.messenger_country)).otherwise(
-        phone_country(user_id, prefix_table, catalog)
-    )
-
-
-def checkout_country(reference: Column | str, prefix_table: Mapping[str, str] | None = None,
-                     catalog: Catalog = DEFAULT_CATALOG) -> Column:
-    """Country of a checkout session from its client reference's first letter.
+    spark = df.sparkSession
+    digits = "__digits"
+    out_df = df.withColumn(digits, F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20)))
+    lengths = sorted({len(k) for k in table}, reverse=True)
+    found = []
+    for n in lengths:
+        rows = [(k, v) for k, v in table.items() if len(k) == n]
+        side = F.broadcast(spark.createDataFrame(rows, f"__p{n} string, __c{n} string"))
+        out_df = out_df.join(side, F.substring(F.col(digits), 1, n) == F.col(f"__p{n}"), "left")
+        found.append(F.col(f"__c{n}"))
+    country = F.coalesce(*found, F.lit(catalog.invalid_country)) if found else F.lit(catalog.invalid_country)
+    drop = [digits] + [f"__p{n}" for n in lengths] + [f"__c{n}" for n in lengths]
+    return out_df.withColumn(out, country).drop(*drop)
+
+
+def with_phone_country(df: DataFrame, user_id: Column | str, out: str = "country",
+                       prefix_table: Mapping[str, str] | None = None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds ``out``: the country of ``'+' || user_id`` as written (a null id is invalid)."""
+    number = F.concat(F.lit("+"), F.coalesce(_c(user_id), F.lit("")))
+    return with_number_country(df, number, out, prefix_table, catalog)
+
+
+def with_subscriber_country(df: DataFrame, source: Column | str = "source", user_id: Column | str = "user_id",
+                            out: str = "country", prefix_table: Mapping[str, str] | None = None,
+                            catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds ``out``: the messenger label for messenger users, else the country of their number."""
+    tmp = f"__{out}_phone"
+    looked = with_phone_country(df, user_id, tmp, prefix_table, catalog)
+    label = F.when(_c(source) == catalog.messenger_source, F.lit(catalog.messenger_country)).otherwise(F.col(tmp))
+    return looked.withColumn(out, label).drop(tmp)
+
+
+def with_checkout_country(df: DataFrame, reference: Column | str, out: str = "country",
+                          prefix_table: Mapping[str, str] | None = None,
+                          catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds ``out``: the country of a checkout session from its client reference's first letter.
 
     ``u`` business product, ``t`` messenger, ``w`` web with the phone number after
     the letter; anything else (other letters, empty, null) is unknown.
     """
     r = _c(reference)
     first = F.substring(r, 1, 1)
-    rest = F.substring(r, 2, 1 << 20)
-    return (
+    tmp = f"__{out}_phone"
+    looked = with_number_country(df, F.concat(F.lit("+"), F.substring(r, 2, 1 << 20)), tmp, prefix_table, catalog)
+    label = (
         F.when(first == "u", F.lit(catalog.business_country))
         .when(first == "t", F.lit(catalog.messenger_country))
-        .when(first == "w", number_country(F.concat(F.lit("+"), rest), prefix_table, catalog))
+        .when(first == "w", F.col(tmp))
     )
+    return looked.withColumn(out, label).drop(tmp)

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import text_day
-from subsight.functions.geo import checkout_country
+from subsight.functions.geo import with_checkout_country
 
 
 def flatten_checkouts(records: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Checkout records lifted out of their ``fields`` envelope, with a country per session."""
     f = F.col("fields")
-    return records.select(
+    flat = records.select(
         F.col("id").alias("session_id"),
         f.getField("client_reference_id").alias("client_reference_id"),
         f.getField("customer email").alias("customer_email"),
         f.getField("customer ID").alias("customer_id"),
         f.getField("created").alias("created"),
         f.getField("Created (date)").alias("created_date"),
-        checkout_country(f.getField("client_reference_id"), prefix_table, catalog).alias("country"),
     )
+    return with_checkout_country(flat, "client_reference_id", "country", prefix_table, catalog)
 
 
 def emailed_checkouts(sessions: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:

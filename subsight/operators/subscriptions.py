@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.catalog import DEFAULT_CATALOG, Catalog
-from subsight.functions.dates import day_label, month_label, text_day
-from subsight.functions.geo import phone_country, subscriber_country
+from subsight.functions.dates import day_label, month_label
+from subsight.functions.geo import with_phone_country, with_subscriber_country
 
 DOC_COLUMNS = ("doc_id", "user_id", "provider", "status", "source", "reason")
 
@@ -42,12 +42,8 @@ def enrich_live(subs: DataFrame, prefix_table: Mapping[str, str] | None = None,
                 catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Live documents with default provider, country and a checked start date."""
     live = with_provider_default(live_subscriptions(subs, catalog), catalog)
-    return live.withColumns(
-        {
-            "country": subscriber_country("source", "user_id", prefix_table, catalog),
-            "start_date_valid": F.try_to_date("start_day", "yyyy-MM-dd"),
-        }
-    )
+    live = with_subscriber_country(live, "source", "user_id", "country", prefix_table, catalog)
+    return live.withColumn("start_date_valid", F.try_to_date("start_day", "yyyy-MM-dd"))
 
 
 def _count_by(df: DataFrame, keys: Sequence[str], hidden: Sequence[str] = ()) -> DataFrame:
@@ -74,13 +70,6 @@ def troubled_by_status_country(subs: DataFrame, prefix_table=None, catalog: Cata
     return _count_by(live, ["status", "country"], hidden=["start_date_valid", "source"])
 
 
-def _dimension_filter(value) -> tuple[bool, Column | None]:
-    """(is a dimension, predicate builder) for a subscription_counts argument."""
-    if value is None:
-        return False, None
-    return True, None if (isinstance(value, str) and value == "all") else value
-
-
 def subscription_counts(subs: DataFrame, grain: str = "month", status=None, reason=None, source=None,
                         country="all", provider="all", prefix_table=None,
                         catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
@@ -147,7 +136,7 @@ def active_subscription_summary(subs: DataFrame, business: DataFrame, plans: Seq
 def phone_countries(subs: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Country of each distinct non-null user id read as an international number."""
     users = subs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    return users.select("user_id", phone_country("user_id", prefix_table, catalog).alias("country"))
+    return with_phone_country(users, "user_id", "country", prefix_table, catalog)
 
 
 def subscriber_country_mix(subs: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:

@@ -37,3 +37,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_tables(frames: dict[str, DataFrame], parallelism: int = 4) -> None:
+    """Write several independent results (path -> frame) with concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        path, df = item
+        df.write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, frames.items()))

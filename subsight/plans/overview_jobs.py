@@ -9,9 +9,9 @@ from subsight.functions.dates import month_label
 from subsight.operators import lifecycle as L
 from subsight.operators import revenue as R
 from subsight.operators import subscriptions as S
-from subsight.functions.geo import subscriber_country
+from subsight.functions.geo import with_subscriber_country
 from subsight.plans.common import output_path, output_root, table
-from subsight.sources.snapshot import load_snapshot, publish_results, read_result, save_snapshot
+from subsight.sources.snapshot import load_snapshot, publish_results, save_snapshot
 
 START, END, SINCE, AS_OF = "2025-01-01", "2025-12-31", "2025-01-01", "2025-07-15"
 
@@ -27,12 +27,9 @@ def monthly_events_by_country_frame(events: DataFrame, start=START, end=END) ->
     """Creations and cancellations per kind, month label, subscriber country and provider."""
     created = L.creation_events(events, start, end).withColumn("kind", F.lit(L.CREATED))
     cancelled = L.cancellation_events(events, start, end).withColumn("kind", F.lit(L.CANCELLED))
-    rows = created.unionByName(cancelled)
+    rows = with_subscriber_country(created.unionByName(cancelled), "source", "user_id", "country")
     return rows.groupBy(
-        "kind",
-        month_label("day").alias("month"),
-        subscriber_country("source", "user_id").alias("country"),
-        F.lit("stripe").alias("provider"),
+        "kind", month_label("day").alias("month"), "country", F.lit("stripe").alias("provider"),
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -40,11 +37,9 @@ def subscription_balance_frame(events: DataFrame, start=START, end=END) -> DataF
     """Per day and country: creations minus cancellations, a missing side counting 0."""
     created = L.creation_events(events, start, end).withColumn("sign", F.lit(1))
     cancelled = L.cancellation_events(events, start, end).withColumn("sign", F.lit(-1))
-    rows = created.unionByName(cancelled)
+    rows = with_subscriber_country(created.unionByName(cancelled), "source", "user_id", "country")
     per = rows.groupBy(
-        F.date_format("day", "yyyy-MM-dd").alias("date"),
-        subscriber_country("source", "user_id").alias("country"),
-        F.lit("stripe").alias("provider"),
+        F.date_format("day", "yyyy-MM-dd").alias("date"), "country", F.lit("stripe").alias("provider"),
     ).agg(F.sum("sign").cast("bigint").alias("balance"))
     return per.select("date", "country", "balance")
 
@@ -59,12 +54,17 @@ def subscription_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def overview_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The twelve named results the overview reads, as lazy frames."""
+    return _overview_frames(spark, root)[0]
+
+
+def _overview_frames(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     events = table(spark, root, "subscription_events")
     business = table(spark, root, "business_subscriptions")
     card = table(spark, root, "card_payments")
-    consumer = L.consumer_monthly_lifecycle(events, START, END)
-    biz = L.business_monthly_lifecycle(business, SINCE, "Total")
-    by_country = monthly_events_by_country_frame(events)
+    # Small shared aggregates, each feeding several results, are computed once.
+    consumer = L.consumer_monthly_lifecycle(events, START, END).persist()
+    biz = L.business_monthly_lifecycle(business, SINCE, "Total").persist()
+    by_country = monthly_events_by_country_frame(events).persist()
     out: dict[str, DataFrame] = {}
     for kind in L.KINDS:
         out[f"consumer_{kind}"] = consumer.where(F.col("kind") == kind)
@@ -75,7 +75,7 @@ def overview_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     out["topup_income"] = R.monthly_topup_income(card, table(spark, root, "fx_quotes"), START, END, AS_OF)
     out["wallet_active_by_plan"] = S.wallet_active_by_plan(table(spark, root, "subscriptions"))
     out["wallet_payments"] = R.wallet_payments_in_range(table(spark, root, "wallet_payments"), START, END)
-    return {name: out[name] for name in OVERVIEW_RESULTS}
+    return {name: out[name] for name in OVERVIEW_RESULTS}, [consumer, biz, by_country]
 
 
 def overview_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -85,17 +85,13 @@ def overview_refresh(spark: SparkSession, root: str) -> DataFrame:
     failure leaves the previous run current and two runs never mix.
     """
     store = output_path(spark, root, "overview")
-    run = publish_results(spark, store, overview_results(spark, root))
-    frames = [
-        read_result(spark, store, name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("result_name"), "row_count"
-        )
-        for name in OVERVIEW_RESULTS
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    results, shared = _overview_frames(spark, root)
+    try:
+        _, counts = publish_results(spark, store, results)
+    finally:
+        for df in shared:
+            df.unpersist()
+    return spark.createDataFrame([(n, counts[n]) for n in OVERVIEW_RESULTS], "result_name string, row_count bigint")
 
 
 def report_snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:

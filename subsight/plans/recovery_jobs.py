@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions.money import dollar_label
 from subsight.operators import recovery as R
-from subsight.plans.common import output_path, table, write_table
+from subsight.plans.common import output_path, table, write_tables
 from subsight.sources.report_csv import export_report_csv, read_report_csv
 
 
@@ -18,10 +18,14 @@ def recovery_report(spark: SparkSession, root: str) -> DataFrame:
     and the recovery funnel) are written as tables next to the main one.
     """
     failed = table(spark, root, "failed_payments")
-    write_table(R.recovered_amount_by_method(failed), output_path(spark, root, "recovered_amount_by_method"))
-    write_table(R.top_decline_reasons_monthly(failed), output_path(spark, root, "top_decline_reasons_monthly"))
-    write_table(R.recovery_funnel(table(spark, root, "recovery_subscriptions")), output_path(spark, root, "recovery_funnel"))
-    return write_table(R.failed_amount_by_recovery_status(failed), output_path(spark, root, "recovery_report"))
+    main = output_path(spark, root, "recovery_report")
+    write_tables({
+        output_path(spark, root, "recovered_amount_by_method"): R.recovered_amount_by_method(failed),
+        output_path(spark, root, "top_decline_reasons_monthly"): R.top_decline_reasons_monthly(failed),
+        output_path(spark, root, "recovery_funnel"): R.recovery_funnel(table(spark, root, "recovery_subscriptions")),
+        main: R.failed_amount_by_recovery_status(failed),
+    })
+    return spark.read.parquet(main)
 
 
 def recovered_amount_by_method(spark: SparkSession, root: str) -> DataFrame:

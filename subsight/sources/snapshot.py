@@ -36,40 +36,66 @@ def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/data")
 
 
-MANIFEST_SCHEMA = "run_id string, published_at timestamp, names array<string>"
+MANIFEST_SCHEMA = (
+    "run_id string, published_at timestamp, names array<string>, schemas map<string,string>, row_counts map<string,bigint>"
+)
 
 
-def publish_results(spark: SparkSession, root: str, results: Mapping[str, Callable[[], DataFrame]] | Mapping[str, DataFrame],
-                    run_id: str | None = None) -> str:
+def publish_results(spark: SparkSession, root: str,
+                    results: Mapping[str, Callable[[], DataFrame]] | Mapping[str, DataFrame],
+                    run_id: str | None = None, parallelism: int = 4) -> tuple[str, dict[str, int]]:
     """Write every named result into a fresh run folder, then publish the run.
 
-    If any write fails, nothing is appended to the manifest and the previous
-    published run stays current.
+    Results are written by concurrent Spark jobs; each write also counts its rows
+    through an observed metric, so nothing is read back. If any write fails, nothing
+    is appended to the manifest and the previous published run stays current.
+    Returns the run id and the row count of every result.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import Observation
+
     run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
-    for name, result in results.items():
+
+    def write(name: str) -> tuple[str, str, int]:
+        result = results[name]
         df = result() if callable(result) else result
-        save_snapshot(df, f"{root}/runs/{run}/{name}")
+        obs = Observation(f"rows_{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/runs/{run}/{name}")
+        return name, df.schema.json(), int(obs.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(write, list(results)))
+    schemas_by_name = {n: sch for n, sch, _ in written}
+    counts = {n: c for n, _, c in written}
     manifest = spark.createDataFrame(
-        [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(results))], MANIFEST_SCHEMA
+        [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(results), schemas_by_name, counts)],
+        MANIFEST_SCHEMA,
     )
     manifest.coalesce(1).write.mode("append").json(f"{root}/manifest")
-    return run
+    return run, counts
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The newest published run id, or None."""
+def _manifest_row(spark: SparkSession, root: str, run_id: str | None):
     try:
         m = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifest")
     except Exception:
         return None
-    row = m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
-    return row[0] if row else None
+    if run_id is not None:
+        m = m.where(F.col("run_id") == run_id)
+    return m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The newest published run id, or None."""
+    row = _manifest_row(spark, root, None)
+    return row["run_id"] if row else None
 
 
 def read_result(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
-    """One named result of the current (or given) published run."""
-    run = run_id or current_run(spark, root)
-    if run is None:
+    """One named result of the current (or given) published run, with its saved schema."""
+    row = _manifest_row(spark, root, run_id)
+    if row is None:
         raise FileNotFoundError(f"no published results under {root}")
-    return load_snapshot(spark, f"{root}/runs/{run}/{name}")
+    schema = StructType.fromJson(json.loads(row["schemas"][name]))
+    return spark.read.schema(schema).parquet(f"{root}/runs/{row['run_id']}/{name}")

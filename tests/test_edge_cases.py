@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.functions.dates import billing_expiry, month_start, text_day
-from subsight.functions.geo import checkout_country, phone_country
+from subsight.functions.geo import with_checkout_country, with_phone_country
 from subsight.functions.labels import plan_from_amount, recovery_status
 from subsight.functions.money import dollar_label
 from subsight.operators import checkout as C
@@ -31,20 +31,21 @@ def _one_col(spark, values, dtype="string"):
 def test_phone_country_longest_prefix(spark):
     df = _one_col(spark, ["5491142000001", "584122000001", "14162000001", "9992000001", "+549", " 5491", None, "447700000001",
                           "441534000001", "77012345678", "6000000544"])
-    got = [r[0] for r in df.select(phone_country("v")).collect()]
+    got = [r.c for r in with_phone_country(df.withColumn("i", F.monotonically_increasing_id()), "v", "c").orderBy("i").collect()]
     assert got == ["Argentina", "Venezuela", "Canada", "Invalid_number", "Invalid_number", "Invalid_number",
                    "Invalid_number", "United Kingdom", "Jersey", "Kazakhstan", "Malaysia"]
 
 
 def test_custom_prefix_table(spark):
     df = _one_col(spark, ["123", "129", "45"])
-    got = [r[0] for r in df.select(phone_country("v", {"12": "A", "123": "B"})).collect()]
+    got = [r.c for r in with_phone_country(df.withColumn("i", F.monotonically_increasing_id()), "v", "c",
+                                            {"12": "A", "123": "B"}).orderBy("i").collect()]
     assert got == ["B", "A", "Invalid_number"]
 
 
 def test_checkout_country(spark):
     df = _one_col(spark, ["u1", "t1", "w34612000001", "z1", "W34612000001", "", None, "w"])
-    got = [r[0] for r in df.select(checkout_country("v")).collect()]
+    got = [r.c for r in with_checkout_country(df.withColumn("i", F.monotonically_increasing_id()), "v", "c").orderBy("i").collect()]
     assert got == ["Business", "Telegram", "Spain", None, None, None, None, "Invalid_number"]
 
 

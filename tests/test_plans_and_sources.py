@@ -91,7 +91,8 @@ def test_snapshot_keeps_types(spark, scratch_dir):
 def test_result_sets_publish_all_or_none(spark, scratch_dir):
     root = os.path.join(scratch_dir, "store")
     good = spark.createDataFrame([(1,)], "x int")
-    run1 = publish_results(spark, root, {"a": good, "b": good})
+    run1, counts = publish_results(spark, root, {"a": good, "b": good})
+    assert counts == {"a": 1, "b": 1}
 
     def broken():
         raise RuntimeError("source unavailable")
@@ -99,7 +100,7 @@ def test_result_sets_publish_all_or_none(spark, scratch_dir):
     with pytest.raises(RuntimeError):
         publish_results(spark, root, {"a": good.union(good), "b": broken})
     assert read_result(spark, root, "a").count() == 1
-    run3 = publish_results(spark, root, {"a": good.union(good), "b": good})
+    run3, _ = publish_results(spark, root, {"a": good.union(good), "b": good})
     assert run3 != run1 and read_result(spark, root, "a").count() == 2
 
 

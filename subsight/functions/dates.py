@@ -86,32 +86,22 @@ def parse_time_parts(col: Column | str) -> dict[str, Column]:
     """Parse a usable text time into wall-clock time and zone offset.
 
     Returns columns ``event_time`` (timestamp_ntz, clock time as written, null when
-    unusable) and ``offset_seconds`` (0 for ``Z``, none or date-only).
+    unusable), ``offset_seconds`` (0 for ``Z``, none or date-only) and ``zone`` (the
+    ``+hh:mm`` / ``-hh:mm`` suffix or empty). One pattern check guards a plain cast,
+    which keeps the written clock time and drops the suffix; the offset is read by
+    position, so each row costs a single regular-expression match.
     """
     c = _c(col)
     usable = c.rlike(USABLE_TIME)
-    date_part = F.regexp_extract(c, USABLE_TIME, 1)
-    time_part = F.regexp_extract(c, USABLE_TIME, 2)
-    frac = F.regexp_extract(c, USABLE_TIME, 3)
-    zone = F.regexp_extract(c, USABLE_TIME, 4)
-    text = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        F.substring(frac, 1, 7),
-    )
-    valid_day = F.try_to_date(date_part, "yyyy-MM-dd").isNotNull()
-    event_time = F.when(usable & valid_day, text.try_cast("timestamp_ntz"))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    event_time = F.when(usable, c.try_cast("timestamp_ntz"))
+    tail = F.substring(c, -6, 6)
+    has_zone = usable & (F.length(c) > 16) & F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":")
+    zone = F.when(has_zone, tail).otherwise(F.lit(""))
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.when(
-        F.length(zone) == 6,
-        sign
-        * (
-            F.substring(zone, 2, 2).cast("int") * 3600
-            + F.substring(zone, 5, 2).cast("int") * 60
-        ),
+        has_zone, sign * (F.substring(tail, 2, 2).cast("int") * 3600 + F.substring(tail, 5, 2).cast("int") * 60)
     ).otherwise(F.lit(0))
-    return {"event_time": event_time, "offset_seconds": offset, "usable": usable & valid_day, "zone": zone}
+    return {"event_time": event_time, "offset_seconds": offset, "usable": event_time.isNotNull(), "zone": zone}
 
 
 def instant_from(event_time: Column, offset_seconds: Column) -> Column:

@@ -95,3 +95,52 @@ def with_checkout_country(df: DataFrame, reference: Column | str, out: str = "co
         .when(first == "w", F.col(tmp))
     )
     return looked.withColumn(out, label).drop(tmp)
+
+
+# National significant number lengths (digits after the calling code) by calling
+# code, from the public national numbering plans: (shortest, longest).
+NATIONAL_NUMBER_LENGTHS: dict[str, tuple[int, int]] = {
+    "1": (10, 10), "7": (10, 10), "20": (8, 10), "27": (9, 9), "30": (10, 10), "31": (9, 9), "32": (8, 9),
+    "33": (9, 9), "34": (9, 9), "36": (8, 9), "39": (6, 11), "40": (9, 9), "41": (9, 9), "43": (4, 13),
+    "44": (9, 10), "45": (8, 8), "46": (7, 10), "47": (8, 8), "48": (9, 9), "49": (5, 15), "51": (8, 9),
+    "52": (10, 10), "53": (6, 8), "54": (10, 11), "55": (10, 11), "56": (9, 9), "57": (8, 10), "58": (10, 10),
+    "60": (8, 10), "61": (9, 9), "62": (8, 12), "63": (8, 10), "64": (8, 10), "65": (8, 8), "66": (8, 9),
+    "81": (9, 10), "82": (8, 10), "84": (9, 10), "86": (10, 11), "90": (10, 10), "91": (10, 10),
+    "351": (9, 9), "353": (7, 9), "502": (8, 8), "503": (8, 8), "504": (8, 8), "505": (8, 8), "506": (8, 8),
+    "507": (7, 8), "591": (8, 8), "593": (8, 9), "595": (9, 9), "598": (8, 8),
+}
+
+# E.164 caps a full international number at 15 digits.
+E164_MAX_DIGITS = 15
+
+
+def calling_codes(prefix_table: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The country calling codes of a prefix table: prefixes no shorter prefix extends."""
+    table = dict(prefix_table if prefix_table is not None else default_prefix_table())
+    return {p: p for p in table if not any(p != q and p.startswith(q) for q in table)}
+
+
+def with_number_validity(df: DataFrame, number: Column, prefix_table: Mapping[str, str] | None = None,
+                         lengths: Mapping[str, tuple[int, int]] | None = None,
+                         catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds country, calling_code, national_length and valid for an international number text.
+
+    A number is valid when it is ``+`` and digits, a calling code starts it, and the
+    digits after the code have a length allowed for that code (codes without a known
+    rule accept any length that keeps the whole number within 15 digits).
+    """
+    spec = dict(lengths if lengths is not None else NATIONAL_NUMBER_LENGTHS)
+    out = with_number_country(df, number, "country", prefix_table, catalog)
+    out = with_number_country(out, number, "__code", calling_codes(prefix_table), catalog)
+    code = F.when(F.col("__code") != catalog.invalid_country, F.col("__code"))
+    digits = F.length(number) - 1
+    national = (digits - F.length(code)).cast("int")
+    low = F.try_element_at(F.create_map(*[x for k, (a, _) in spec.items() for x in (F.lit(k), F.lit(a))]), code)
+    high = F.try_element_at(F.create_map(*[x for k, (_, b) in spec.items() for x in (F.lit(k), F.lit(b))]), code)
+    known = low.isNotNull()
+    valid = F.when(code.isNull(), F.lit(False)).when(
+        known, national.between(low, high)
+    ).otherwise((national >= 1) & (digits <= E164_MAX_DIGITS))
+    return out.withColumns(
+        {"calling_code": code, "national_length": F.when(code.isNotNull(), national), "valid": valid}
+    ).drop("__code")

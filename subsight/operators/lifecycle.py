@@ -68,6 +68,14 @@ def incomplete_events(events, start="2025-01-01", end="2025-12-31", catalog=DEFA
     return lifecycle_events(events, INCOMPLETE, start, end, catalog)
 
 
+def events_as_subscriptions(events: DataFrame, provider: str = "stripe") -> DataFrame:
+    """Lifecycle events shaped like subscription documents (event day as ``start_day``,
+    a fixed card provider), so document breakdowns can count events."""
+    return events.select(
+        "user_id", "source", F.col("day").alias("start_day"), F.lit(provider).alias("provider")
+    )
+
+
 def consumer_monthly_lifecycle(events: DataFrame, start="2025-01-01", end="2025-12-31",
                                catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Created, cancelled and incomplete events per month in a day range: month, kind, count."""

@@ -15,6 +15,7 @@ from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import month_start, text_day
 from subsight.functions.labels import recovery_status
 from subsight.functions.money import MONEY, cents, percentage, sum_money
+from subsight.operators.reporting import with_positions
 
 RECOVERED, NOT_RECOVERED, IN_RECOVERY = "Recovered", "Not recovered", "In recovery"
 
@@ -100,8 +101,8 @@ def top_decline_reasons_monthly(failed: DataFrame, k: int = 5, catalog: Catalog
 def decline_reason_detail(failed: DataFrame, month_label: str | None = None) -> DataFrame:
     """Failed amount and percentage of every non-null decline reason, largest first.
 
-    The percentage's denominator is a global sum over the per-reason rows, which
-    are one per distinct reason.
+    Positions and the grand total come from a distributed numbering, so the number
+    of distinct reasons never has to fit in one task.
     """
     rows = failed.where(F.col("initial_payment_decline_reason").isNotNull())
     if month_label:
@@ -109,13 +110,15 @@ def decline_reason_detail(failed: DataFrame, month_label: str | None = None) ->
     per = rows.groupBy(F.col("initial_payment_decline_reason").alias("reason")).agg(
         sum_money("initial_failed_amount").alias("failed_amount")
     )
-    total = F.sum("failed_amount").over(Window.partitionBy())
-    order = Window.orderBy(F.col("failed_amount").desc_nulls_last(), F.col("reason").asc())
-    return per.select(
-        F.row_number().over(order).cast("int").alias("position"),
+    ranked = with_positions(
+        per, [F.col("failed_amount").desc_nulls_last(), F.col("reason").asc()],
+        extra_totals={"__total": F.sum("failed_amount")},
+    )
+    return ranked.select(
+        F.col("position").cast("int").alias("position"),
         "reason",
         "failed_amount",
-        percentage(F.col("failed_amount"), total).alias("percentage"),
+        percentage(F.col("failed_amount"), F.col("__total")).alias("percentage"),
     )
 
 

@@ -160,3 +160,27 @@ def onboarding_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def onboarding_report(spark: SparkSession, root: str) -> DataFrame:
     return O.onboarding_top_answers(table(spark, root, "onboardings"), "role", 7)
+
+
+def phone_number_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct subscriber number and web-checkout number with its country and validity.
+
+    Numbers are reduced to distinct values per source before the lookups, so each
+    number is checked once however many documents or sessions carry it.
+    """
+    from pyspark.sql import functions as F
+
+    from subsight.functions.geo import with_number_validity
+
+    subs = table(spark, root, "subscriptions").where(F.col("user_id").isNotNull()).select(
+        F.lit("subscriber").alias("source"), F.col("user_id").alias("written"),
+        F.concat(F.lit("+"), F.col("user_id")).alias("number"),
+    )
+    ref = F.col("fields.client_reference_id")
+    checkouts = table(spark, root, "expired_checkouts").where(F.substring(ref, 1, 1) == "w").select(
+        F.lit("checkout").alias("source"), ref.alias("written"), F.concat(F.lit("+"), F.substring(ref, 2, 1 << 20)).alias("number"),
+    )
+    numbers = subs.unionByName(checkouts).distinct()
+    return with_number_validity(numbers, F.col("number")).select(
+        "source", "written", "number", "country", "calling_code", "national_length", "valid"
+    )

@@ -216,3 +216,40 @@ def test_subscription_counts_dimensions(spark):
     df = spark.createDataFrame(rows, schemas.SUBSCRIPTIONS)
     got = S.subscription_counts(df, grain="month", status="active", reason="all", country=None, provider=None).collect()
     assert [(r.date, r.status, r.reason, r["count"]) for r in got] == [("2025-01", "active", "r1", 1)]
+
+
+def test_json_documents_tell_present_null_flags_from_absent(spark, scratch_dir):
+    import json
+    import os
+
+    from subsight.sources.documents import read_subscription_documents
+
+    # Made-up documents: one without flags, one with a flag present as null, one with false.
+    docs = [
+        {"doc_id": "a", "user_id": "5491100000001", "status": "active", "start_date": "2025-01-01"},
+        {"doc_id": "b", "user_id": "5491100000002", "status": "active", "is_experiment_gift": None},
+        {"doc_id": "c", "user_id": "5491100000003", "status": "active", "is_free_balance_error": False},
+    ]
+    path = os.path.join(scratch_dir, "subs.json")
+    with open(path, "w") as f:
+        f.write("\n".join(json.dumps(d) for d in docs))
+    df = read_subscription_documents(spark, path)
+    flags = {r.doc_id: (r.is_experiment_gift, r.is_free_balance_error) for r in df.collect()}
+    assert flags == {"a": (None, None), "b": (False, None), "c": (None, False)}
+    assert [r.doc_id for r in S.live_subscriptions(df).collect()] == ["a"]
+
+
+def test_number_validity(spark):
+    from subsight.functions.geo import with_number_validity
+
+    nums = ["+5491122334455", "+541122334455", "+54112233", "+12125550100", "+121255501", "+999123", "+60123456789", "12"]
+    df = spark.createDataFrame([(n,) for n in nums], "n string")
+    got = {r.n: (r.country, r.calling_code, r.valid) for r in with_number_validity(df, F.col("n")).collect()}
+    assert got["+5491122334455"] == ("Argentina", "54", True)
+    assert got["+541122334455"] == ("Argentina", "54", True)
+    assert got["+54112233"][2] is False
+    assert got["+12125550100"] == ("United States", "1", True)
+    assert got["+121255501"][2] is False
+    assert got["+999123"] == ("Invalid_number", None, False)
+    assert got["+60123456789"] == ("Malaysia", "60", True)
+    assert got["12"][2] is False

@@ -6,10 +6,12 @@ default prefix table is the public ITU-T E.164 assignment, with area codes where
 code is shared (+1, +7, +44, ...), and ISO 3166-1 English short names cut before
 the first comma. Users may pass their own table.
 
-The lookup is one broadcast hash join per prefix length against the rows of the
-prefix table of that length, so each row costs a handful of hash probes; the
-broadcast side is the prefix table itself, bounded by the numbering plan and not by
-the data. Results of the longest matching length win.
+The lookup is a constant expression evaluated inside whole-stage codegen, with no
+join and no shuffle. The prefix table is split into 100 buckets by the first two
+digits of each prefix and kept as one constant array of small maps: a number picks
+its bucket by array index, then probes only that bucket's few prefixes for each
+candidate length. A row therefore costs a handful of short comparisons however
+large the table, and the constant is bounded by the numbering plan, not the data.
 """
 
 from __future__ import annotations
@@ -37,27 +39,139 @@ def default_prefix_table() -> dict[str, str]:
     return {r["prefix"]: r["country"] for r in rows}
 
 
-def with_number_country(df: DataFrame, number: Column, out: str, prefix_table: Mapping[str, str] | None = None,
-                        catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Adds ``out``: the country of an international number text such as ``+5491122334455``.
+def _bucketed(table: Mapping[str, str]) -> tuple[list[dict[str, str]], dict[str, str]]:
+    """Prefixes by their first two digits; one-digit prefixes go to each bucket they start."""
+    buckets: list[dict[str, str]] = [dict() for _ in range(100)]
+    single: dict[str, str] = {}
+    for prefix, country in table.items():
+        if len(prefix) >= 2:
+            buckets[int(prefix[:2])][prefix] = country
+        else:
+            single[prefix] = country
+            for d in range(10):
+                buckets[int(prefix + str(d))][prefix] = country
+    return buckets, single
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _map_sql(d: Mapping[str, str]) -> str:
+    if not d:
+        return "cast(map() as map<string,string>)"
+    return "map(" + ", ".join(f"{_quote(k)}, {_quote(d[k])}" for k in sorted(d)) + ")"
+
+
+@lru_cache(maxsize=16)
+def _lookup_sql(items: tuple[tuple[str, str], ...]) -> tuple[str, str]:
+    """SQL text of the bucket array and of the one-digit map for a prefix table."""
+    buckets, single = _bucketed(dict(items))
+    return "array(" + ", ".join(_map_sql(b) for b in buckets) + ")", _map_sql(single)
+
+
+def _map(d: Mapping[str, str]) -> Column:
+    return F.expr(_map_sql(d))
+
+
+def _probe(digits: Column, bucket: Column, single: Column, longest: int) -> Column:
+    probes = [F.try_element_at(bucket, F.substring(digits, 1, n)) for n in range(longest, 1, -1)]
+    probes.append(F.try_element_at(single, F.substring(digits, 1, 1)))
+    return F.when(F.length(digits) >= 2, F.coalesce(*probes)).when(
+        F.length(digits) == 1, F.try_element_at(single, digits)
+    )
+
+
+def _parts(table: Mapping[str, str]) -> tuple[Column, Column, int]:
+    if not table or any(not k.isdigit() for k in table):
+        raise ValueError("prefix tables map non-empty digit strings to values")
+    buckets_sql, single_sql = _lookup_sql(tuple(sorted(table.items())))
+    return F.expr(buckets_sql), F.expr(single_sql), max(len(k) for k in table)
+
+
+def _bucket_of(buckets: Column, digits: Column) -> Column:
+    return F.element_at(buckets, F.substring(digits, 1, 2).cast("int") + 1)
+
+
+def prefix_lookup(digits: Column, table: Mapping[str, str], missing: str | None) -> Column:
+    """Value of the longest prefix of ``table`` that starts ``digits`` (digits only), else ``missing``.
+
+    The constants are written once as SQL text and parsed by Spark in one call.
+    """
+    buckets, single, longest = _parts(table)
+    found = _probe(digits, _bucket_of(buckets, digits), single, longest)
+    return F.coalesce(found, F.lit(missing)) if missing is not None else found
+
+
+def with_prefix_lookup(df: DataFrame, digits: Column, table: Mapping[str, str], out: str,
+                       missing: str | None) -> DataFrame:
+    """``prefix_lookup`` as a column of ``df``, with the bucket computed once per row.
+
+    The bucket is its own projected column, so the probes share it instead of each
+    repeating the constant array.
+    """
+    buckets, single, longest = _parts(table)
+    tmp_d, tmp_b = f"__{out}_digits", f"__{out}_bucket"
+    staged = df.withColumn(tmp_d, digits).withColumn(tmp_b, _bucket_of(buckets, F.col(tmp_d)))
+    found = _probe(F.col(tmp_d), F.col(tmp_b), single, longest)
+    value = F.coalesce(found, F.lit(missing)) if missing is not None else found
+    return staged.withColumn(out, value).drop(tmp_d, tmp_b)
+
+
+def number_country(number: Column | str, prefix_table: Mapping[str, str] | None = None,
+                   catalog: Catalog = DEFAULT_CATALOG) -> Column:
+    """Country of an international number text such as ``+5491122334455``.
 
     Anything but ``+`` followed by digits, or digits no prefix starts, gives the
     invalid label. Number length is not checked.
     """
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
-    spark = df.sparkSession
-    digits = "__digits"
-    out_df = df.withColumn(digits, F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20)))
-    lengths = sorted({len(k) for k in table}, reverse=True)
-    found = []
-    for n in lengths:
-        rows = [(k, v) for k, v in table.items() if len(k) == n]
-        side = F.broadcast(spark.createDataFrame(rows, f"__p{n} string, __c{n} string"))
-        out_df = out_df.join(side, F.substring(F.col(digits), 1, n) == F.col(f"__p{n}"), "left")
-        found.append(F.col(f"__c{n}"))
-    country = F.coalesce(*found, F.lit(catalog.invalid_country)) if found else F.lit(catalog.invalid_country)
-    drop = [digits] + [f"__p{n}" for n in lengths] + [f"__c{n}" for n in lengths]
-    return out_df.withColumn(out, country).drop(*drop)
+    n = _c(number)
+    digits = F.substring(n, 2, 1 << 20)
+    return F.when(n.rlike(r"^\+[0-9]+$"), prefix_lookup(digits, table, catalog.invalid_country)).otherwise(
+        F.lit(catalog.invalid_country)
+    )
+
+
+def phone_country(user_id: Column | str, prefix_table: Mapping[str, str] | None = None,
+                  catalog: Catalog = DEFAULT_CATALOG) -> Column:
+    """Country of ``'+' || user_id`` as written (a null id is an invalid number)."""
+    return number_country(F.concat(F.lit("+"), F.coalesce(_c(user_id), F.lit(""))), prefix_table, catalog)
+
+
+def subscriber_country(source: Column | str, user_id: Column | str,
+                       prefix_table: Mapping[str, str] | None = None,
+                       catalog: Catalog = DEFAULT_CATALOG) -> Column:
+    """Messenger users get the messenger label; others the country of their number."""
+    return F.when(_c(source) == catalog.messenger_source, F.lit(catalog.messenger_country)).otherwise(
+        phone_country(user_id, prefix_table, catalog)
+    )
+
+
+def checkout_country(reference: Column | str, prefix_table: Mapping[str, str] | None = None,
+                     catalog: Catalog = DEFAULT_CATALOG) -> Column:
+    """Country of a checkout session from its client reference's first letter.
+
+    ``u`` business product, ``t`` messenger, ``w`` web with the phone number after
+    the letter; anything else (other letters, empty, null) is unknown.
+    """
+    r = _c(reference)
+    first = F.substring(r, 1, 1)
+    rest = F.substring(r, 2, 1 << 20)
+    return (
+        F.when(first == "u", F.lit(catalog.business_country))
+        .when(first == "t", F.lit(catalog.messenger_country))
+        .when(first == "w", number_country(F.concat(F.lit("+"), rest), prefix_table, catalog))
+    )
+
+
+def with_number_country(df: DataFrame, number: Column, out: str, prefix_table: Mapping[str, str] | None = None,
+                        catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Adds ``out``: the country of an international number text (see ``number_country``)."""
+    table = dict(prefix_table if prefix_table is not None else default_prefix_table())
+    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20))
+    looked = with_prefix_lookup(df, digits, table, out, None)
+    return looked.withColumn(out, F.coalesce(F.col(out), F.lit(catalog.invalid_country)))
 
 
 def with_phone_country(df: DataFrame, user_id: Column | str, out: str = "country",
@@ -80,11 +194,7 @@ def with_subscriber_country(df: DataFrame, source: Column | str = "source", user
 def with_checkout_country(df: DataFrame, reference: Column | str, out: str = "country",
                           prefix_table: Mapping[str, str] | None = None,
                           catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Adds ``out``: the country of a checkout session from its client reference's first letter.
-
-    ``u`` business product, ``t`` messenger, ``w`` web with the phone number after
-    the letter; anything else (other letters, empty, null) is unknown.
-    """
+    """Adds ``out``: the country of a checkout session from its client reference (see ``checkout_country``)."""
     r = _c(reference)
     first = F.substring(r, 1, 1)
     tmp = f"__{out}_phone"
@@ -131,8 +241,9 @@ def with_number_validity(df: DataFrame, number: Column, prefix_table: Mapping[st
     """
     spec = dict(lengths if lengths is not None else NATIONAL_NUMBER_LENGTHS)
     out = with_number_country(df, number, "country", prefix_table, catalog)
-    out = with_number_country(out, number, "__code", calling_codes(prefix_table), catalog)
-    code = F.when(F.col("__code") != catalog.invalid_country, F.col("__code"))
+    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20))
+    out = with_prefix_lookup(out, digits, calling_codes(prefix_table), "calling_code", None)
+    code = F.col("calling_code")
     digits = F.length(number) - 1
     national = (digits - F.length(code)).cast("int")
     low = F.try_element_at(F.create_map(*[x for k, (a, _) in spec.items() for x in (F.lit(k), F.lit(a))]), code)
@@ -143,4 +254,4 @@ def with_number_validity(df: DataFrame, number: Column, prefix_table: Mapping[st
     ).otherwise((national >= 1) & (digits <= E164_MAX_DIGITS))
     return out.withColumns(
         {"calling_code": code, "national_length": F.when(code.isNotNull(), national), "valid": valid}
-    ).drop("__code")
+    )

@@ -46,28 +46,32 @@ def publish_results(spark: SparkSession, root: str,
                     run_id: str | None = None, parallelism: int = 4) -> tuple[str, dict[str, int]]:
     """Write every named result into a fresh run folder, then publish the run.
 
-    Results are written by concurrent Spark jobs; each write also counts its rows
-    through an observed metric, so nothing is read back. If any write fails, nothing
-    is appended to the manifest and the previous published run stays current.
-    Returns the run id and the row count of every result.
+    Results are written by concurrent Spark jobs. Their row counts are then taken
+    in one job over the written files (Parquet footers hold them, so no data is
+    read). If any write fails, nothing is appended to the manifest and the previous
+    published run stays current. Returns the run id and the row count of every result.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark.sql import Observation
-
     run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
 
-    def write(name: str) -> tuple[str, str, int]:
+    def write(name: str) -> tuple[str, StructType]:
         result = results[name]
         df = result() if callable(result) else result
-        obs = Observation(f"rows_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/runs/{run}/{name}")
-        return name, df.schema.json(), int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(f"{root}/runs/{run}/{name}")
+        return name, df.schema
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = list(pool.map(write, list(results)))
-    schemas_by_name = {n: sch for n, sch, _ in written}
-    counts = {n: c for n, _, c in written}
+    schemas_by_name = {n: sch.json() for n, sch in written}
+    parts = [
+        spark.read.schema(sch).parquet(f"{root}/runs/{run}/{n}").select(F.lit(n).alias("name")) for n, sch in written
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    counted = {r["name"]: r["rows"] for r in stacked.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    counts = {n: int(counted.get(n, 0)) for n in results}
     manifest = spark.createDataFrame(
         [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(results), schemas_by_name, counts)],
         MANIFEST_SCHEMA,

@@ -86,8 +86,12 @@ def overview_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     store = output_path(spark, root, "overview")
     results, shared = _overview_frames(spark, root)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(shared)) as pool:
+        list(pool.map(lambda df: df.count(), shared))
     try:
-        _, counts = publish_results(spark, store, results)
+        _, counts = publish_results(spark, store, results, parallelism=6)
     finally:
         for df in shared:
             df.unpersist()

@@ -200,13 +200,11 @@ def hot_customer_event_profile(events: DataFrame, k: int = 10) -> DataFrame:
     )
     from pyspark.sql.window import Window
 
-    total = events.agg(F.count(F.lit(1)).alias("total")).withColumn("one", F.lit(1))
+    total = events.agg(F.count(F.lit(1))).scalar()
     ranked = (
         top.join(per_sub, top.customerId.eqNullSafe(per_sub.customerId), "left")
         .select(top.customerId.alias("customer_id"), "events", "distinct_event_ids",
-                F.coalesce(per_sub.subscriptions, F.lit(0)).alias("subscriptions"))
-        .withColumn("one", F.lit(1))
-        .join(F.broadcast(total), "one")
+                F.coalesce(per_sub.subscriptions, F.lit(0)).alias("subscriptions"), total.alias("total"))
     )
     order = Window.orderBy(F.col("events").desc(), F.col("customer_id").asc_nulls_last())
     return ranked.select(

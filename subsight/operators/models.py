@@ -27,9 +27,10 @@ from subsight.functions.labels import recovery_status
 def failure_features(failed: DataFrame) -> DataFrame:
     """Per failed payment: features known at failure time, plus the label where settled.
 
-    ``prior_failures`` counts the customer's failures strictly earlier, computed with
-    a join against per-(customer, day) counts rather than a window over the
-    customer, so a customer with very many failures does not concentrate in one task.
+    ``prior_failures`` counts the customer's failures on earlier days. Failures are
+    first reduced to one row per (customer, day), so the running sum's window over a
+    customer holds at most one row per calendar day, however many failures a
+    customer has.
     """
     day = text_day("initial_payment_failed_at")
     base = failed.select(
@@ -44,13 +45,10 @@ def failure_features(failed: DataFrame) -> DataFrame:
     per_day = base.where(F.col("day").isNotNull() & F.col("customer").isNotNull()).groupBy("customer", "day").agg(
         F.count(F.lit(1)).alias("n")
     )
-    # Cumulative failures before each (customer, day): bounded by distinct failure days
-    # per customer, reduced with a partial sum.
-    earlier = per_day.alias("p").join(
-        per_day.select("customer", F.col("day").alias("d2")), "customer"
-    ).where(F.col("p.day") < F.col("d2")).groupBy("customer", F.col("d2").alias("day")).agg(
-        F.sum("n").alias("prior_failures")
-    )
+    from pyspark.sql.window import Window
+
+    before = Window.partitionBy("customer").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_day.select("customer", "day", F.sum("n").over(before).alias("prior_failures"))
     feats = base.join(earlier, ["customer", "day"], "left").withColumns(
         {
             "prior_failures": F.log1p(F.coalesce(F.col("prior_failures"), F.lit(0)).cast("double")),

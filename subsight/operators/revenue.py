@@ -109,18 +109,15 @@ def last_month_income_summary(wallet: DataFrame, card: DataFrame, quotes: DataFr
                               catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Summary cards: last month's wallet income, card income in dollars and their dollar total.
 
-    The two single-row incomes and the one-row local rate are combined with
-    equi-joins on a constant key against broadcast single rows.
+    The card income and the local rate are single values, read as scalar subqueries
+    next to the one-row wallet total.
     """
     start, _ = previous_month_window(as_of)
-    w = last_month_wallet_income(wallet, as_of).select(
-        F.lit(catalog.local_rate_currency).alias("rate_key"), round_cents("income").alias("wallet_income")
-    )
-    c = F.broadcast(last_month_card_income(card, quotes, as_of, catalog).select(
-        F.lit(catalog.local_rate_currency).alias("rate_key"), round_cents("income").alias("card_income")
-    ))
+    card_income = last_month_card_income(card, quotes, as_of, catalog).select(round_cents("income")).scalar()
     rate = local_rate_as_of(quotes, as_of, catalog)
-    out = w.join(c, "rate_key").join(rate, "rate_key", "left")
+    out = last_month_wallet_income(wallet, as_of).select(
+        round_cents("income").alias("wallet_income"), card_income.alias("card_income"), rate.alias("local_per_usd")
+    )
     total = round_cents(F.try_divide(F.col("wallet_income"), F.col("local_per_usd")) + F.col("card_income"))
     return out.select(
         F.lit(start).alias("window_start"), "wallet_income", "card_income", "local_per_usd", total.alias("total_usd")
@@ -131,9 +128,10 @@ def monthly_topup_income(payments: DataFrame, quotes: DataFrame, start="2025-01-
                          as_of="2025-07-15", catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Top-up income per month in dollars: summed per month and currency, converted, summed."""
     rows = card_topup_payments(payments, start, end)
-    totals = rows.groupBy(
-        month_start(text_day("created")).alias("month"), F.upper("currency").alias("currency")
-    ).agg(F.sum("amount").cast(MONEY).alias("amount"))
+    month = month_start(text_day("created"))
+    totals = rows.where(month.isNotNull()).groupBy(month.alias("month"), F.upper("currency").alias("currency")).agg(
+        F.sum("amount").cast(MONEY).alias("amount")
+    )
     conv = convert_totals(totals, usd_rates_as_of(quotes, as_of, catalog))
     return conv.groupBy("month").agg(round_cents(F.sum("amount_usd")).alias("income"))
 
@@ -153,10 +151,7 @@ def monthly_total_income(wallet: DataFrame, card: DataFrame, quotes: DataFrame,
         w_rows.where(w_month.isNotNull())
         .groupBy(w_month.alias("month"))
         .agg(F.sum("transaction_amount").cast(MONEY).alias("local"))
-        .withColumn("rate_key", F.lit(catalog.local_rate_currency))
-        .join(rate, "rate_key", "left")
-        .select("month", F.lit("wallet").alias("part"),
-                round_cents(F.try_divide(F.col("local"), F.col("local_per_usd"))).alias("amount"))
+        .select("month", F.lit("wallet").alias("part"), round_cents(F.try_divide(F.col("local"), rate)).alias("amount"))
     )
     subs = card_subscription_payments(card, start, end, catalog)
     s = subs.groupBy(month_start(text_day("created")).alias("month")).agg(

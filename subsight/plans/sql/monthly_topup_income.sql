@@ -21,6 +21,7 @@ WITH fxp AS (
   SELECT CAST(date_trunc('month', CAST(try_strptime(substr(created, 1, 10), '%Y-%m-%d') AS DATE)) AS DATE) AS month,
          upper(currency) AS currency, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount
   FROM card_payments WHERE status = 'succeeded' AND statement_descriptor IS NULL AND created >= '2025-01-01' AND created < '2025-12-31'
+    AND try_strptime(substr(created, 1, 10), '%Y-%m-%d') IS NOT NULL
   GROUP BY 1, 2
 ), topup AS (
   SELECT month, CAST(round_even(sum(CASE WHEN tp.currency = 'USD' THEN tp.amount WHEN a.rate IS NOT NULL THEN round_even(tp.amount * a.rate, 2) ELSE tp.amount END), 2) AS DECIMAL(18,2)) AS income

@@ -87,7 +87,8 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str, dedup_horizon_
         lower = batch.agg(F.min("received_at")).first()[0]
         seen = earlier.where(F.col("batch_id") < batch_id)
         if lower is not None:
-            seen = seen.where(F.col("received_at") >= F.lit(lower) - F.expr(f"INTERVAL {dedup_horizon_days} DAYS"))
+            floor = F.lit(lower.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {dedup_horizon_days} DAYS")
+            seen = seen.where(F.col("received_at") >= floor)
         fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
     return fresh
 

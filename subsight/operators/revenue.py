@@ -7,6 +7,8 @@ per payment), against a rate table reduced to one row per currency and broadcast
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -281,3 +283,50 @@ def card_income_usd_asof(payments: DataFrame, quotes: DataFrame, start="2025-01-
         F.sum(usd).cast(MONEY).alias("income_usd"),
         F.count_if(unconverted).cast("bigint").alias("unconverted_payments"),
     )
+
+
+def stored_rate_provider(quotes: DataFrame, catalog: Catalog = DEFAULT_CATALOG):
+    """A rate provider answering from the latest usable stored quote of each currency.
+
+    It stands in for a live rate service: asked for a list of currencies, it returns
+    dollars per unit for those it knows.
+    """
+    from subsight.sources.fx import parse_quotes
+
+    def provide(currencies: list[str]) -> dict[str, Decimal]:
+        latest = (
+            parse_quotes(quotes, catalog)
+            .where((F.col("endpoint") == "pair") & F.col("currency").isin(*currencies))
+            .groupBy("currency")
+            .agg(F.max(F.struct("fetched_at", "quote_id", "rate")).alias("q"))
+            .select("currency", F.col("q.rate").alias("rate"))
+        )
+        return {r["currency"]: r["rate"] for r in latest.collect()}
+
+    return provide
+
+
+def live_fx_conversion(payments: DataFrame, provider, start="2025-01-01", end="2025-12-31",
+                       source_label: str = "provider") -> DataFrame:
+    """Succeeded card payments per currency converted with rates fetched at run time.
+
+    Totals are computed per upper-cased currency across the cluster. The distinct
+    currency codes (bounded by the currency list, not by the data) are handed to
+    ``provider`` once, so a rate service is called once per currency and never per
+    row; its answers become a small broadcast table. A currency the provider does
+    not know keeps its amount and is flagged.
+    """
+    spark = payments.sparkSession
+    totals = _succeeded_in_range(payments, start, end).groupBy(F.upper("currency").alias("currency")).agg(
+        sum_money("amount").alias("amount")
+    )
+    codes = [r[0] for r in totals.select("currency").where(F.col("currency").isNotNull()).distinct().collect()]
+    wanted = [c for c in codes if c != "USD"]
+    answered = dict(provider(wanted)) if wanted else {}
+    rows = [(c, Decimal(str(v))) for c, v in answered.items() if v is not None and c in wanted]
+    rates = F.broadcast(spark.createDataFrame(rows, "currency string, usd_per_unit decimal(18,8)"))
+    out = convert_totals(totals, rates).join(rates, "currency", "left")
+    return out.select(
+        "currency", "amount", F.col("usd_per_unit").alias("rate"), "amount_usd", "fx_missing",
+        F.when(F.col("usd_per_unit").isNotNull(), F.lit(source_label)).alias("rate_source"),
+    )

@@ -114,6 +114,18 @@ def consumer_monthly_income(spark: SparkSession, root: str) -> DataFrame:
     return R.consumer_monthly_income(table(spark, root, "card_payments"), "Total", START, END)
 
 
+def live_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Currency totals converted with rates asked for at run time.
+
+    The provider here answers from the newest stored rate replies; a deployment
+    passes its own provider (for example a client of its rate service) to
+    ``revenue.live_fx_conversion``.
+    """
+    quotes = table(spark, root, "fx_quotes")
+    return R.live_fx_conversion(table(spark, root, "card_payments"), R.stored_rate_provider(quotes), START, END,
+                                source_label="stored")
+
+
 def card_income_by_plan(spark: SparkSession, root: str) -> DataFrame:
     return R.card_income_by_plan(table(spark, root, "card_payments"), START, END)
 

@@ -253,3 +253,23 @@ def test_number_validity(spark):
     assert got["+999123"] == ("Invalid_number", None, False)
     assert got["+60123456789"] == ("Malaysia", "60", True)
     assert got["12"][2] is False
+
+
+def test_live_conversion_calls_the_provider_once_per_currency(spark):
+    # Made-up payments and a made-up rate provider.
+    rows = [("a", "2025-02-01T00:00:00Z", "succeeded", "X", 10.0, "eur", "c"),
+            ("b", "2025-02-02T00:00:00Z", "succeeded", "X", 5.0, "EUR", "c"),
+            ("c", "2025-02-03T00:00:00Z", "succeeded", None, 7.0, "usd", "c"),
+            ("d", "2025-02-04T00:00:00Z", "succeeded", None, 3.0, "xxx", "c"),
+            ("e", "2025-02-05T00:00:00Z", "failed", None, 99.0, "eur", "c")]
+    card = spark.createDataFrame(rows, schemas.CARD_PAYMENTS)
+    calls = []
+
+    def provider(codes):
+        calls.append(sorted(codes))
+        return {"EUR": Decimal("1.10")}
+
+    got = {r.currency: (r.amount, r.amount_usd, r.fx_missing) for r in V.live_fx_conversion(card, provider).collect()}
+    assert calls == [["EUR", "XXX"]]
+    assert got == {"EUR": (Decimal("15.00"), Decimal("16.50"), False), "USD": (Decimal("7.00"), Decimal("7.00"), False),
+                   "XXX": (Decimal("3.00"), Decimal("3.00"), True)}

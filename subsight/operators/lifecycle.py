@@ -44,15 +44,18 @@ def _kind_descriptions(kinds, catalog: Catalog) -> list[str]:
     return out
 
 
-def lifecycle_events(events: DataFrame, kind: str, start, end, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def lifecycle_events(events: DataFrame, kind: str, start, end, catalog: Catalog = DEFAULT_CATALOG,
+                     include_end_day: bool = True) -> DataFrame:
     """Events of one kind whose day lies in [start, end]: user_id, source, day.
 
     Every row counts, redelivered copies included. The description and a raw-text
-    time range reach the Parquet scan as pushed filters.
+    time range reach the Parquet scan as pushed filters. ``include_end_day=False``
+    stops before the end day.
     """
     day = text_day("timestamp")
+    last = as_date(end) if include_end_day else as_date(end) - dt.timedelta(days=1)
     return events.where(
-        F.col("description").isin(*_kind_descriptions([kind], catalog)) & day_in_range("timestamp", day, start, end)
+        F.col("description").isin(*_kind_descriptions([kind], catalog)) & day_in_range("timestamp", day, start, last)
     ).select("user_id", "source", day.alias("day"))
 
 

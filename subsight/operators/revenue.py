@@ -25,26 +25,36 @@ def _text_range(col: str, start, end, include_end: bool) -> Column:
     return (c >= F.lit(s)) & ((c <= F.lit(e)) if include_end else (c < F.lit(e)))
 
 
-def wallet_payments_in_range(payments: DataFrame, start="2025-01-01", end="2025-12-31") -> DataFrame:
+def _day_range(col: str, start, end) -> Column:
+    """Whole days ``start`` to ``end`` of a text time (the text's date prefix)."""
+    return day_in_range(col, text_day(col), start, end)
+
+
+def wallet_payments_in_range(payments: DataFrame, start="2025-01-01", end="2025-12-31",
+                             include_end_day: bool = False) -> DataFrame:
     """Wallet payments with ``start <= date_created <= end`` compared as text, any status.
 
     A time on the end day sorts after the bare end date, so only the bare date text
-    of the end day is kept.
+    of the end day is kept; ``include_end_day`` keeps the whole end day instead.
     """
-    return payments.where(_text_range("date_created", start, end, include_end=True)).select(
+    keep = _day_range("date_created", start, end) if include_end_day else _text_range(
+        "date_created", start, end, include_end=True)
+    return payments.where(keep).select(
         "date_created", "date_approved", "description", "operation_type", "status",
         cents("transaction_amount").alias("transaction_amount"),
     )
 
 
-def _succeeded_in_range(payments: DataFrame, start, end) -> DataFrame:
-    return payments.where((F.col("status") == "succeeded") & _text_range("created", start, end, include_end=False))
+def _succeeded_in_range(payments: DataFrame, start, end, include_end_day: bool = False) -> DataFrame:
+    """Succeeded card payments from ``start``; the end day is excluded unless ``include_end_day``."""
+    keep = _day_range("created", start, end) if include_end_day else _text_range("created", start, end, include_end=False)
+    return payments.where((F.col("status") == "succeeded") & keep)
 
 
 def card_subscription_payments(payments: DataFrame, start="2025-01-01", end="2025-12-31",
-                               catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+                               catalog: Catalog = DEFAULT_CATALOG, include_end_day: bool = False) -> DataFrame:
     """Succeeded card payments with a descriptor, end day excluded, labelled by exact amount."""
-    rows = _succeeded_in_range(payments, start, end).where(F.col("statement_descriptor").isNotNull())
+    rows = _succeeded_in_range(payments, start, end, include_end_day).where(F.col("statement_descriptor").isNotNull())
     amount = cents("amount")
     return rows.select(
         "id", "created", "statement_descriptor", amount.alias("amount"), "currency",
@@ -52,26 +62,42 @@ def card_subscription_payments(payments: DataFrame, start="2025-01-01", end="202
     )
 
 
-def card_topup_payments(payments: DataFrame, start="2025-01-01", end="2025-12-31") -> DataFrame:
+def card_topup_payments(payments: DataFrame, start="2025-01-01", end="2025-12-31",
+                        include_end_day: bool = False) -> DataFrame:
     """Succeeded card payments without a descriptor (top-ups), end day excluded."""
-    rows = _succeeded_in_range(payments, start, end).where(F.col("statement_descriptor").isNull())
+    rows = _succeeded_in_range(payments, start, end, include_end_day).where(F.col("statement_descriptor").isNull())
     return rows.select("id", "created", cents("amount").alias("amount"), "currency")
 
 
-def convert_totals(totals: DataFrame, rates: DataFrame, amount_col: str = "amount") -> DataFrame:
+def convert_totals(totals: DataFrame, rates: DataFrame, amount_col: str = "amount",
+                   missing: str = "keep") -> DataFrame:
     """Convert per-currency totals to dollars.
 
     ``totals`` has an upper-cased ``currency`` and an exact amount; ``rates`` has
-    currency and usd_per_unit (one row per currency). USD keeps its amount; a
-    currency without a rate (or null) keeps its amount and is flagged ``fx_missing``.
+    currency and usd_per_unit (one row per currency). USD keeps its amount. A
+    currency without a rate (or null) is flagged ``fx_missing`` and, by ``missing``:
+    ``keep`` adds its amount unconverted, ``drop`` leaves the row out, ``error``
+    fails the query.
     """
+    if missing not in ("keep", "drop", "error"):
+        raise ValueError("missing must be 'keep', 'drop' or 'error'")
     joined = totals.join(rates, on="currency", how="left")
     is_usd = F.col("currency") == "USD"
     converted = F.when(is_usd, money(amount_col)).when(
         F.col("usd_per_unit").isNotNull(), convert(F.col(amount_col), F.col("usd_per_unit"))
     ).otherwise(money(amount_col))
-    missing = F.when(is_usd, F.lit(False)).otherwise(F.col("usd_per_unit").isNull())
-    return joined.withColumn("amount_usd", converted).withColumn("fx_missing", missing).drop("usd_per_unit")
+    flag = F.when(is_usd, F.lit(False)).otherwise(F.col("usd_per_unit").isNull())
+    out = joined.withColumn("amount_usd", converted).withColumn("fx_missing", flag).drop("usd_per_unit")
+    if missing == "drop":
+        out = out.where(~F.col("fx_missing"))
+    elif missing == "error":
+        out = out.withColumn(
+            "amount_usd",
+            F.when(F.col("fx_missing"), F.raise_error(F.concat(F.lit("no rate for currency "),
+                                                               F.coalesce(F.col("currency"), F.lit("null")))))
+            .otherwise(F.col("amount_usd")),
+        )
+    return out
 
 
 def convert_to_usd(payments: DataFrame, quotes: DataFrame, start="2025-01-01", end="2025-12-31",
@@ -139,15 +165,20 @@ def monthly_topup_income(payments: DataFrame, quotes: DataFrame, start="2025-01-
 
 
 def monthly_total_income(wallet: DataFrame, card: DataFrame, quotes: DataFrame, start="2025-01-01",
-                         end="2025-12-31", as_of="2025-07-15", catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+                         end="2025-12-31", as_of="2025-07-15", catalog: Catalog = DEFAULT_CATALOG,
+                         approved_only: bool = False, convert_subscriptions: bool = False) -> DataFrame:
     """Monthly income in dollars: wallet (by approval month, at the official rate),
     card subscriptions (unconverted) and top-ups, with the card subtotal and total.
 
     The three monthly parts are stacked and pivoted by one aggregation, so a month
-    present in any part keeps its key.
+    present in any part keeps its key. By default wallet payments of any status with
+    an approval date count and card subscription amounts are not converted;
+    ``approved_only`` and ``convert_subscriptions`` change either rule.
     """
     rate = local_rate_as_of(quotes, as_of, catalog)
     w_rows = wallet_payments_in_range(wallet, start, end)
+    if approved_only:
+        w_rows = w_rows.where(F.col("status") == "approved")
     w_month = month_start(text_day("date_approved"))
     w = (
         w_rows.where(w_month.isNotNull())
@@ -156,9 +187,17 @@ def monthly_total_income(wallet: DataFrame, card: DataFrame, quotes: DataFrame,
         .select("month", F.lit("wallet").alias("part"), round_cents(F.try_divide(F.col("local"), rate)).alias("amount"))
     )
     subs = card_subscription_payments(card, start, end, catalog)
-    s = subs.groupBy(month_start(text_day("created")).alias("month")).agg(
-        F.sum("amount").cast(MONEY).alias("amount")
-    ).select("month", F.lit("subscription").alias("part"), "amount")
+    if convert_subscriptions:
+        per_currency = subs.groupBy(
+            month_start(text_day("created")).alias("month"), F.upper("currency").alias("currency")
+        ).agg(F.sum("amount").cast(MONEY).alias("amount"))
+        s = convert_totals(per_currency, usd_rates_as_of(quotes, as_of, catalog)).groupBy("month").agg(
+            F.sum("amount_usd").cast(MONEY).alias("amount")
+        ).select("month", F.lit("subscription").alias("part"), "amount")
+    else:
+        s = subs.groupBy(month_start(text_day("created")).alias("month")).agg(
+            F.sum("amount").cast(MONEY).alias("amount")
+        ).select("month", F.lit("subscription").alias("part"), "amount")
     t = monthly_topup_income(card, quotes, start, end, as_of, catalog).select(
         "month", F.lit("topup").alias("part"), F.col("income").alias("amount")
     )

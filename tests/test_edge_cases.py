@@ -273,3 +273,20 @@ def test_live_conversion_calls_the_provider_once_per_currency(spark):
     assert calls == [["EUR", "XXX"]]
     assert got == {"EUR": (Decimal("15.00"), Decimal("16.50"), False), "USD": (Decimal("7.00"), Decimal("7.00"), False),
                    "XXX": (Decimal("3.00"), Decimal("3.00"), True)}
+
+
+def test_range_and_conversion_options(spark):
+    # Made-up payments on the end day and in an unknown currency.
+    card = spark.createDataFrame(
+        [("a", "2025-03-31T08:00:00Z", "succeeded", None, 2.0, "usd", "c"), ("b", "2025-03-10", "succeeded", None, 1.0, "xxx", "c")],
+        schemas.CARD_PAYMENTS)
+    assert V.card_topup_payments(card, "2025-03-01", "2025-03-31").count() == 1
+    assert V.card_topup_payments(card, "2025-03-01", "2025-03-31", include_end_day=True).count() == 2
+    totals = spark.createDataFrame([("USD", Decimal("2.00")), ("XXX", Decimal("1.00"))], "currency string, amount decimal(18,2)")
+    rates = spark.createDataFrame([], "currency string, usd_per_unit decimal(18,8)")
+    assert [r.currency for r in V.convert_totals(totals, rates, missing="drop").collect()] == ["USD"]
+    with pytest.raises(Exception):
+        V.convert_totals(totals, rates, missing="error").collect()
+    ev = _events(spark, [("2025-03-31T10:00:00Z", "subscription_cancelled"), ("2025-03-30T10:00:00Z", "subscription_cancelled")])
+    assert L.cancellation_events(ev, "2025-03-01", "2025-03-31").count() == 2
+    assert L.lifecycle_events(ev, "cancelled", "2025-03-01", "2025-03-31", include_end_day=False).count() == 1

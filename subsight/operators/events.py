@@ -9,7 +9,6 @@ and no window is partitioned by a skewed key.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -223,5 +222,3 @@ def approx_monthly_distinct_users(creations: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def months_of(day: dt.date) -> dt.date:
-    return day.replace(day=1)

@@ -261,11 +261,3 @@ def monthly_subscription_totals(events: DataFrame, business: DataFrame, subscrib
     ).withColumn("net_total", F.col("total_creations") - F.col("total_cancellations") - F.col("total_incomplete"))
 
 
-def months_between_bounds(start, end) -> list[dt.date]:
-    """First days of every month from ``start``'s month to ``end``'s month."""
-    s, e = as_date(start).replace(day=1), as_date(end).replace(day=1)
-    out = []
-    while s <= e:
-        out.append(s)
-        s = (s + dt.timedelta(days=32)).replace(day=1)
-    return out

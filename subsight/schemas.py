@@ -16,7 +16,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 
@@ -155,7 +154,3 @@ TABLES: dict[str, StructType] = {
     "onboardings": ONBOARDINGS,
     "fx_quotes": FX_QUOTES,
 }
-
-# Parquet written by other tools may carry instants as zoned timestamps; the
-# readers accept both and normalise to wall-clock timestamp_ntz.
-TIMESTAMP_TYPES = (TimestampNTZType, TimestampType)

@@ -8,7 +8,6 @@ session without either setting gets a fresh private folder, so tests run anywher
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +53,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths, else None (remote storage)."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -55,3 +55,18 @@ def card_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(F.upper("currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("payments"), q.alias("q")
     ).select("currency", "payments", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def ingest_wallet_exports(spark: SparkSession, paths: list[str], output: str) -> DataFrame:
+    """Load a batch of wallet subscriber CSV exports, de-duplicate, write, report counts.
+
+    The batch is checked before anything is read or written: one file whose name
+    does not end in ``.csv`` rejects it whole. Columns are matched by header name.
+    Returns rows_read, rows_kept and duplicate_rows.
+    """
+    from subsight.sources.exports import check_csv_batch, read_subscriber_exports
+
+    check_csv_batch(paths)
+    rows = read_subscriber_exports(spark, paths)
+    rows.dropDuplicates().write.mode("overwrite").parquet(output)
+    return X.dedupe_counts(rows)

@@ -290,3 +290,14 @@ def test_range_and_conversion_options(spark):
     ev = _events(spark, [("2025-03-31T10:00:00Z", "subscription_cancelled"), ("2025-03-30T10:00:00Z", "subscription_cancelled")])
     assert L.cancellation_events(ev, "2025-03-01", "2025-03-31").count() == 2
     assert L.lifecycle_events(ev, "cancelled", "2025-03-01", "2025-03-31", include_end_day=False).count() == 1
+
+
+def test_detail_pages_continue_the_order(spark):
+    # Made-up failed payments with tied amounts.
+    rows = [(f"pi_{i:02d}", "c", "usd", "2025-01-01", float(i % 5), None, True, None, None, None) for i in range(23)]
+    df = spark.createDataFrame(rows, schemas.FAILED_PAYMENTS)
+    pages = [R.failed_payment_detail_page(df, "all", p, 10).orderBy("position").collect() for p in (1, 2, 3, 4)]
+    assert [len(p) for p in pages] == [10, 10, 3, 0]
+    order = [r.payment_intent for p in pages for r in p]
+    expected = [r[0] for r in sorted(rows, key=lambda r: (-r[4], r[0]))]
+    assert order == expected and [r.position for p in pages for r in p] == list(range(1, 24))

@@ -124,3 +124,27 @@ def test_failed_payments_csv_blanks_are_null(spark, scratch_dir):
     r1, r2 = df.orderBy("payment_intent").collect()
     assert r1.initial_payment_decline_reason is None and r1.retries_exhausted is True and r1.recovered_amount is None
     assert r2.initial_failed_amount is None and r2.retries_exhausted is None and r2.recovered_amount == 3.0
+
+
+def test_wallet_export_batch_ingest(spark, scratch_dir):
+    from subsight.plans.ingest_jobs import ingest_wallet_exports
+
+    # Made-up exports: the second repeats one row with columns reordered and adds one.
+    a = os.path.join(scratch_dir, "e1.csv")
+    b = os.path.join(scratch_dir, "e2.csv")
+    with open(a, "w") as f:
+        f.write("id,reason,status,start_date,last_charge_date,billing_day,payer_email\n")
+        f.write("x1,Plus Mensual,authorized,2025-01-02,2025-02-02,5,a@example.com\n")
+        f.write("x2,Plus Anual,cancelled,2025-01-03,2025-03-01,7,b@example.com\n")
+    with open(b, "w") as f:
+        f.write("payer_email,billing_day,last_charge_date,start_date,status,reason,id\n")
+        f.write("a@example.com,5,2025-02-02,2025-01-02,authorized,Plus Mensual,x1\n")
+        f.write("c@example.com,9,,2025-02-03,paused,Basico Mensual,x3\n")
+    out = os.path.join(scratch_dir, "clean")
+    counts = ingest_wallet_exports(spark, [a, b], out).first()
+    assert tuple(counts) == (4, 3, 1)
+    assert spark.read.parquet(out).count() == 3
+    rejected = os.path.join(scratch_dir, "never")
+    with pytest.raises(NotCsvError):
+        ingest_wallet_exports(spark, [a, os.path.join(scratch_dir, "e3.txt")], rejected)
+    assert not os.path.exists(rejected)

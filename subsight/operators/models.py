@@ -71,7 +71,7 @@ def recovery_outcome_model(failed: DataFrame, train_before="2025-07-01", reg_par
         OneHotEncoder(inputCols=["reason_i", "currency_i"], outputCols=["reason_v", "currency_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["reason_v", "currency_v", "log_amount", "prior_failures", "dow", "dom"],
                         outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=40, tol=1e-5),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=15, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(feats)

@@ -33,11 +33,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs."""
+    """Root folder for tables written by jobs.
+
+    The shared folder named by ``spark.checkpoint.dir`` is used as configured (not the
+    per-application subfolder Spark creates inside it), so every application of a
+    cluster finds the same tables.
+    """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit
-    base = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     path = base.rstrip("/") + "/subsight"
     spark.conf.set(WAREHOUSE_CONF, path)
     return path

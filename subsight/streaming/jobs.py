@@ -129,13 +129,27 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # Monthly lifecycle counts ---------------------------------------------------------
 
-def _merge_batch(out: str, keys: list[str], partial_fn, merge_fn, dedup_horizon_days: int):
+def _last_compaction(spark: SparkSession, out: str, before: int) -> int:
+    """Newest batch id below ``before`` whose state folder holds the full state (0 if none)."""
+    marks = read_batches(spark, f"{out}/compactions")
+    if marks is None:
+        return 0
+    row = marks.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def _merge_batch(out: str, keys: list[str], partial_fn, merge_fn, dedup_horizon_days: int,
+                 compact_every: int = 50):
     """foreachBatch function: new events -> per-key partial state -> merged into an upsert table.
 
     ``partial_fn(new_events)`` reduces the batch's new events per key;
     ``merge_fn(partial, previous)`` combines it with the previous state of the same
     keys (a left join on the key, ``previous`` may be None). Replaying a batch id
     rewrites that batch's folders only, so restarts neither lose nor double-count.
+
+    Every ``compact_every`` batches the batch folder receives the whole state instead
+    of the changed keys, and a marker records it; later merges and readers start from
+    the newest such folder, so the work per batch does not grow with the stream's age.
     """
     seen_path, state_path = f"{out}/seen", f"{out}/state"
 
@@ -146,12 +160,24 @@ def _merge_batch(out: str, keys: list[str], partial_fn, merge_fn, dedup_horizon_
             fresh = first_copies(batch, batch_id, seen_path, dedup_horizon_days).persist()
             write_batch(fresh.select("event_id", "received_at"), seen_path, batch_id)
             partial = partial_fn(fresh)
-            previous = None
             earlier = read_batches(spark, state_path)
             if earlier is not None:
-                touched = earlier.where(F.col("batch_id") < batch_id).join(partial.select(*keys), keys, "left_semi")
-                previous = latest_per_key(touched, keys)
-            write_batch(merge_fn(partial, previous), state_path, batch_id)
+                earlier = earlier.where(
+                    (F.col("batch_id") >= _last_compaction(spark, out, batch_id)) & (F.col("batch_id") < batch_id)
+                )
+            compact = batch_id > 0 and batch_id % compact_every == 0
+            if earlier is None:
+                merged = merge_fn(partial, None)
+            elif compact:
+                state = latest_per_key(earlier, keys)
+                updated = merge_fn(partial, state.join(partial.select(*keys), keys, "left_semi"))
+                merged = updated.unionByName(state.join(partial.select(*keys), keys, "left_anti"))
+            else:
+                touched = earlier.join(partial.select(*keys), keys, "left_semi")
+                merged = merge_fn(partial, latest_per_key(touched, keys))
+            write_batch(merged, state_path, batch_id)
+            if compact:
+                write_batch(spark.createDataFrame([(batch_id,)], "compacted_at long"), f"{out}/compactions", batch_id)
             fresh.unpersist()
         finally:
             batch.unpersist()
@@ -230,17 +256,19 @@ def merge_state(partial: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 def run_streaming_monthly_lifecycle(spark: SparkSession, source: str, paths: StreamPaths,
                                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                    dedup_horizon_days: int = 60):
+                                    dedup_horizon_days: int = 60, compact_every: int = 50):
     stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    writer = _merge_batch(paths.output, ["month", "kind"], lifecycle_partial, merge_counts, dedup_horizon_days)
+    writer = _merge_batch(paths.output, ["month", "kind"], lifecycle_partial, merge_counts, dedup_horizon_days,
+                          compact_every)
     return _run(stream, paths, writer, trigger)
 
 
 def run_streaming_subscription_state(spark: SparkSession, source: str, paths: StreamPaths,
                                      trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                     dedup_horizon_days: int = 60):
+                                     dedup_horizon_days: int = 60, compact_every: int = 50):
     stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    writer = _merge_batch(paths.output, ["subscription_id"], state_partial, merge_state, dedup_horizon_days)
+    writer = _merge_batch(paths.output, ["subscription_id"], state_partial, merge_state, dedup_horizon_days,
+                          compact_every)
     return _run(stream, paths, writer, trigger)
 
 
@@ -254,7 +282,10 @@ def _run_update(write_stream, paths: StreamPaths, trigger: dict | None):
 
 
 def read_state(spark: SparkSession, out: str, keys: list[str], columns: list[str]) -> DataFrame:
-    return latest_per_key(spark.read.parquet(f"{out}/state"), keys).select(*columns)
+    """Current state of a merged streaming table, from its newest full folder onwards."""
+    rows = spark.read.parquet(f"{out}/state")
+    start = _last_compaction(spark, out, 1 << 62)
+    return latest_per_key(rows.where(F.col("batch_id") >= start), keys).select(*columns)
 
 
 # Daily card income ----------------------------------------------------------------

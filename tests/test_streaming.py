@@ -72,8 +72,8 @@ def test_streaming_state_and_counts_resume(spark, odd_dir, scratch_dir):
     count_paths = S.StreamPaths.under(os.path.join(scratch_dir, "counts"))
     for upto in (1, 3, CHUNKS):
         _stage(files, live, upto)
-        S.run_streaming_subscription_state(spark, live, state_paths, max_files_per_trigger=1)
-        S.run_streaming_monthly_lifecycle(spark, live, count_paths, max_files_per_trigger=1)
+        S.run_streaming_subscription_state(spark, live, state_paths, max_files_per_trigger=1, compact_every=2)
+        S.run_streaming_monthly_lifecycle(spark, live, count_paths, max_files_per_trigger=1, compact_every=3)
 
     state = S.read_state(spark, state_paths.output, ["subscription_id"],
                          ["subscription_id", "customer_id", "state", "last_event_time", "events"])

@@ -148,3 +148,30 @@ def test_wallet_export_batch_ingest(spark, scratch_dir):
     with pytest.raises(NotCsvError):
         ingest_wallet_exports(spark, [a, os.path.join(scratch_dir, "e3.txt")], rejected)
     assert not os.path.exists(rejected)
+
+
+def test_recovery_report_writes_its_side_tables(spark, small_dir):
+    from compare import diff, rows_of_spark
+    from subsight.plans.common import output_path
+
+    recovery_jobs.recovery_report(spark, small_dir)
+    for name in ("recovered_amount_by_method", "top_decline_reasons_monthly", "recovery_funnel"):
+        written = spark.read.parquet(output_path(spark, small_dir, name))
+        direct = getattr(recovery_jobs, name)(spark, small_dir)
+        assert diff(rows_of_spark(written.select(*direct.columns)), rows_of_spark(direct)) is None, name
+
+
+def test_overview_results_read_back_as_computed(spark, small_dir):
+    from compare import diff, rows_of_spark
+    from subsight.plans import overview_jobs
+    from subsight.plans.common import output_path
+
+    listed = {r.result_name: r.row_count for r in overview_jobs.overview_refresh(spark, small_dir).collect()}
+    store = output_path(spark, small_dir, "overview")
+    direct = overview_jobs.overview_results(spark, small_dir)
+    assert set(listed) == set(direct)
+    for name, df in direct.items():
+        back = read_result(spark, store, name)
+        assert back.schema.simpleString() == df.schema.simpleString(), name
+        assert listed[name] == back.count()
+        assert diff(rows_of_spark(back), rows_of_spark(df)) is None, name

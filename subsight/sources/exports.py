@@ -7,6 +7,7 @@ and each group is read with its own header, then aligned by name.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from typing import Sequence
 
@@ -28,14 +29,40 @@ def check_csv_batch(paths: Sequence[str]) -> None:
 
 
 def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their header line (only the first line of each file is read)."""
+    """Files grouped by their header line, found for all files in one distributed pass.
+
+    The header is the first line of the split that starts at offset 0 of each file
+    (file-source ``_metadata``); within a split lines keep their order, so the row
+    with the smallest generated id there is the first line. Only one short line per
+    file reaches the driver.
+    """
+    lines = spark.read.text(list(paths)).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    firsts = lines.where(F.col("block_start") == 0).groupBy("file").agg(F.min_by("value", "row_id").alias("header"))
+    header_of = {_normalise(r["file"]): r["header"] for r in firsts.collect()}
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for p in paths:
-        header = tuple(spark.read.option("header", True).csv(p).columns)
-        groups[header].append(p)
+        header = header_of.get(_normalise(p)) or ""
+        names = tuple(c.strip().strip('"') for c in header.split(","))
+        groups[names].append(p)
     return groups
 
 
+def _normalise(path: str) -> str:
+    """A path or file URI as scheme-less, decoded, absolute text for matching."""
+    from urllib.parse import unquote, urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme and parsed.scheme != "file":
+        return f"{parsed.scheme}://{parsed.netloc}{unquote(parsed.path)}"
+    local = unquote(parsed.path) if parsed.scheme == "file" else path
+    return os.path.abspath(local)
+
+
 def read_csv_exports(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read CSV exports with headers, matching columns by header name, never by position.
 

@@ -175,3 +175,13 @@ def test_overview_results_read_back_as_computed(spark, small_dir):
         assert back.schema.simpleString() == df.schema.simpleString(), name
         assert listed[name] == back.count()
         assert diff(rows_of_spark(back), rows_of_spark(df)) is None, name
+
+
+def test_export_names_with_spaces(spark, scratch_dir):
+    # A made-up export whose file name holds a space.
+    a = os.path.join(scratch_dir, "march export.csv")
+    with open(a, "w") as f:
+        f.write("status,id,billing_day,reason,start_date,last_charge_date,payer_email\n")
+        f.write("authorized,x9,3,Plus Anual,2025-03-02,,z@example.com\n")
+    row = read_subscriber_exports(spark, [a]).first()
+    assert (row.id, row.status, row.billing_day) == ("x9", "authorized", 3)

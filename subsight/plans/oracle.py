@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` states what the query returns in plain SQL, independently
 of the Spark plan; tests compare the two. ``{{calling_codes}}`` in a file stands for
-the bundled calling-code table as a ``VALUES`` list.
+the bundled calling-code table as a ``VALUES`` list, ``{{national_lengths}}`` for the
+national number lengths per calling code.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ def _calling_codes_values() -> str:
     return f"(VALUES {rows}) AS calling_codes(prefix, country)"
 
 
+def _national_lengths_values() -> str:
+    from subsight.functions.geo import NATIONAL_NUMBER_LENGTHS
+
+    rows = ", ".join(f"('{c}', {lo}, {hi})" for c, (lo, hi) in sorted(NATIONAL_NUMBER_LENGTHS.items()))
+    return f"(VALUES {rows}) AS national_lengths(code, shortest, longest)"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     out: dict[str, str] = {}
@@ -28,5 +36,7 @@ def oracle_queries() -> dict[str, str]:
             text = entry.read_text("utf-8")
             if "{{calling_codes}}" in text:
                 text = text.replace("{{calling_codes}}", _calling_codes_values())
+            if "{{national_lengths}}" in text:
+                text = text.replace("{{national_lengths}}", _national_lengths_values())
             out[entry.name[: -len(".sql")]] = text
     return out

@@ -210,3 +210,20 @@ def customer_payment_summary(card: DataFrame, failed: DataFrame) -> DataFrame:
         F.sum("rc").cast("bigint").alias("recovery_cases"),
         F.sum("rr").cast("bigint").alias("recovered_cases"),
     )
+
+
+def card_payment_outcomes_monthly(card: DataFrame) -> DataFrame:
+    """Card charges per month of their day: succeeded, failed, other outcomes and failure rate.
+
+    The failure rate is failed / (succeeded + failed); months without either have a
+    null rate. One pass of conditional counts, partially aggregated.
+    """
+    month = month_start(text_day("created"))
+    per = card.where(month.isNotNull()).groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("status") == "succeeded").cast("bigint").alias("succeeded"),
+        F.count_if(F.col("status") == "failed").cast("bigint").alias("failed"),
+    )
+    return per.withColumn("other", F.col("payments") - F.col("succeeded") - F.col("failed")).withColumn(
+        "failure_rate", F.try_divide(F.col("failed"), F.col("succeeded") + F.col("failed"))
+    )

@@ -56,6 +56,10 @@ def recovery_rate_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return R.recovery_rate_by_reason(table(spark, root, "failed_payments"))
 
 
+def card_payment_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return R.card_payment_outcomes_monthly(table(spark, root, "card_payments"))
+
+
 def customer_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_payment_summary(table(spark, root, "card_payments"), table(spark, root, "failed_payments"))
 

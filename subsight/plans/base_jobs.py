@@ -16,78 +16,96 @@ START, END, AS_OF = "2025-01-01", "2025-12-31", "2025-07-15"
 # Current base ---------------------------------------------------------------
 
 def live_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer documents neither cancelled nor flagged, with their start day."""
     return S.live_subscriptions(table(spark, root, "subscriptions"))
 
 
 def active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer documents in the active status group."""
     return S.active_subscriptions(table(spark, root, "subscriptions"))
 
 
 def active_by_provider_country(spark: SparkSession, root: str) -> DataFrame:
+    """Active live subscriptions per provider and subscriber country."""
     return S.active_by_provider_country(table(spark, root, "subscriptions"))
 
 
 def troubled_by_status_country(spark: SparkSession, root: str) -> DataFrame:
+    """Live subscriptions in payment trouble per status and subscriber country."""
     return S.troubled_by_status_country(table(spark, root, "subscriptions"))
 
 
 def subscription_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live subscriptions per start month, country and provider."""
     return S.subscription_counts(table(spark, root, "subscriptions"), grain="month")
 
 
 def wallet_active_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Authorized wallet subscriptions per listed plan."""
     return S.wallet_active_by_plan(table(spark, root, "subscriptions"))
 
 
 def active_subscription_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary-card counts of active subscriptions across products and providers."""
     return S.active_subscription_summary(table(spark, root, "subscriptions"), table(spark, root, "business_subscriptions"))
 
 
 def phone_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country of each distinct subscriber number."""
     return S.phone_countries(table(spark, root, "subscriptions"))
 
 
 def subscriber_country_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct live subscribers and documents per country and provider."""
     return S.subscriber_country_mix(table(spark, root, "subscriptions"))
 
 
 # Revenue --------------------------------------------------------------------
 
 def wallet_payments_in_range(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet payments created in 2025, any status."""
     return R.wallet_payments_in_range(table(spark, root, "wallet_payments"), START, END)
 
 
 def card_subscription_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded card subscription payments of 2025 labelled with their plan."""
     return R.card_subscription_payments(table(spark, root, "card_payments"), START, END)
 
 
 def card_topup_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded card top-ups of 2025."""
     return R.card_topup_payments(table(spark, root, "card_payments"), START, END)
 
 
 def convert_to_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded card income of 2025 per currency, converted at the mid-July rate."""
     return R.convert_to_usd(table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), START, END, AS_OF)
 
 
 def last_month_wallet_income(spark: SparkSession, root: str) -> DataFrame:
+    """Approved wallet income of the last full month before mid-July 2025."""
     return R.last_month_wallet_income(table(spark, root, "wallet_payments"), AS_OF)
 
 
 def last_month_card_income(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded card income in dollars of the last full month before mid-July 2025."""
     return R.last_month_card_income(table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), AS_OF)
 
 
 def last_month_income_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary-card income figures for the last full month."""
     return R.last_month_income_summary(
         table(spark, root, "wallet_payments"), table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), AS_OF
     )
 
 
 def monthly_topup_income(spark: SparkSession, root: str) -> DataFrame:
+    """Card top-up income per month of 2025 in dollars."""
     return R.monthly_topup_income(table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), START, END, AS_OF)
 
 
 def monthly_total_income(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly income in dollars across wallet, card subscriptions and top-ups."""
     return R.monthly_total_income(
         table(spark, root, "wallet_payments"), table(spark, root, "card_payments"), table(spark, root, "fx_quotes"),
         START, END, AS_OF,
@@ -95,22 +113,27 @@ def monthly_total_income(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wallet_one_off_payment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One-off wallet payments per month and product."""
     return R.wallet_one_off_payment_counts(table(spark, root, "wallet_payments"), "all", START, END)
 
 
 def wallet_recurring_payment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring wallet payments per month."""
     return R.wallet_recurring_payment_counts(table(spark, root, "wallet_payments"), "all", START, END)
 
 
 def wallet_monthly_income(spark: SparkSession, root: str) -> DataFrame:
+    """Approved wallet income per approval month, local currency."""
     return R.wallet_monthly_income(table(spark, root, "wallet_payments"), "all", START, END)
 
 
 def business_monthly_income(spark: SparkSession, root: str) -> DataFrame:
+    """Business-product card income per month."""
     return R.business_monthly_income(table(spark, root, "card_payments"), "Total", START, END)
 
 
 def consumer_monthly_income(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer card subscription income per month."""
     return R.consumer_monthly_income(table(spark, root, "card_payments"), "Total", START, END)
 
 
@@ -127,10 +150,12 @@ def live_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_income_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Card subscription income per month, plan and currency."""
     return R.card_income_by_plan(table(spark, root, "card_payments"), START, END)
 
 
 def card_income_usd_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly card income in dollars at each payment's own day's rate."""
     return R.card_income_usd_asof(table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), START, END)
 
 
@@ -141,36 +166,44 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def emailed_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Expired checkout sessions that left an email, business sessions excluded."""
     return C.emailed_checkouts(_sessions(spark, root))
 
 
 def checkout_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Emailed checkouts followed by an active subscription of the same customer."""
     return C.checkout_conversions(_sessions(spark, root), table(spark, root, "card_subscriptions"))
 
 
 def checkout_funnel_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout funnel counts per stage and country."""
     return C.checkout_funnel_by_country(_sessions(spark, root), table(spark, root, "card_subscriptions"))
 
 
 def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout funnel counts per stage over all countries."""
     return C.checkout_funnel(_sessions(spark, root), table(spark, root, "card_subscriptions"))
 
 
 def expired_checkouts_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Expired checkout sessions per country."""
     return C.expired_checkouts_by_country(_sessions(spark, root))
 
 
 def expired_checkouts_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Expired checkout sessions per day and country."""
     return C.expired_checkouts_per_day(_sessions(spark, root))
 
 
 # Onboarding -----------------------------------------------------------------
 
 def onboarding_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every answer to the role question with count and percentage."""
     return O.onboarding_distribution(table(spark, root, "onboardings"), "role")
 
 
 def onboarding_report(spark: SparkSession, root: str) -> DataFrame:
+    """Top role answers plus a remainder row, as the survey chart shows them."""
     return O.onboarding_top_answers(table(spark, root, "onboardings"), "role", 7)
 
 

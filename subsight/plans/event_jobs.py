@@ -13,24 +13,30 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current lifecycle state of every card subscription."""
     return E.subscription_current_state(_clean(spark, root))
 
 
 def subscription_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """Creation, first cancellation and lifespan of every card subscription."""
     return E.subscription_lifespans(_clean(spark, root))
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of monthly creation cohorts up to December 2025."""
     return E.monthly_cohort_retention(E.subscription_lifespans(_clean(spark, root)), "2025-12-31")
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late, very late and early event arrivals per month."""
     return E.late_event_report(_clean(spark, root))
 
 
 def approx_event_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 99th percentile of delivery delay per month."""
     return E.approx_event_delay_quantiles(_clean(spark, root))
 
 
 def hot_customer_event_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers with most log rows and their share."""
     return E.hot_customer_event_profile(table(spark, root, "subscription_events"), 10)

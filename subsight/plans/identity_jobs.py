@@ -9,4 +9,5 @@ from subsight.plans.common import table
 
 
 def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    """User ids, card customers and checkout emails grouped into connected identities."""
     return identity_components(table(spark, root, "subscription_events"), table(spark, root, "expired_checkouts"))

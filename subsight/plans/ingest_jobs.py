@@ -21,6 +21,7 @@ def wallet_export_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wallet_subscriber_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet subscribers whose export rows differ, for review."""
     return X.wallet_subscriber_conflicts(table(spark, root, "wallet_subscribers"))
 
 

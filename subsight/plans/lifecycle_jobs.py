@@ -26,48 +26,60 @@ def monthly_subscription_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consumer_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer card subscriptions created, cancelled and left incomplete per month of 2025."""
     return L.consumer_monthly_lifecycle(table(spark, root, "subscription_events"), START, END)
 
 
 def creation_events(spark: SparkSession, root: str) -> DataFrame:
+    """Creation events of 2025 with user, source and day."""
     return L.creation_events(table(spark, root, "subscription_events"), START, END)
 
 
 def cancellation_events(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation events of 2025 with user, source and day."""
     return L.cancellation_events(table(spark, root, "subscription_events"), START, END)
 
 
 def incomplete_events(spark: SparkSession, root: str) -> DataFrame:
+    """Incomplete-expiry events of 2025 with user, source and day."""
     return L.incomplete_events(table(spark, root, "subscription_events"), START, END)
 
 
 def business_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Business subscriptions created, cancelled and expired incomplete per month since 2025."""
     return L.business_monthly_lifecycle(table(spark, root, "business_subscriptions"), SINCE, "Total")
 
 
 def business_net_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Business net subscription change per month, missing kinds counted as zero."""
     return L.business_net_monthly(table(spark, root, "business_subscriptions"), SINCE, "Total")
 
 
 def consumer_net_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer net subscription change per month, null where a kind is missing."""
     return L.consumer_net_monthly(table(spark, root, "subscription_events"), START, END)
 
 
 def business_plan_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Business subscriptions on the Plus-monthly plan, nickname lifted out."""
     return L.business_plan_filter(table(spark, root, "business_subscriptions"), "Plus-monthly")
 
 
 def wallet_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet creations and billing-expiry cancellations per month of 2025."""
     return L.wallet_monthly_lifecycle(table(spark, root, "wallet_subscribers"), YEAR, 26)
 
 
 def wallet_monthly_creations(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet subscriptions started per month, from de-duplicated exports."""
     return L.wallet_monthly_creations(table(spark, root, "wallet_subscribers"))
 
 
 def wallet_monthly_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet cancellations per month of billing expiry, from de-duplicated exports."""
     return L.wallet_monthly_cancellations(table(spark, root, "wallet_subscribers"), 26)
 
 
 def approx_monthly_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users creating a card subscription per month of 2025."""
     return _approx_users(L.creation_events(table(spark, root, "subscription_events"), START, END))

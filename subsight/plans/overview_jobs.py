@@ -45,10 +45,12 @@ def subscription_balance_frame(events: DataFrame, start=START, end=END) -> DataF
 
 
 def monthly_events_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Creations and cancellations per month, country and provider."""
     return monthly_events_by_country_frame(table(spark, root, "subscription_events"))
 
 
 def subscription_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily creations minus cancellations per country."""
     return subscription_balance_frame(table(spark, root, "subscription_events"))
 
 

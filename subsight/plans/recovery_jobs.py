@@ -29,38 +29,47 @@ def recovery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recovered_amount_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Money recovered per month of recovery and method."""
     return R.recovered_amount_by_method(table(spark, root, "failed_payments"))
 
 
 def top_decline_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Failed amount per month for the top decline reasons and the rest."""
     return R.top_decline_reasons_monthly(table(spark, root, "failed_payments"))
 
 
 def decline_reason_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Failed amount and share of every decline reason, all time."""
     return R.decline_reason_detail(table(spark, root, "failed_payments"))
 
 
 def recovery_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions that entered recovery and their current statuses."""
     return R.recovery_funnel(table(spark, root, "recovery_subscriptions"))
 
 
 def recovery_method_stacked_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Recovered amount per month and method with monthly totals."""
     return R.recovery_method_stacked_totals(table(spark, root, "failed_payments"))
 
 
 def failed_payment_detail_page(spark: SparkSession, root: str) -> DataFrame:
+    """First page of failed payments by amount."""
     return R.failed_payment_detail_page(table(spark, root, "failed_payments"), "all", 1, 10)
 
 
 def recovery_rate_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Recovered share of settled failed payments per decline reason."""
     return R.recovery_rate_by_reason(table(spark, root, "failed_payments"))
 
 
 def card_payment_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Card charges per month by outcome, with the failure rate."""
     return R.card_payment_outcomes_monthly(table(spark, root, "card_payments"))
 
 
 def customer_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per card customer: payments by outcome and recovery cases."""
     return R.customer_payment_summary(table(spark, root, "card_payments"), table(spark, root, "failed_payments"))
 
 

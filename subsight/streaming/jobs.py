@@ -321,12 +321,14 @@ def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event log into monthly lifecycle counts (one per event id, too-late dropped)."""
     paths = _fresh_paths(spark, root, "streaming_monthly_lifecycle")
     run_streaming_monthly_lifecycle(spark, table_location(root, "subscription_events"), paths)
     return read_state(spark, paths.output, ["month", "kind"], ["month", "kind", "count"])
 
 
 def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event log into the current state of every card subscription."""
     paths = _fresh_paths(spark, root, "streaming_subscription_state")
     run_streaming_subscription_state(spark, table_location(root, "subscription_events"), paths)
     return read_state(
@@ -335,6 +337,7 @@ def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_card_income(spark: SparkSession, root: str) -> DataFrame:
+    """Stream card payments into daily succeeded counts and amounts per currency."""
     paths = _fresh_paths(spark, root, "streaming_daily_card_income")
     run_streaming_daily_card_income(spark, table_location(root, "card_payments"), paths)
     return read_upserted(spark, paths.output, ["day", "currency"], ["day", "currency", "payments", "amount"])

@@ -301,3 +301,15 @@ def test_detail_pages_continue_the_order(spark):
     order = [r.payment_intent for p in pages for r in p]
     expected = [r[0] for r in sorted(rows, key=lambda r: (-r[4], r[0]))]
     assert order == expected and [r.position for p in pages for r in p] == list(range(1, 24))
+
+
+def test_events_as_subscriptions_and_time_buckets(spark):
+    from subsight.functions.dates import time_bucket
+
+    ev = _events(spark, [("2025-03-31T10:00:00-04:00", "new_subscription")])
+    shaped = L.events_as_subscriptions(L.creation_events(ev, "2025-03-01", "2025-03-31")).first()
+    assert (shaped.start_day, shaped.provider) == (dt.date(2025, 3, 31), "stripe")
+    df = spark.createDataFrame([(dt.date(2025, 3, 31),)], "d date")
+    assert df.select(time_bucket("d", "Day"), time_bucket("d", "MONTH")).first() == ("2025-03-31", "2025-03")
+    with pytest.raises(ValueError):
+        time_bucket("d", "week")

@@ -1,17 +1,7 @@
 """Customer identity: link user ids, card customer ids and emails into components.
 
 Nodes are ``kind:value`` labels; edges come from the event log (user to customer)
-and from checkout sessions (customer to user and to email). Components are found by
-distributed minimum-label propagation with pointer jumping:
-
-1. every node starts with the smallest label among itself and its neighbours;
-2. each round, a node takes the smallest label of its neighbours' labels, then
-   jumps to its label's label (halving chains);
-3. rounds repeat until no label changes.
-
-Each round is a few joins and ``min`` aggregations (partial aggregates, so a hub
-node with many edges never gathers them in one task). Labels are checkpointed every
-round to cut lineage, so the job survives executor loss and the plan stays small.
+and from checkout sessions (customer to user and to email).
 """
 
 from __future__ import annotations
@@ -19,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.session import cut_lineage
+from subsight.operators.components import connected_components
 
 
 def _node(kind: str, value) -> F.Column:
@@ -38,7 +28,7 @@ def identity_edges(events: DataFrame, checkouts: DataFrame) -> DataFrame:
     f = F.col("fields")
     cid = f.getField("customer ID")
     ref = f.getField("client_reference_id")
-    rest = F.substring(ref, 2, 1 << 20)
+    rest = F.expr("substring(fields.client_reference_id, 2)")
     email = F.lower(F.trim(f.getField("customer email")))
     co_user = checkouts.where(
         _valid(cid) & F.substring(ref, 1, 1).isin("w", "t") & _valid(rest)
@@ -50,30 +40,6 @@ def identity_edges(events: DataFrame, checkouts: DataFrame) -> DataFrame:
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """node, component (smallest node label of its component), for every node in ``edges``."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        # Smallest label among neighbours.
-        hop = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nbr"))
-        step = labels.join(hop.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
-        )
-        # Pointer jump: follow the label to its own label.
-        jump = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        new = cut_lineage(jump)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def identity_components(events: DataFrame, checkouts: DataFrame) -> DataFrame:
     """kind, value, component, component_size for every node in any edge."""
     comps = connected_components(identity_edges(events, checkouts))

@@ -8,7 +8,9 @@ session without either setting gets a fresh private folder, so tests run anywher
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
@@ -52,9 +54,28 @@ def table_path(spark: SparkSession, name: str) -> str:
     return warehouse_dir(spark).rstrip("/") + "/" + name
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and return the copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+class Scratch:
+    """Tables that one run writes and reads back, in a new folder on the shared storage.
 
+    Writing an intermediate result cuts its lineage: it survives lost executors, is
+    computed once, and later plans start from its true size. ``drop`` removes a table
+    that this object wrote and that nothing reads any more.
+    """
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark).rstrip('/')}/tables-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once under ``name`` and return the stored copy."""
+        df.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._written:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                self._written.remove(name)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from subsight.llm.packing import pack
 from subsight.llm.simhash_dedup import simhash_groups
+from subsight.llm.substring_dedup import without_repeats
+from subsight.llm.warc import archive_and_read
 from subsight.sources.tables import table_location
 
 
@@ -30,3 +32,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens, with a checksum of its tokens."""
     pieces = pack(corpus_table(spark, root, "documents"), rank_file(), length=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat a passage of 50 words of an earlier one, and a digest of the rest."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    return without_repeats(docs, window=50).select(
+        "doc_id", "cleaned.n_words", "cleaned.n_removed", F.sha2("cleaned.text", 256).alias("kept_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it comes back from the web archives written for it, equal pages stored once."""
+    records = archive_and_read(corpus_table(spark, root, "pages"), least_bytes=0)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

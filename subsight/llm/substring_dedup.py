@@ -164,7 +164,7 @@ def repeats_in_runs(runs: DataFrame, window: int, tree_runs: int) -> DataFrame:
         for rows in whole_groups(batches, ["prefix"]):
             inside = repeats_in_subtree(list(rows["text"]), rows["owner"].to_numpy(), window)
             found = [i for i, x in enumerate(inside) if x]
-            yield pd.DataFrame({"run": rows["run"].iloc[found], "inside": [inside[i] for i in found]})
+            yield pd.DataFrame({"run": rows["run"].iloc[found], "inside": pd.Series([inside[i] for i in found], found, object)})
 
     sizes = runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("runs"))
     small = runs.join(sizes.where(F.col("runs").between(2, tree_runs)), "prefix").drop("runs")

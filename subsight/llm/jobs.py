@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.llm.packing import pack
+from subsight.llm.quality import quality
 from subsight.llm.simhash_dedup import simhash_groups
 from subsight.llm.substring_dedup import without_repeats
+from subsight.llm.toxicity import toxicity
 from subsight.llm.warc import archive_and_read
+from subsight.session import ship_library
 from subsight.sources.tables import table_location
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table under ``root``, with this package at hand for the Python functions that will read it."""
+    ship_library(spark)
     return spark.read.parquet(table_location(root, name))
 
 
@@ -46,3 +51,24 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page as it comes back from the web archives written for it, equal pages stored once."""
     records = archive_and_read(corpus_table(spark, root, "pages"), least_bytes=0)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def held_out() -> F.Column:
+    """A third of the documents, by a checksum of doc_id, whose labels are kept for judging the classifiers."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned without the held-out labels; 0.7 and more counts as toxic."""
+    labels = corpus_table(spark, root, "labels").where(~held_out())
+    scored = toxicity(corpus_table(spark, root, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         F.expr("cast(toxicity >= 0.7 as int)").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned without the held-out labels; 0.5 and more counts as good."""
+    labels = corpus_table(spark, root, "labels").where(~held_out())
+    scored = quality(corpus_table(spark, root, "documents").select("doc_id", "text", "n_chars"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
+                         F.expr("cast(quality >= 0.5 as int)").alias("predicted"))

@@ -9,8 +9,10 @@ session without either setting gets a fresh private folder, so tests run anywher
 from __future__ import annotations
 
 import re
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,15 @@ def table_path(spark: SparkSession, name: str) -> str:
     return warehouse_dir(spark).rstrip("/") + "/" + name
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, for jobs whose Python functions need it there. Repeats do nothing."""
+    name = "subsight-library.zip"
+    if not any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='subsight-')}/{name.removesuffix('.zip')}", "zip", package.parent, package.name)
+        spark.sparkContext.addPyFile(archive)
+
+
 class Scratch:
     """Tables that one run writes and reads back, in a new folder on the shared storage.
 

@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight.llm.embedding_dedup import embedding_groups
+from subsight.llm.mixing import mix_sources
+from subsight.llm.multi_index import nearest_neighbours
 from subsight.llm.packing import pack
 from subsight.llm.quality import quality
 from subsight.llm.simhash_dedup import simhash_groups
 from subsight.llm.substring_dedup import without_repeats
+from subsight.llm.token_counts import count_tokens, model_pieces
 from subsight.llm.toxicity import toxicity
 from subsight.llm.warc import archive_and_read
 from subsight.session import ship_library
@@ -58,17 +62,42 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def learned_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return corpus_table(spark, root, "labels").where(~held_out())
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned without the held-out labels; 0.7 and more counts as toxic."""
-    labels = corpus_table(spark, root, "labels").where(~held_out())
-    scored = toxicity(corpus_table(spark, root, "documents").select("doc_id", "text"), labels)
+    scored = toxicity(corpus_table(spark, root, "documents").select("doc_id", "text"), learned_labels(spark, root))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          F.expr("cast(toxicity >= 0.7 as int)").alias("predicted"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned without the held-out labels; 0.5 and more counts as good."""
-    labels = corpus_table(spark, root, "labels").where(~held_out())
-    scored = quality(corpus_table(spark, root, "documents").select("doc_id", "text", "n_chars"), labels)
+    scored = quality(corpus_table(spark, root, "documents").select("doc_id", "text", "n_chars"), learned_labels(spark, root))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
                          F.expr("cast(quality >= 0.5 as int)").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents make up a mixture of evened-out sources, how often, and at which point of it."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "source")
+    return mix_sources(docs, entropy=0.97, most_repeats=4).select("doc_id", "source", "mixed.*")
+
+
+def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and greedy word pieces of every document, under the vocabulary in the folder that TOKENIZER_DIR names."""
+    pieces = model_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(corpus_table(spark, root, "documents"), pieces)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def near_copies_by_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 and more."""
+    return embedding_groups(corpus_table(spark, root, "embeddings"), least_cosine=0.9)

@@ -9,6 +9,7 @@ and no window is partitioned by a skewed key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +41,27 @@ def quarantined_events(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(events: DataFrame) -> DataFrame:
+def earliest_copies(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of the rows that share an event_id, the one received first, with its times and ``columns``.
+
+    The minimum is taken over a struct, so copies are combined before the shuffle and only
+    the columns named here are read.
+    """
+    first = parsed.groupBy("event_id").agg(F.min(F.struct("received_at", "event_time", "offset_seconds", *columns)).alias("e"))
+    return first.select("event_id", "e.*")
+
+
+def clean_events(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row per event id with a usable timestamp, keeping the earliest-received copy.
 
-    Columns: event_id, event_time, event_day, description, user_id, source,
-    subscription_id, plan_id, customer_id, received_at, offset_seconds.
+    Columns: event_id, event_time, event_day, those of ``columns`` (``customerId`` as customer_id),
+    received_at, offset_seconds.
     """
-    parsed = parse_events(events).where(F.col("usable"))
-    first = parsed.groupBy("event_id").agg(
-        F.min(F.struct("received_at", "event_time", "offset_seconds", *EVENT_COLUMNS)).alias("e")
-    )
+    first = earliest_copies(parse_events(events).where(F.col("usable")), columns)
     return first.select(
-        "event_id",
-        F.col("e.event_time").alias("event_time"),
-        F.to_date(F.col("e.event_time")).alias("event_day"),
-        *[F.col(f"e.{c}").alias("customer_id" if c == "customerId" else c) for c in EVENT_COLUMNS],
-        F.col("e.received_at").alias("received_at"),
-        F.col("e.offset_seconds").alias("offset_seconds"),
+        "event_id", "event_time", F.to_date("event_time").alias("event_day"),
+        *[F.col(c).alias("customer_id" if c == "customerId" else c) for c in columns],
+        "received_at", "offset_seconds",
     )
 
 

@@ -8,8 +8,11 @@ from subsight.operators import events as E
 from subsight.plans.common import table
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return E.clean_events(table(spark, root, "subscription_events"))
+LIFECYCLE = ("description", "subscription_id", "customerId")
+
+
+def _clean(spark: SparkSession, root: str, columns: tuple[str, ...] = LIFECYCLE) -> DataFrame:
+    return E.clean_events(table(spark, root, "subscription_events"), columns)
 
 
 def subscription_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -29,12 +32,12 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Late, very late and early event arrivals per month."""
-    return E.late_event_report(_clean(spark, root))
+    return E.late_event_report(_clean(spark, root, ()))
 
 
 def approx_event_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 99th percentile of delivery delay per month."""
-    return E.approx_event_delay_quantiles(_clean(spark, root))
+    return E.approx_event_delay_quantiles(_clean(spark, root, ()))
 
 
 def hot_customer_event_profile(spark: SparkSession, root: str) -> DataFrame:

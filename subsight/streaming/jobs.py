@@ -9,7 +9,6 @@ deployments can pass another trigger for a long-running query.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +23,14 @@ from subsight.operators.events import (
     INGEST_COLUMNS,
     clean_events,
     delivery_delay_seconds,
-    parse_events,
-    quarantine_reason,
+    earliest_copies,
+    quarantined_events,
+    subscription_current_state,
 )
 from subsight.operators.lifecycle import event_kind
 from subsight.plans.common import output_root
 from subsight.sources.tables import table_location
-from subsight.streaming.sinks import read_batches, read_upserted, upsert_writer, write_batch
+from subsight.streaming.sinks import read_upserted, upsert_writer, write_batch
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,12 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _run(query_builder, paths: StreamPaths, writer, trigger: dict | None):
-    q = query_builder.writeStream.foreachBatch(writer).option("checkpointLocation", paths.checkpoint)
+#: Files of a micro-batch; a first run over a long log so takes many bounded batches.
+FILES_PER_BATCH = 1000
+
+
+def _run(stream: DataFrame, paths: StreamPaths, writer, trigger: dict | None, mode: str = "append"):
+    q = stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", paths.checkpoint)
     q = q.trigger(**(trigger or {"availableNow": True}))
     handle = q.start()
     if not trigger or trigger.get("availableNow"):
@@ -72,222 +76,48 @@ def _run(query_builder, paths: StreamPaths, writer, trigger: dict | None):
 
 # Event log ingest -------------------------------------------------------------
 
-def first_copies(batch: DataFrame, batch_id: int, seen_path: str, dedup_horizon_days: int = 60) -> DataFrame:
-    """Events of a micro-batch not seen in earlier batches, one earliest usable copy each.
+def ingest_event_batch(out: str):
+    """foreachBatch function: quarantine unusable rows, append the batch's usable events.
 
-    Inside the batch, redeliveries keep their earliest-received usable copy. Copies
-    of events written by earlier batches (within the horizon of arrival time) are
-    dropped by an anti-join that reads only ``event_id`` and ``received_at`` of the
-    seen-events table. The caller writes the result under ``seen_path``.
+    A redelivery may come in any later batch, and before the copy that was received first, so copies
+    are resolved when the table is read (``read_ingested_events``): no batch has to look back.
     """
-    spark = batch.sparkSession
-    fresh = clean_events(batch)
-    earlier = read_batches(spark, seen_path)
-    if earlier is not None:
-        lower = batch.agg(F.min("received_at")).first()[0]
-        seen = earlier.where(F.col("batch_id") < batch_id)
-        if lower is not None:
-            floor = F.lit(lower.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {dedup_horizon_days} DAYS")
-            seen = seen.where(F.col("received_at") >= floor)
-        fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
-    return fresh
-
-
-def ingest_event_batch(out: str, dedup_horizon_days: int = 60):
-    """foreachBatch function: quarantine unusable rows, append first copies of new events."""
-    events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parsed = parse_events(batch)
-            bad = parsed.where(~F.col("usable")).select(
-                "event_id", "timestamp", *EVENT_COLUMNS, "received_at", quarantine_reason().alias("reason")
-            )
-            write_batch(bad, quarantine_path, batch_id)
-            fresh = first_copies(batch, batch_id, events_path, dedup_horizon_days)
-            write_batch(fresh.select(*INGEST_COLUMNS), events_path, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(quarantined_events(batch), f"{out}/quarantine", batch_id)
+        write_batch(clean_events(batch), f"{out}/events", batch_id)
 
     return write
 
 
 def run_event_log_ingest(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int = FILES_PER_BATCH):
     stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
     return _run(stream, paths, ingest_event_batch(paths.output), trigger)
 
 
+def read_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events ingested so far, of each event id the copy received first, whatever batch brought it."""
+    stored = [("customer_id" if c == "customerId" else c) for c in EVENT_COLUMNS]
+    return earliest_copies(spark.read.parquet(f"{out}/events"), stored).withColumn("event_day", F.to_date("event_time"))
+
+
 def read_ingested_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/events").select(*INGEST_COLUMNS)
+    return read_events(spark, out).select(*INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
-# Monthly lifecycle counts ---------------------------------------------------------
-
-def _last_compaction(spark: SparkSession, out: str, before: int) -> int:
-    """Newest batch id below ``before`` whose state folder holds the full state (0 if none)."""
-    marks = read_batches(spark, f"{out}/compactions")
-    if marks is None:
-        return 0
-    row = marks.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-    return int(row[0]) if row and row[0] is not None else 0
-
-
-def _merge_batch(out: str, keys: list[str], partial_fn, merge_fn, dedup_horizon_days: int,
-                 compact_every: int = 50):
-    """foreachBatch function: new events -> per-key partial state -> merged into an upsert table.
-
-    ``partial_fn(new_events)`` reduces the batch's new events per key;
-    ``merge_fn(partial, previous)`` combines it with the previous state of the same
-    keys (a left join on the key, ``previous`` may be None). Replaying a batch id
-    rewrites that batch's folders only, so restarts neither lose nor double-count.
-
-    Every ``compact_every`` batches the batch folder receives the whole state instead
-    of the changed keys, and a marker records it; later merges and readers start from
-    the newest such folder, so the work per batch does not grow with the stream's age.
-    """
-    seen_path, state_path = f"{out}/seen", f"{out}/state"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            fresh = first_copies(batch, batch_id, seen_path, dedup_horizon_days).persist()
-            write_batch(fresh.select("event_id", "received_at"), seen_path, batch_id)
-            partial = partial_fn(fresh)
-            earlier = read_batches(spark, state_path)
-            if earlier is not None:
-                earlier = earlier.where(
-                    (F.col("batch_id") >= _last_compaction(spark, out, batch_id)) & (F.col("batch_id") < batch_id)
-                )
-            compact = batch_id > 0 and batch_id % compact_every == 0
-            if earlier is None:
-                merged = merge_fn(partial, None)
-            elif compact:
-                state = latest_per_key(earlier, keys)
-                updated = merge_fn(partial, state.join(partial.select(*keys), keys, "left_semi"))
-                merged = updated.unionByName(state.join(partial.select(*keys), keys, "left_anti"))
-            else:
-                touched = earlier.join(partial.select(*keys), keys, "left_semi")
-                merged = merge_fn(partial, latest_per_key(touched, keys))
-            write_batch(merged, state_path, batch_id)
-            if compact:
-                write_batch(spark.createDataFrame([(batch_id,)], "compacted_at long"), f"{out}/compactions", batch_id)
-            fresh.unpersist()
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row of the newest batch (partial ``max`` of a struct per key)."""
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__r"))
-    return latest.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in values])
-
-
-def lifecycle_partial(events: DataFrame, too_late_seconds: float = 7 * 86400.0,
-                      catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """New events' counts per month and kind, too-late events dropped."""
+def timely_lifecycle_counts(events: DataFrame, too_late_seconds: float = 7 * 86400.0,
+                            catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Events per month and lifecycle kind, without those that arrived too late."""
     timely = events.where(delivery_delay_seconds() <= too_late_seconds)
     kinds = timely.select(month_start("event_day").alias("month"), event_kind("description", catalog).alias("kind"))
     return kinds.where(F.col("kind").isNotNull()).groupBy("month", "kind").agg(F.count(F.lit(1)).alias("count"))
 
 
-def merge_counts(partial: DataFrame, previous: DataFrame | None) -> DataFrame:
-    if previous is None:
-        return partial
-    p = previous.select("month", "kind", F.col("count").alias("prev"))
-    return partial.join(p, ["month", "kind"], "left").select(
-        "month", "kind", (F.col("count") + F.coalesce(F.col("prev"), F.lit(0))).alias("count")
-    )
-
-
-def state_partial(events: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """New lifecycle events reduced per subscription: latest event and event count."""
-    rows = events.withColumn("kind", event_kind("description", catalog)).where(
-        F.col("kind").isNotNull() & F.col("subscription_id").isNotNull()
-    )
-    return rows.groupBy("subscription_id").agg(
-        F.max(F.struct("event_time", "received_at", "event_id", "kind", "customer_id")).alias("e"),
-        F.count(F.lit(1)).alias("events"),
-    )
-
-
-STATE_COLUMNS = ["subscription_id", "customer_id", "state", "last_event_time", "last_received_at", "last_event_id", "events"]
-
-
-def merge_state(partial: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Combine a batch's per-subscription partial with the previous state.
-
-    The latest event wins by (event time, received_at, event id), so a late event
-    only changes the state when it is the newest; counts add up.
-    """
-    if previous is not None:
-        prev = previous.select(
-            "subscription_id",
-            F.struct(
-                F.col("last_event_time").alias("event_time"), F.col("last_received_at").alias("received_at"),
-                F.col("last_event_id").alias("event_id"), F.col("state").alias("kind"), "customer_id",
-            ).alias("pe"),
-            F.col("events").alias("prev_events"),
-        )
-        joined = partial.join(prev, "subscription_id", "left")
-        e = F.when(F.col("pe").isNull() | (F.col("e") > F.col("pe")), F.col("e")).otherwise(F.col("pe"))
-        partial = joined.select(
-            "subscription_id", e.alias("e"), (F.col("events") + F.coalesce("prev_events", F.lit(0))).alias("events")
-        )
-    return partial.select(
-        "subscription_id",
-        F.col("e.customer_id").alias("customer_id"),
-        F.col("e.kind").alias("state"),
-        F.col("e.event_time").alias("last_event_time"),
-        F.col("e.received_at").alias("last_received_at"),
-        F.col("e.event_id").alias("last_event_id"),
-        "events",
-    )
-
-
-def run_streaming_monthly_lifecycle(spark: SparkSession, source: str, paths: StreamPaths,
-                                    trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                    dedup_horizon_days: int = 60, compact_every: int = 50):
-    stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    writer = _merge_batch(paths.output, ["month", "kind"], lifecycle_partial, merge_counts, dedup_horizon_days,
-                          compact_every)
-    return _run(stream, paths, writer, trigger)
-
-
-def run_streaming_subscription_state(spark: SparkSession, source: str, paths: StreamPaths,
-                                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                     dedup_horizon_days: int = 60, compact_every: int = 50):
-    stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
-    writer = _merge_batch(paths.output, ["subscription_id"], state_partial, merge_state, dedup_horizon_days,
-                          compact_every)
-    return _run(stream, paths, writer, trigger)
-
-
-def _run_update(write_stream, paths: StreamPaths, trigger: dict | None):
-    q = write_stream.foreachBatch(upsert_writer(paths.output)).option("checkpointLocation", paths.checkpoint)
-    q = q.trigger(**(trigger or {"availableNow": True}))
-    handle = q.start()
-    if not trigger or trigger.get("availableNow"):
-        handle.awaitTermination()
-    return handle
-
-
-def read_state(spark: SparkSession, out: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current state of a merged streaming table, from its newest full folder onwards."""
-    rows = spark.read.parquet(f"{out}/state")
-    start = _last_compaction(spark, out, 1 << 62)
-    return latest_per_key(rows.where(F.col("batch_id") >= start), keys).select(*columns)
-
-
 # Daily card income ----------------------------------------------------------------
 
 def daily_card_income_stream(stream: DataFrame) -> DataFrame:
@@ -302,42 +132,41 @@ def daily_card_income_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_streaming_daily_card_income(spark: SparkSession, source: str, paths: StreamPaths,
-                                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH):
     stream = read_stream(spark, source, schemas.CARD_PAYMENTS, max_files_per_trigger)
-    return _run_update(daily_card_income_stream(stream).writeStream.outputMode("update"), paths, trigger)
+    return _run(daily_card_income_stream(stream), paths, upsert_writer(paths.output), trigger, mode="update")
 
 
 # Jobs over a folder of raw tables -------------------------------------------------
 
-def _fresh_paths(spark: SparkSession, root: str, name: str) -> StreamPaths:
-    return StreamPaths.under(f"{output_root(spark, root)}/streams/{name}/{uuid.uuid4().hex[:12]}")
+def stream_paths(spark: SparkSession, root: str, name: str) -> StreamPaths:
+    """The same folder for the same input, so that a later call goes on where the last one stopped."""
+    return StreamPaths.under(f"{output_root(spark, root)}/streams/{name}")
 
 
-def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event log into a clean events table (and a quarantine) and read it back."""
-    paths = _fresh_paths(spark, root, "event_log_ingest")
+def _ingested(spark: SparkSession, root: str) -> str:
+    paths = stream_paths(spark, root, "event_log")
     run_event_log_ingest(spark, table_location(root, "subscription_events"), paths)
-    return read_ingested_events(spark, paths.output)
+    return paths.output
+
+
+def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream what is new in the event log into a clean events table (and a quarantine) and read it back."""
+    return read_ingested_events(spark, _ingested(spark, root))
 
 
 def streaming_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event log into monthly lifecycle counts (one per event id, too-late dropped)."""
-    paths = _fresh_paths(spark, root, "streaming_monthly_lifecycle")
-    run_streaming_monthly_lifecycle(spark, table_location(root, "subscription_events"), paths)
-    return read_state(spark, paths.output, ["month", "kind"], ["month", "kind", "count"])
+    """Monthly lifecycle counts of the streamed event log (one per event id, too-late ones dropped)."""
+    return timely_lifecycle_counts(read_events(spark, _ingested(spark, root)))
 
 
 def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event log into the current state of every card subscription."""
-    paths = _fresh_paths(spark, root, "streaming_subscription_state")
-    run_streaming_subscription_state(spark, table_location(root, "subscription_events"), paths)
-    return read_state(
-        spark, paths.output, ["subscription_id"], ["subscription_id", "customer_id", "state", "last_event_time", "events"]
-    )
+    """Current state of every card subscription in the streamed event log."""
+    return subscription_current_state(read_events(spark, _ingested(spark, root)))
 
 
 def streaming_daily_card_income(spark: SparkSession, root: str) -> DataFrame:
     """Stream card payments into daily succeeded counts and amounts per currency."""
-    paths = _fresh_paths(spark, root, "streaming_daily_card_income")
+    paths = stream_paths(spark, root, "daily_card_income")
     run_streaming_daily_card_income(spark, table_location(root, "card_payments"), paths)
     return read_upserted(spark, paths.output, ["day", "currency"], ["day", "currency", "payments", "amount"])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +22,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All batch folders of a sink table (with ``batch_id``), or None before the first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's updated rows to an upsert table."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -62,27 +62,38 @@ def test_event_log_ingest_resumes_without_loss_or_duplicates(spark, odd_dir, scr
     assert quarantined.count() == E.quarantined_events(raw).count()
 
 
-def test_streaming_state_and_counts_resume(spark, odd_dir, scratch_dir):
-    parts = os.path.join(scratch_dir, "parts")
-    live = os.path.join(scratch_dir, "live")
+def test_registered_jobs_resume_on_new_files(spark, odd_dir, scratch_dir):
+    root, parts = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "parts")
+    live = os.path.join(root, "subscription_events.parquet")
     os.makedirs(parts)
     os.makedirs(live)
     files = _split_log(odd_dir, parts, "subscription_events")
-    state_paths = S.StreamPaths.under(os.path.join(scratch_dir, "state"))
-    count_paths = S.StreamPaths.under(os.path.join(scratch_dir, "counts"))
     for upto in (1, 3, CHUNKS):
         _stage(files, live, upto)
-        S.run_streaming_subscription_state(spark, live, state_paths, max_files_per_trigger=1, compact_every=2)
-        S.run_streaming_monthly_lifecycle(spark, live, count_paths, max_files_per_trigger=1, compact_every=3)
-
-    state = S.read_state(spark, state_paths.output, ["subscription_id"],
-                         ["subscription_id", "customer_id", "state", "last_event_time", "events"])
-    expected_state = event_jobs.subscription_current_state(spark, odd_dir)
-    assert diff(rows_of_spark(state), rows_of_spark(expected_state)) is None
-
-    counts = S.read_state(spark, count_paths.output, ["month", "kind"], ["month", "kind", "count"])
-    expected_counts = S.streaming_monthly_lifecycle(spark, odd_dir)
-    assert diff(rows_of_spark(counts), rows_of_spark(expected_counts)) is None
+        S.event_log_ingest(spark, root)
+    state = S.streaming_subscription_state(spark, root)
+    assert diff(rows_of_spark(state), rows_of_spark(event_jobs.subscription_current_state(spark, odd_dir))) is None
+    counts = S.streaming_monthly_lifecycle(spark, root)
+    whole = E.clean_events(spark.read.parquet(os.path.join(odd_dir, "subscription_events.parquet")))
+    assert diff(rows_of_spark(counts), rows_of_spark(S.timely_lifecycle_counts(whole))) is None
+
+
+def test_late_and_reversed_copies_of_an_event(spark, scratch_dir):
+    # Made-up events: one redelivered 73 days later, one whose first copy comes in a later batch.
+    schema = "event_id string, timestamp string, description string, received_at timestamp"
+    batches = [
+        [("a", "2025-01-01T00:00:00Z", "late", "2025-03-15 00:00:00"), ("b", "2025-01-02T00:00:00Z", "second", "2025-01-09 00:00:00")],
+        [("a", "2025-01-01T00:00:00Z", "first", "2025-01-01 00:01:00"), ("b", "2025-01-02T00:00:00Z", "first", "2025-01-02 00:01:00")],
+    ]
+    live = os.path.join(scratch_dir, "live")
+    paths = S.StreamPaths.under(os.path.join(scratch_dir, "ingest"))
+    for rows in batches:
+        spark.createDataFrame(rows, schema.replace("received_at timestamp", "received_at string")).selectExpr(
+            "event_id", "timestamp", "description", "cast(null as string) user_id", "cast(null as string) source",
+            "cast(null as string) subscription_id", "cast(null as string) plan_id", "cast(null as string) customerId",
+            "cast(received_at as timestamp_ntz) received_at").coalesce(1).write.mode("append").parquet(live)
+        S.run_event_log_ingest(spark, live, paths)
+    assert {(r.event_id, r.description) for r in S.read_ingested_events(spark, paths.output).collect()} == {("a", "first"), ("b", "first")}
 
 
 def test_daily_card_income_stream_over_batches(spark, odd_dir, scratch_dir):

@@ -127,7 +127,7 @@ def number_country(number: Column | str, prefix_table: Mapping[str, str] | None
     """
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
     n = _c(number)
-    digits = F.substring(n, 2, 1 << 20)
+    digits = F.substring(n, F.lit(2), F.length(n))
     return F.when(n.rlike(r"^\+[0-9]+$"), prefix_lookup(digits, table, catalog.invalid_country)).otherwise(
         F.lit(catalog.invalid_country)
     )
@@ -157,7 +157,7 @@ def checkout_country(reference: Column | str, prefix_table: Mapping[str, str] |
     """
     r = _c(reference)
     first = F.substring(r, 1, 1)
-    rest = F.substring(r, 2, 1 << 20)
+    rest = F.substring(r, F.lit(2), F.length(r))
     return (
         F.when(first == "u", F.lit(catalog.business_country))
         .when(first == "t", F.lit(catalog.messenger_country))
@@ -169,7 +169,7 @@ def with_number_country(df: DataFrame, number: Column, out: str, prefix_table: M
                         catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Adds ``out``: the country of an international number text (see ``number_country``)."""
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
-    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20))
+    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, F.lit(2), F.length(number)))
     looked = with_prefix_lookup(df, digits, table, out, None)
     return looked.withColumn(out, F.coalesce(F.col(out), F.lit(catalog.invalid_country)))
 
@@ -198,7 +198,7 @@ def with_checkout_country(df: DataFrame, reference: Column | str, out: str = "co
     r = _c(reference)
     first = F.substring(r, 1, 1)
     tmp = f"__{out}_phone"
-    looked = with_number_country(df, F.concat(F.lit("+"), F.substring(r, 2, 1 << 20)), tmp, prefix_table, catalog)
+    looked = with_number_country(df, F.concat(F.lit("+"), F.substring(r, F.lit(2), F.length(r))), tmp, prefix_table, catalog)
     label = (
         F.when(first == "u", F.lit(catalog.business_country))
         .when(first == "t", F.lit(catalog.messenger_country))
@@ -222,6 +222,8 @@ NATIONAL_NUMBER_LENGTHS: dict[str, tuple[int, int]] = {
 
 # E.164 caps a full international number at 15 digits.
 E164_MAX_DIGITS = 15
+# The shortest national number assumed where a code has no rule.
+SHORTEST_NATIONAL = 4
 
 
 def calling_codes(prefix_table: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -236,22 +238,21 @@ def with_number_validity(df: DataFrame, number: Column, prefix_table: Mapping[st
     """Adds country, calling_code, national_length and valid for an international number text.
 
     A number is valid when it is ``+`` and digits, a calling code starts it, and the
-    digits after the code have a length allowed for that code (codes without a known
-    rule accept any length that keeps the whole number within 15 digits).
+    digits after the code have a length allowed for that code, or at least
+    ``SHORTEST_NATIONAL`` if none is known; no number has more than 15 digits. An invalid
+    number gets the label of invalid numbers instead of a country.
     """
     spec = dict(lengths if lengths is not None else NATIONAL_NUMBER_LENGTHS)
     out = with_number_country(df, number, "country", prefix_table, catalog)
-    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, 2, 1 << 20))
+    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, F.lit(2), F.length(number)))
     out = with_prefix_lookup(out, digits, calling_codes(prefix_table), "calling_code", None)
     code = F.col("calling_code")
     digits = F.length(number) - 1
     national = (digits - F.length(code)).cast("int")
     low = F.try_element_at(F.create_map(*[x for k, (a, _) in spec.items() for x in (F.lit(k), F.lit(a))]), code)
     high = F.try_element_at(F.create_map(*[x for k, (_, b) in spec.items() for x in (F.lit(k), F.lit(b))]), code)
-    known = low.isNotNull()
-    valid = F.when(code.isNull(), F.lit(False)).when(
-        known, national.between(low, high)
-    ).otherwise((national >= 1) & (digits <= E164_MAX_DIGITS))
-    return out.withColumns(
-        {"calling_code": code, "national_length": F.when(code.isNotNull(), national), "valid": valid}
+    shortest, longest = F.coalesce(low, F.lit(SHORTEST_NATIONAL)), F.coalesce(high, F.lit(E164_MAX_DIGITS))
+    valid = F.coalesce(national.between(shortest, longest) & (digits <= E164_MAX_DIGITS), F.lit(False))
+    return out.withColumns({"national_length": F.when(code.isNotNull(), national), "valid": valid}).withColumn(
+        "country", F.when(F.col("valid"), F.col("country")).otherwise(F.lit(catalog.invalid_country))
     )

@@ -50,9 +50,16 @@ def convert(amount: Column, rate: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """``round(100 * part / whole, 2)`` half to even; null when ``whole`` is 0."""
-    exact = F.try_divide(part.cast(DecimalType(38, 2)) * F.lit(100), whole.cast(DecimalType(38, 2)))
-    return F.bround(exact, 2).cast(PERCENT)
+    """``round(100 * part / whole, 2)`` half to even; null when ``whole`` is 0.
+
+    Rounded once, from the whole quotient and the remainder, as a decimal division would round before.
+    """
+    scaled = (part.cast(DecimalType(26, 2)) * F.lit(1_000_000)).cast(DecimalType(32, 0))
+    unit = F.nullif((whole.cast(DecimalType(26, 2)) * F.lit(100)).cast(DecimalType(28, 0)), F.lit(0).cast(DecimalType(28, 0)))
+    rest = scaled % unit
+    quotient = ((scaled - rest) / unit).cast(DecimalType(20, 0))
+    up = (2 * rest > unit) | ((2 * rest == unit) & (quotient % 2 == 1))
+    return ((quotient + F.when(up, F.lit(1)).otherwise(F.lit(0))) / 100).cast(PERCENT)
 
 
 def dollar_label(col: Column | str) -> Column:

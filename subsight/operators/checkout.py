@@ -61,20 +61,18 @@ def checkout_funnel_by_country(sessions: DataFrame, card_subs: DataFrame,
                                catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Per country and stage: expired sessions, emailed, subscribed (non-zero rows only).
 
-    Sessions are tagged with three flags in one pass (the conversion flag from a
-    left join to the reduced subscription side) and counted by one aggregation.
+    Only sessions that can have led to a subscription are joined to the reduced subscription
+    side; the others, many without a customer, are counted as they are.
     """
     newest = newest_active_subscription(card_subs)
     emailed = F.col("customer_email").isNotNull() & ~F.col("country").eqNullSafe(catalog.business_country)
-    tagged = (
-        sessions.where(F.col("country").isNotNull())
-        .join(newest, "customer_id", "left")
-        .select(
-            "country",
-            emailed.alias("emailed"),
-            (emailed & F.col("customer_id").isNotNull() & (F.col("sub_created") > F.col("created"))).alias("subscribed"),
-        )
+    known = sessions.where(F.col("country").isNotNull()).withColumn("emailed", emailed)
+    may_subscribe = F.col("emailed") & F.col("customer_id").isNotNull() & F.col("created").isNotNull()
+    joined = known.where(may_subscribe).join(newest, "customer_id", "left").select(
+        "country", "emailed", (F.col("sub_created") > F.col("created")).alias("subscribed")
     )
+    others = known.where(~F.coalesce(may_subscribe, F.lit(False))).select("country", "emailed", F.lit(False).alias("subscribed"))
+    tagged = joined.unionByName(others)
     per_country = tagged.groupBy("country").agg(
         F.count(F.lit(1)).alias("s1"),
         F.count_if("emailed").cast("bigint").alias("s2"),

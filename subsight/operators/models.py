@@ -93,34 +93,24 @@ def monthly_cancellation_history(consumer_events: DataFrame, business: DataFrame
     )
 
 
-def cancellation_forecast(history: DataFrame, last_month, horizon: int = 3, window_months: int = 12) -> DataFrame:
-    """Linear-trend forecast of the next ``horizon`` months per series.
+def cancellation_forecast(history: DataFrame, horizon: int = 3, window_months: int = 12) -> DataFrame:
+    """Linear-trend forecast of the ``horizon`` months after each series' last month with cancellations.
 
-    Fitted on the ``window_months`` months up to ``last_month`` (missing months count
-    0). Output: series, month, forecast_cancellations (not below 0), slope, fitted_months.
+    Fitted on the ``window_months`` months up to that one (missing months count 0). Output:
+    series, month, forecast_cancellations (not below 0), slope, fitted_months.
     """
-    end = as_date(last_month).replace(day=1)
-    start = end
-    for _ in range(window_months - 1):
-        start = (start - dt.timedelta(days=1)).replace(day=1)
-    hist = history.where((F.col("month") >= F.lit(start)) & (F.col("month") <= F.lit(end)))
-    series = history.select("series").distinct()
-    grid = series.select("series", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    dense = grid.join(hist, ["series", "month"], "left").select(
-        "series", "month", F.coalesce("cancellations", F.lit(0)).cast("double").alias("y"),
-        F.months_between("month", F.lit(start)).cast("double").alias("x"),
+    ends = history.groupBy("series").agg(F.max("month").alias("last"))
+    months = F.posexplode(F.expr(f"sequence(add_months(last, {1 - window_months}), last, interval 1 month)"))
+    dense = ends.select("series", "last", months.alias("x", "month")).join(history, ["series", "month"], "left").select(
+        "series", "last", F.col("x").cast("double").alias("x"), F.coalesce("cancellations", F.lit(0)).cast("double").alias("y")
     )
-    fit = dense.groupBy("series").agg(
+    fit = dense.groupBy("series", "last").agg(
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
         F.count(F.lit(1)).alias("fitted_months"),
     )
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    x = F.lit(float(window_months - 1)) + F.col("h").cast("double")
+    trend = F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * (F.lit(window_months - 1.0) + F.col("h"))
     return steps.select(
-        "series",
-        F.add_months(F.lit(end), F.col("h")).alias("month"),
-        F.greatest(F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope"), F.lit(0.0)) * x,
-                   F.lit(0.0)).alias("forecast_cancellations"),
-        "slope",
-        "fitted_months",
+        "series", F.add_months("last", F.col("h")).alias("month"),
+        F.greatest(trend, F.lit(0.0)).alias("forecast_cancellations"), "slope", "fitted_months",
     )

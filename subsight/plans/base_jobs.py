@@ -223,7 +223,7 @@ def phone_number_validation(spark: SparkSession, root: str) -> DataFrame:
     )
     ref = F.col("fields.client_reference_id")
     checkouts = table(spark, root, "expired_checkouts").where(F.substring(ref, 1, 1) == "w").select(
-        F.lit("checkout").alias("source"), ref.alias("written"), F.concat(F.lit("+"), F.substring(ref, 2, 1 << 20)).alias("number"),
+        F.lit("checkout").alias("source"), ref.alias("written"), F.concat(F.lit("+"), F.substring(ref, F.lit(2), F.length(ref))).alias("number"),
     )
     numbers = subs.unionByName(checkouts).distinct()
     return with_number_validity(numbers, F.col("number")).select(

@@ -18,4 +18,4 @@ def cancellation_forecast(spark: SparkSession, root: str) -> DataFrame:
     history = M.monthly_cancellation_history(
         table(spark, root, "subscription_events"), table(spark, root, "business_subscriptions")
     )
-    return M.cancellation_forecast(history, "2025-12-01", horizon=3, window_months=12)
+    return M.cancellation_forecast(history, horizon=3, window_months=12)

@@ -15,10 +15,11 @@ top_codes AS (
          (SELECT arg_max(c.country, length(c.prefix)) FROM codes c WHERE d.digits IS NOT NULL AND starts_with(d.digits, c.prefix)) AS country,
          (SELECT min(t.prefix) FROM top_codes t WHERE d.digits IS NOT NULL AND starts_with(d.digits, t.prefix)) AS calling_code
   FROM d
+), v AS (
+  SELECT m.*, CASE WHEN m.calling_code IS NOT NULL THEN CAST(length(m.digits) - length(m.calling_code) AS INTEGER) END AS national_length,
+         coalesce(length(m.digits) <= 15
+           AND length(m.digits) - length(m.calling_code) BETWEEN coalesce(national_lengths.shortest, 4) AND coalesce(national_lengths.longest, 15), false) AS valid
+  FROM m LEFT JOIN {{national_lengths}} ON national_lengths.code = m.calling_code
 )
-SELECT m.source, m.written, m.number, coalesce(m.country, 'Invalid_number') AS country, m.calling_code,
-       CASE WHEN m.calling_code IS NOT NULL THEN CAST(length(m.digits) - length(m.calling_code) AS INTEGER) END AS national_length,
-       CASE WHEN m.calling_code IS NULL THEN false
-            WHEN national_lengths.code IS NOT NULL THEN length(m.digits) - length(m.calling_code) BETWEEN national_lengths.shortest AND national_lengths.longest
-            ELSE length(m.digits) - length(m.calling_code) >= 1 AND length(m.digits) <= 15 END AS valid
-FROM m LEFT JOIN {{national_lengths}} ON national_lengths.code = m.calling_code
+SELECT source, written, number, CASE WHEN valid THEN country ELSE 'Invalid_number' END AS country, calling_code, national_length, valid
+FROM v

@@ -13,7 +13,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from subsight import schemas
 
@@ -23,7 +23,7 @@ class NotCsvError(ValueError):
 
 
 def check_csv_batch(paths: Sequence[str]) -> None:
-    bad = [p for p in paths if not p.lower().endswith(".csv")]
+    bad = [p for p in paths if not p.endswith(".csv")]
     if bad:
         raise NotCsvError(f"not CSV files: {bad}; the whole batch is rejected")
 
@@ -63,33 +63,32 @@ def _normalise(path: str) -> str:
     return os.path.abspath(local)
 
 
-def read_csv_exports(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def read_csv_exports(spark: SparkSession, paths: Sequence[str], schema: StructType, blank_text: bool = True) -> DataFrame:
     """Read CSV exports with headers, matching columns by header name, never by position.
 
-    Columns of ``schema`` missing from a file come back null; values are cast with
-    ``try_cast`` so a malformed value is null instead of failing the job. Blank
-    fields are null.
+    Columns of ``schema`` missing from a file come back null, and columns it doesn't name are kept as
+    text. Values are cast with ``try_cast``, so a malformed value is null instead of failing
+    the job. Text is kept as it is written, line breaks included; with ``blank_text=False``, text
+    of blanks only is null.
     """
     paths = list(paths)
     check_csv_batch(paths)
-    groups = _group_by_header(spark, paths)
+    declared = {f.name: f.dataType for f in schema.fields}
     frames = []
-    for _, files in groups.items():
-        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(files)
-        present = set(raw.columns)
+    for files in _group_by_header(spark, paths).values():
+        raw = spark.read.options(header=True, mode="PERMISSIVE", multiLine=True, escape='"').csv(files)
         cols = []
-        for f in schema.fields:
-            if f.name in present:
-                c = F.col(f"`{f.name}`")
-                c = F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
-                cols.append(c.try_cast(f.dataType).alias(f.name) if not isinstance(f.dataType, StringType)
-                            else c.alias(f.name))
+        for name in [*declared, *[c for c in raw.columns if c not in declared]]:
+            kind = declared.get(name, StringType())
+            value = F.col(f"`{name}`") if name in raw.columns else F.lit(None).cast("string")
+            if isinstance(kind, StringType):
+                cols.append((value if blank_text else F.when(F.trim(value) != "", value)).alias(name))
             else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+                cols.append(F.trim(value).try_cast(kind).alias(name))
         frames.append(raw.select(*cols))
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
@@ -100,8 +99,4 @@ def read_subscriber_exports(spark: SparkSession, paths: Sequence[str]) -> DataFr
 
 def read_failed_payments_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The revenue-recovery export: booleans, amounts and blanks (as null) typed."""
-    return read_csv_exports(spark, paths, schemas.FAILED_PAYMENTS)
-
-
-def string_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names])
+    return read_csv_exports(spark, paths, schemas.FAILED_PAYMENTS, blank_text=False)

@@ -7,6 +7,9 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Both ways: outer blanks stay, quotes are doubled, and empty text is told from null.
+TEXT_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def export_report_csv(report: DataFrame, path: str, labels: Mapping[str, Column | str],
                       order: Sequence[Column | str]) -> None:
@@ -18,9 +21,9 @@ def export_report_csv(report: DataFrame, path: str, labels: Mapping[str, Column
     """
     cols = [(c if isinstance(c, Column) else F.col(c)).alias(h) for h, c in labels.items()]
     out = report.orderBy(*order).select(*cols)
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("overwrite").options(**TEXT_AS_IS).csv(path)
 
 
 def read_report_csv(report_spark, path: str) -> DataFrame:
     """The exported file read back as text columns under its display headers."""
-    return report_spark.read.option("header", True).csv(path)
+    return report_spark.read.options(multiLine=True, nullValue="\0", **TEXT_AS_IS).csv(path)

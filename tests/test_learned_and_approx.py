@@ -11,6 +11,7 @@ from subsight.operators import events as E
 from subsight.operators import identity as I
 from subsight.operators import lifecycle as L
 from subsight.operators import models as M
+from subsight.operators.components import connected_components
 from subsight.plans import ingest_jobs, model_jobs
 
 
@@ -39,11 +40,18 @@ def test_connected_components_small_graph(spark):
     edges = [("user:1", "customer:a"), ("customer:a", "email:x"), ("email:x", "customer:b"), ("customer:b", "user:9"),
              ("customer:c", "user:2"), ("customer:c", "user:3"), ("customer:c", "email:y"), ("user:7", "customer:z")]
     df = spark.createDataFrame(edges, "a string, b string")
-    got = {r.node: r.component for r in I.connected_components(df).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     expected = _union_find(edges)
     assert got == {n: c for n, (c, _) in expected.items()}
 
 
+def test_a_long_path_is_one_component(spark):
+    order = [1, *range(10_000, 1, -1)]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    groups = connected_components(df).groupBy("component").count().collect()
+    assert [(r["component"], r["count"]) for r in groups] == [(1, 10_000)]
+
+
 def test_identity_components_match_union_find(spark, odd_dir):
     events = spark.read.parquet(os.path.join(odd_dir, "subscription_events.parquet"))
     checkouts = spark.read.parquet(os.path.join(odd_dir, "expired_checkouts.parquet"))
@@ -130,5 +138,5 @@ def test_cancellation_forecast_follows_a_linear_trend(spark):
     months = [dt.date(2025, m, 1) for m in range(1, 13)]
     hist = spark.createDataFrame([("consumer", m, 10 + 2 * i) for i, m in enumerate(months)],
                                  "series string, month date, cancellations bigint")
-    out = {r.month: r.forecast_cancellations for r in M.cancellation_forecast(hist, "2025-12-01", 2).collect()}
+    out = {r.month: r.forecast_cancellations for r in M.cancellation_forecast(hist, 2).collect()}
     assert abs(out[dt.date(2026, 1, 1)] - 34.0) < 1e-6 and abs(out[dt.date(2026, 2, 1)] - 36.0) < 1e-6

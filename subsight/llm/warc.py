@@ -193,7 +193,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    spread = index.repartition("path", F.expr(f"offset div {SPLIT_BYTES}")).sortWithinPartitions("path", "offset")
+    compressed = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-compressed // SPLIT_BYTES))
+    spread = index.repartition(tasks, "path", F.expr(f"offset div {SPLIT_BYTES}")).sortWithinPartitions("path", "offset")
     return spread.mapInPandas(
         run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     )

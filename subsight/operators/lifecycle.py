@@ -44,9 +44,9 @@ def _kind_descriptions(kinds, catalog: Catalog) -> list[str]:
     return out
 
 
-def lifecycle_events(events: DataFrame, kind: str, start, end, catalog: Catalog = DEFAULT_CATALOG,
-                     include_end_day: bool = True) -> DataFrame:
-    """Events of one kind whose day lies in [start, end]: user_id, source, day.
+def events_of_kinds(events: DataFrame, kinds: list[str], start, end, catalog: Catalog = DEFAULT_CATALOG,
+                    include_end_day: bool = True) -> DataFrame:
+    """Events of some kinds whose day lies in [start, end], from one scan: kind, user_id, source, day.
 
     Every row counts, redelivered copies included. The description and a raw-text
     time range reach the Parquet scan as pushed filters. ``include_end_day=False``
@@ -55,8 +55,14 @@ def lifecycle_events(events: DataFrame, kind: str, start, end, catalog: Catalog
     day = text_day("timestamp")
     last = as_date(end) if include_end_day else as_date(end) - dt.timedelta(days=1)
     return events.where(
-        F.col("description").isin(*_kind_descriptions([kind], catalog)) & day_in_range("timestamp", day, start, last)
-    ).select("user_id", "source", day.alias("day"))
+        F.col("description").isin(*_kind_descriptions(kinds, catalog)) & day_in_range("timestamp", day, start, last)
+    ).select(event_kind("description", catalog).alias("kind"), "user_id", "source", day.alias("day"))
+
+
+def lifecycle_events(events: DataFrame, kind: str, start, end, catalog: Catalog = DEFAULT_CATALOG,
+                     include_end_day: bool = True) -> DataFrame:
+    """Events of one kind in a day range: user_id, source, day (see ``events_of_kinds``)."""
+    return events_of_kinds(events, [kind], start, end, catalog, include_end_day).drop("kind")
 
 
 def creation_events(events, start="2025-01-01", end="2025-12-31", catalog=DEFAULT_CATALOG):

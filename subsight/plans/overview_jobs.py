@@ -25,9 +25,7 @@ OVERVIEW_RESULTS = (
 
 def monthly_events_by_country_frame(events: DataFrame, start=START, end=END) -> DataFrame:
     """Creations and cancellations per kind, month label, subscriber country and provider."""
-    created = L.creation_events(events, start, end).withColumn("kind", F.lit(L.CREATED))
-    cancelled = L.cancellation_events(events, start, end).withColumn("kind", F.lit(L.CANCELLED))
-    rows = with_subscriber_country(created.unionByName(cancelled), "source", "user_id", "country")
+    rows = with_subscriber_country(L.events_of_kinds(events, [L.CREATED, L.CANCELLED], start, end), "source", "user_id", "country")
     return rows.groupBy(
         "kind", month_label("day").alias("month"), "country", F.lit("stripe").alias("provider"),
     ).agg(F.count(F.lit(1)).alias("count"))
@@ -35,9 +33,10 @@ def monthly_events_by_country_frame(events: DataFrame, start=START, end=END) ->
 
 def subscription_balance_frame(events: DataFrame, start=START, end=END) -> DataFrame:
     """Per day and country: creations minus cancellations, a missing side counting 0."""
-    created = L.creation_events(events, start, end).withColumn("sign", F.lit(1))
-    cancelled = L.cancellation_events(events, start, end).withColumn("sign", F.lit(-1))
-    rows = with_subscriber_country(created.unionByName(cancelled), "source", "user_id", "country")
+    signed = L.events_of_kinds(events, [L.CREATED, L.CANCELLED], start, end).withColumn(
+        "sign", F.when(F.col("kind") == L.CREATED, 1).otherwise(-1)
+    )
+    rows = with_subscriber_country(signed, "source", "user_id", "country")
     per = rows.groupBy(
         F.date_format("day", "yyyy-MM-dd").alias("date"), "country", F.lit("stripe").alias("provider"),
     ).agg(F.sum("sign").cast("bigint").alias("balance"))

@@ -70,6 +70,8 @@ class Catalog:
         ("Plus US / ESP Anual", Decimal("42.56")),
     )
     topup_label: str = "Recarga"
+    # Words in a plan label that mark a payment for a whole year.
+    yearly_plan_marks: tuple[str, ...] = ("yearly", "Anual")
 
     # Card statement descriptor of the business product.
     business_descriptor: str = "BIZAPP"

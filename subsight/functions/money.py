@@ -49,17 +49,29 @@ def convert(amount: Column, rate: Column) -> Column:
     return F.bround(amount.cast(MONEY) * rate.cast(RATE), 2).cast(MONEY)
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """``round(100 * part / whole, 2)`` half to even; null when ``whole`` is 0.
+def whole_quotient(part: Column, unit: Column) -> Column:
+    """``part / unit`` of two whole decimals, rounded half to even; null when ``unit`` is 0.
 
     Rounded once, from the whole quotient and the remainder, as a decimal division would round before.
     """
-    scaled = (part.cast(DecimalType(26, 2)) * F.lit(1_000_000)).cast(DecimalType(32, 0))
-    unit = F.nullif((whole.cast(DecimalType(26, 2)) * F.lit(100)).cast(DecimalType(28, 0)), F.lit(0).cast(DecimalType(28, 0)))
-    rest = scaled % unit
-    quotient = ((scaled - rest) / unit).cast(DecimalType(20, 0))
+    unit = F.nullif(unit, F.lit(0).cast(DecimalType(28, 0)))
+    rest = F.abs(part) % unit
+    quotient = ((F.abs(part) - rest) / unit).cast(DecimalType(20, 0))
     up = (2 * rest > unit) | ((2 * rest == unit) & (quotient % 2 == 1))
-    return ((quotient + F.when(up, F.lit(1)).otherwise(F.lit(0))) / 100).cast(PERCENT)
+    return (quotient + F.when(up, F.lit(1)).otherwise(F.lit(0))) * F.when(part < 0, F.lit(-1)).otherwise(F.lit(1))
+
+
+def percentage(part: Column, whole: Column) -> Column:
+    """``round(100 * part / whole, 2)`` half to even; null when ``whole`` is 0."""
+    scaled = (part.cast(DecimalType(26, 2)) * F.lit(1_000_000)).cast(DecimalType(32, 0))
+    unit = (whole.cast(DecimalType(26, 2)) * F.lit(100)).cast(DecimalType(28, 0))
+    return (whole_quotient(scaled, unit) / 100).cast(PERCENT)
+
+
+def convert_back(amount: Column, rate: Column) -> Column:
+    """``amount / rate`` rounded half to even to cents; null when ``rate`` is 0."""
+    scaled = (amount.cast(MONEY) * F.lit(10_000_000_000)).cast(DecimalType(30, 0))
+    return (whole_quotient(scaled, (rate.cast(RATE) * F.lit(100_000_000)).cast(DecimalType(28, 0))) / 100).cast(MONEY)
 
 
 def dollar_label(col: Column | str) -> Column:

@@ -10,13 +10,16 @@ is a plain equi-join on customer with no fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import text_day
 from subsight.functions.geo import with_checkout_country
 
+#: Tasks over which one customer's sessions are spread in a join.
+SPREAD = 8
+
 
 def flatten_checkouts(records: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Checkout records lifted out of their ``fields`` envelope, with a country per session."""
@@ -32,10 +35,14 @@ def flatten_checkouts(records: DataFrame, prefix_table=None, catalog: Catalog =
     return with_checkout_country(flat, "client_reference_id", "country", prefix_table, catalog)
 
 
+def left_email(catalog: Catalog = DEFAULT_CATALOG) -> Column:
+    """Whether a session left an email and is not from the business product (null country passes)."""
+    return F.col("customer_email").isNotNull() & ~F.col("country").eqNullSafe(catalog.business_country)
+
+
 def emailed_checkouts(sessions: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Sessions that left an email and are not from the business product (null country passes)."""
-    keep = F.col("customer_email").isNotNull() & ~F.col("country").eqNullSafe(catalog.business_country)
-    return sessions.where(keep).select("session_id", "customer_id", "created", "country")
+    """Sessions that left an email and are not from the business product."""
+    return sessions.where(left_email(catalog)).select("session_id", "customer_id", "created", "country")
 
 
 def newest_active_subscription(card_subs: DataFrame) -> DataFrame:
@@ -49,11 +56,21 @@ def newest_active_subscription(card_subs: DataFrame) -> DataFrame:
     )
 
 
+def with_newest_subscription(sessions: DataFrame, card_subs: DataFrame, how: str) -> DataFrame:
+    """``sessions`` joined with their customer's newest active subscription.
+
+    A customer's sessions are dealt over ``SPREAD`` tasks, each with a copy of the customer's one
+    subscription, so the sessions of a very busy customer don't meet in one task.
+    """
+    copies = newest_active_subscription(card_subs).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = sessions.withColumn("share", F.pmod(F.xxhash64("session_id"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(copies, ["customer_id", "share"], how).drop("share")
+
+
 def checkout_conversions(sessions: DataFrame, card_subs: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Emailed sessions followed by an active subscription of the same customer."""
     emailed = emailed_checkouts(sessions, catalog).where(F.col("customer_id").isNotNull())
-    newest = newest_active_subscription(card_subs)
-    joined = emailed.join(newest, "customer_id").where(F.col("sub_created") > F.col("created"))
+    joined = with_newest_subscription(emailed, card_subs, "inner").where(F.col("sub_created") > F.col("created"))
     return joined.select("session_id", "customer_id", "country", "created", "sub_id", "sub_created")
 
 
@@ -64,11 +81,9 @@ def checkout_funnel_by_country(sessions: DataFrame, card_subs: DataFrame,
     Only sessions that can have led to a subscription are joined to the reduced subscription
     side; the others, many without a customer, are counted as they are.
     """
-    newest = newest_active_subscription(card_subs)
-    emailed = F.col("customer_email").isNotNull() & ~F.col("country").eqNullSafe(catalog.business_country)
-    known = sessions.where(F.col("country").isNotNull()).withColumn("emailed", emailed)
+    known = sessions.where(F.col("country").isNotNull()).withColumn("emailed", left_email(catalog))
     may_subscribe = F.col("emailed") & F.col("customer_id").isNotNull() & F.col("created").isNotNull()
-    joined = known.where(may_subscribe).join(newest, "customer_id", "left").select(
+    joined = with_newest_subscription(known.where(may_subscribe), card_subs, "left").select(
         "country", "emailed", (F.col("sub_created") > F.col("created")).alias("subscribed")
     )
     others = known.where(~F.coalesce(may_subscribe, F.lit(False))).select("country", "emailed", F.lit(False).alias("subscribed"))
@@ -111,3 +126,22 @@ def expired_checkouts_per_day(sessions: DataFrame) -> DataFrame:
         .groupBy(day.alias("day"), "country")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def checkout_followup_list(sessions: DataFrame, card_subs: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """One row for each email address to write to: its sessions, and the last of them.
+
+    Case and outer blanks of an address don't matter. Addresses are left out if a customer of any of
+    their sessions has an active subscription. Sessions are first reduced to one row per address and
+    customer, so neither a busy address nor a busy customer gathers its sessions in one task.
+    """
+    email = F.lower(F.trim("customer_email"))
+    last = F.max(F.struct("created", "session_id", "country"))
+    each = sessions.where(left_email(catalog) & (email != "")).groupBy(email.alias("email"), "customer_id").agg(
+        F.count(F.lit(1)).alias("sessions"), last.alias("last"))
+    active = card_subs.where((F.col("status") == "active") & F.col("customer").isNotNull()).select(F.col("customer").alias("customer_id")).distinct()
+    subscribed = each.where(F.col("customer_id").isNotNull()).join(active, "customer_id", "left_semi").select("email").distinct()
+    per_email = each.groupBy("email").agg(F.sum("sessions").cast("bigint").alias("sessions"), F.max("last").alias("last"))
+    return per_email.join(subscribed, "email", "left_anti").select(
+        "email", "sessions", F.col("last.session_id").alias("last_session_id"), F.col("last.created").alias("last_created"),
+        F.col("last.country").alias("country"))

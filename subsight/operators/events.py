@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subsight.catalog import DEFAULT_CATALOG, Catalog
@@ -96,6 +96,54 @@ def subscription_current_state(clean: DataFrame, catalog: Catalog = DEFAULT_CATA
     )
 
 
+def subscription_status_history(clean: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """The periods of every subscription: unbroken runs of events with the same state.
+
+    A window over a subscription sorts its lifecycle events only, of which even a busy one has a few hundred.
+    """
+    order = Window.partitionBy("subscription_id").orderBy("event_time", "received_at", "event_id")
+    turns = _lifecycle(clean, catalog).withColumn("before", F.lag("kind").over(order)).withColumn(
+        "period", F.sum(F.when(F.col("kind").eqNullSafe(F.col("before")), 0).otherwise(1)).over(order).cast("int"))
+    runs = turns.groupBy("subscription_id", "period").agg(
+        F.first("kind").alias("state"), F.min("event_time").alias("valid_from"), F.count(F.lit(1)).alias("events"))
+    following = F.lead("valid_from").over(Window.partitionBy("subscription_id").orderBy("period"))
+    return runs.select("subscription_id", "period", "state", "valid_from", following.alias("valid_to"), "events")
+
+
+def daily_active_base(history: DataFrame, start="2025-01-01", end="2025-12-31") -> DataFrame:
+    """Subscriptions active at the end of each day, and how many started or ended that day.
+
+    A subscription's last period of a day tells its state at the end of it. Only days on which that
+    changes count, summed by day; the base is their running total.
+    """
+    first, last = as_date(start), as_date(end)
+    by_day = history.groupBy("subscription_id", F.to_date("valid_from").alias("day")).agg(
+        (F.max(F.struct("period", "state"))["state"] == CREATED).alias("active"))
+    before = F.lag("active", 1, False).over(Window.partitionBy("subscription_id").orderBy("day"))
+    changes = by_day.withColumn("before", before).where((F.col("active") != F.col("before")) & (F.col("day") <= F.lit(last)))
+    totals = changes.groupBy(F.greatest("day", F.date_sub(F.lit(first), 1)).alias("day")).agg(
+        F.count_if("active").alias("started"), F.count_if("before").alias("ended"))
+    days = history.sparkSession.range(1).select(
+        F.explode(F.sequence(F.date_sub(F.lit(first), 1), F.lit(last))).alias("day"))
+    counted = days.join(totals, "day", "left").na.fill(0, ["started", "ended"])
+    active = F.sum(F.col("started") - F.col("ended")).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select("day", active.cast("bigint").alias("active"), F.col("started").cast("bigint").alias("started"),
+                          F.col("ended").cast("bigint").alias("ended")).where(F.col("day") >= F.lit(first))
+
+
+def subscription_reconciliation(states: DataFrame, listed: DataFrame) -> DataFrame:
+    """Customers whose number of active subscriptions differs between the log and the processor's list.
+
+    Both sides are stacked and summed by customer, so a customer with many rows is combined before the shuffle.
+    """
+    log = states.where(F.col("state") == CREATED).select("customer_id", F.lit(1).alias("log"), F.lit(0).alias("list"))
+    active = listed.where(F.col("status") == "active").select(F.col("customer").alias("customer_id"), F.lit(0).alias("log"), F.lit(1).alias("list"))
+    both = log.unionByName(active).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("log").cast("bigint").alias("log_active"), F.sum("list").cast("bigint").alias("listed_active"))
+    finding = F.when(F.col("listed_active") == 0, "log only").when(F.col("log_active") == 0, "list only").otherwise("counts differ")
+    return both.where("log_active != listed_active").withColumn("finding", finding)
+
+
 def subscription_lifespans(clean: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """First creation, first cancellation at or after it, and the days between.
 
@@ -182,39 +230,21 @@ def approx_event_delay_quantiles(clean: DataFrame, accuracy: int = 10000) -> Dat
 def hot_customer_event_profile(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with most raw log rows and their share of the log.
 
-    Distinct event and subscription counts are computed by first reducing to
-    distinct (customer, id) pairs, which spreads a hot customer across tasks.
+    The top is found from plain counts; distinct events and subscriptions are then counted for
+    these customers only, by way of distinct (customer, id) pairs, which spreads a hot one over tasks.
     """
-    per_event = events.groupBy("customerId", "event_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.lit(1)).alias("one")
-    )
-    per_customer_events = per_event.groupBy("customerId").agg(
-        F.sum("rows").cast("bigint").alias("events"), F.count("event_id").alias("distinct_event_ids")
-    )
-    per_sub = (
-        events.where(F.col("subscription_id").isNotNull())
-        .select("customerId", "subscription_id")
-        .distinct()
-        .groupBy("customerId")
-        .agg(F.count(F.lit(1)).alias("subscriptions"))
-    )
-    top = (
-        per_customer_events.orderBy(F.col("events").desc(), F.col("customerId").asc_nulls_last())
-        .limit(k)
-    )
-    from pyspark.sql.window import Window
-
+    order = [F.col("events").desc(), F.col("customer_id").asc_nulls_last()]
+    counts = events.groupBy(F.col("customerId").alias("customer_id")).agg(F.count(F.lit(1)).alias("events"))
+    top = counts.orderBy(*order).limit(k)
+    theirs = events.join(F.broadcast(top), F.col("customerId").eqNullSafe(F.col("customer_id")))
+    ids = F.array(F.struct(F.lit(0).alias("kind"), F.col("event_id").alias("id")), F.struct(F.lit(1).alias("kind"), F.col("subscription_id").alias("id")))
+    pairs = theirs.select("customer_id", "events", F.inline(ids)).where("id is not null").distinct()
+    profile = pairs.groupBy("customer_id", "events").agg(
+        F.count_if(F.col("kind") == 0).alias("distinct_event_ids"), F.count_if(F.col("kind") == 1).alias("subscriptions"))
     total = events.agg(F.count(F.lit(1))).scalar()
-    ranked = (
-        top.join(per_sub, top.customerId.eqNullSafe(per_sub.customerId), "left")
-        .select(top.customerId.alias("customer_id"), "events", "distinct_event_ids",
-                F.coalesce(per_sub.subscriptions, F.lit(0)).alias("subscriptions"), total.alias("total"))
-    )
-    order = Window.orderBy(F.col("events").desc(), F.col("customer_id").asc_nulls_last())
-    return ranked.select(
-        F.row_number().over(order).cast("int").alias("rank"),
-        "customer_id", "events", "distinct_event_ids", F.col("subscriptions").cast("bigint").alias("subscriptions"),
-        (F.col("events") / F.col("total")).alias("share"),
+    return profile.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "customer_id", "events", "distinct_event_ids", "subscriptions", (F.col("events") / total).alias("share"),
     )
 
 
@@ -225,5 +255,3 @@ def approx_monthly_distinct_users(creations: DataFrame, rsd: float = 0.01) -> Da
         .groupBy(month_start("day").alias("month"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("distinct_users"))
     )
-
-

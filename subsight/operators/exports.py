@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_counts(rows: DataFrame) -> DataFrame:
-    """One row: rows_read, rows_kept (distinct rows, null equal to null), duplicate_rows.
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once (null equal to null), with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
-    Computed from one aggregation per distinct row (map-side combined), then a
-    global sum, so the input is read once.
-    """
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return per_row.agg(
-        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+
+def dedupe_counts(distinct: DataFrame) -> DataFrame:
+    """One row: rows_read, rows_kept and duplicate_rows, from distinct rows with their ``copies``."""
+    return distinct.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.count(F.lit(1)).alias("rows_kept"),
     ).withColumn("duplicate_rows", F.col("rows_read") - F.col("rows_kept"))
 
@@ -25,10 +25,9 @@ def wallet_subscriber_conflicts(rows: DataFrame) -> DataFrame:
     versions: distinct rows; copies: all rows; statuses: distinct non-null statuses,
     sorted. The per-id set of statuses is bounded by the status vocabulary.
     """
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_id = per_row.groupBy("id").agg(
+    per_id = with_copies(rows).groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.sum("__copies").cast("bigint").alias("copies"),
+        F.sum("copies").cast("bigint").alias("copies"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
     )
     return per_id.where(F.col("versions") > 1).select(

@@ -78,24 +78,35 @@ def top_reasons(failed: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("reason", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def top_decline_reasons_monthly(failed: DataFrame, k: int = 5, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Failed amount per month for the top ``k`` reasons and ``Others``, with each label's share of its month."""
+def failed_amount_by_reason(failed: DataFrame, k: int = 5, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Failed amount and payments per month for the top ``k`` decline reasons and ``Others``."""
     top = F.broadcast(top_reasons(failed, k))
     month = month_start(text_day("initial_payment_failed_at"))
     rows = failed.where(month.isNotNull()).select(
-        month.alias("month"), F.col("initial_payment_decline_reason").alias("reason"),
-        cents("initial_failed_amount").alias("amt"),
-    )
-    labelled = rows.join(top, "reason", "left").select(
-        "month",
-        F.when(F.col("rank").isNotNull(), F.col("reason")).otherwise(F.lit(catalog.others_label)).alias("label"),
-        F.coalesce(F.col("rank"), F.lit(k + 1)).alias("rank"),
-        "amt",
-    )
-    per = labelled.groupBy("month", "label", "rank").agg(F.sum("amt").cast(MONEY).alias("failed_amount"))
+        month.alias("month"), F.col("initial_payment_decline_reason").alias("reason"), "initial_failed_amount")
+    labelled = rows.join(top, "reason", "left")
+    label = F.when(F.col("rank").isNotNull(), F.col("reason")).otherwise(F.lit(catalog.others_label))
+    return labelled.groupBy("month", label.alias("label"), F.coalesce("rank", F.lit(k + 1)).cast("int").alias("rank")).agg(
+        sum_money("initial_failed_amount").alias("failed_amount"), F.count(F.lit(1)).alias("payments"))
+
+
+def top_decline_reasons_monthly(failed: DataFrame, k: int = 5, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Failed amount per month for the top ``k`` reasons and ``Others``, with each label's share of its month."""
     month_total = F.sum("failed_amount").over(Window.partitionBy("month"))
     share = F.try_divide(F.col("failed_amount").cast("double") * 100.0, month_total.cast("double"))
-    return per.select("month", "label", F.col("rank").cast("int").alias("rank"), "failed_amount", share.alias("share"))
+    return failed_amount_by_reason(failed, k, catalog).select("month", "label", "rank", "failed_amount", share.alias("share"))
+
+
+def monthly_recovery_reports(failed: DataFrame) -> dict[str, DataFrame]:
+    """The monthly reports by outcome, recovery method and decline reason: month, label, amount, payments."""
+    reports = {
+        "status": failed_amount_by_recovery_status(failed),
+        "method": recovered_amount_by_method(failed),
+        "reason": failed_amount_by_reason(failed).groupBy("month", "label").agg(
+            F.sum("failed_amount").cast(MONEY).alias("failed_amount"), F.sum("payments").alias("payments")),
+    }
+    names = ("month", "label", "amount", "payments")
+    return {name: df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)]) for name, df in reports.items()}
 
 
 def decline_reason_detail(failed: DataFrame, month_label: str | None = None) -> DataFrame:

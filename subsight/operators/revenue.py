@@ -16,7 +16,7 @@ from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import as_date, day_in_range, month_start, previous_month_window, text_day
 from subsight.functions.labels import one_off_product, plan_from_amount, wallet_category
 from subsight.functions.money import MONEY, cents, convert, money, round_cents, sum_money
-from subsight.sources.fx import daily_usd_rates, local_rate_as_of, usd_rates_as_of
+from subsight.sources.fx import local_rate_as_of, rates_by_day, usd_rates_as_of
 
 
 def _text_range(col: str, start, end, include_end: bool) -> Column:
@@ -302,21 +302,19 @@ def card_income_usd_asof(payments: DataFrame, quotes: DataFrame, start="2025-01-
                          catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Monthly succeeded card income in dollars, each payment at the rate of its own day.
 
-    The as-of join becomes an equi-join on (currency, day) against a daily rate
-    table whose size is (days in range) x (currencies); it is broadcast and never
-    grows with the payment volume.
+    The as-of join becomes an equi-join on (currency, day) against a table of daily rates,
+    which is broadcast and never grows with the payment volume.
     """
     day = text_day("created")
+    rates, last_day = rates_by_day(quotes, catalog)
+    rates = F.broadcast(rates.where(F.col("endpoint") == "pair").drop("endpoint"))
     rows = payments.where((F.col("status") == "succeeded") & day_in_range("created", day, start, end)).select(
-        day.alias("day"), F.upper("currency").alias("currency"), cents("amount").alias("amount")
+        day.alias("day"), F.upper("currency").alias("priced_in"), cents("amount").alias("amount")
     )
-    daily = F.broadcast(daily_usd_rates(quotes, start, end, catalog))
-    joined = rows.join(daily, ["currency", "day"], "left")
-    is_usd = F.col("currency") == "USD"
-    usd = F.when(is_usd, F.col("amount")).when(
-        F.col("usd_per_unit").isNotNull(), convert(F.col("amount"), F.col("usd_per_unit"))
-    ).otherwise(F.col("amount"))
-    unconverted = ~is_usd.eqNullSafe(True) & F.col("usd_per_unit").isNull()
+    joined = rows.withColumn("rate_day", F.least("day", last_day)).join(rates, ["priced_in", "rate_day"], "left")
+    as_is = F.col("priced_in").eqNullSafe("USD") | F.col("rate").isNull()
+    usd = F.when(as_is, F.col("amount")).otherwise(convert(F.col("amount"), F.col("rate")))
+    unconverted = ~F.col("priced_in").eqNullSafe("USD") & F.col("rate").isNull()
     return joined.groupBy(month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum(usd).cast(MONEY).alias("income_usd"),

@@ -8,7 +8,8 @@ from subsight.operators import checkout as C
 from subsight.operators import onboarding as O
 from subsight.operators import revenue as R
 from subsight.operators import subscriptions as S
-from subsight.plans.common import table
+from subsight.plans.common import output_path, table
+from subsight.sources.snapshot import write_version
 
 START, END, AS_OF = "2025-01-01", "2025-12-31", "2025-07-15"
 
@@ -229,3 +230,10 @@ def phone_number_validation(spark: SparkSession, root: str) -> DataFrame:
     return with_number_validity(numbers, F.col("number")).select(
         "source", "written", "number", "country", "calling_code", "national_length", "valid"
     )
+
+
+def checkout_followup_list(spark: SparkSession, root: str) -> DataFrame:
+    """Email addresses to write to after an expired checkout, written as a table."""
+    sessions = C.flatten_checkouts(table(spark, root, "expired_checkouts"))
+    people = C.checkout_followup_list(sessions, table(spark, root, "card_subscriptions"))
+    return write_version(people, output_path(spark, root, "checkout_followup_list"))

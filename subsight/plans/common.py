@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.session import warehouse_dir
+from subsight.sources.snapshot import write_version
 from subsight.sources.tables import read_table
 
 
@@ -30,22 +32,7 @@ def output_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{output_root(spark, root)}/{name}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under ``path``, replacing an earlier run, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def write_tables(frames: dict[str, DataFrame], parallelism: int = 4) -> None:
-    """Write several independent results (path -> frame) with concurrent Spark jobs."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def one(item):
-        path, df = item
-        df.write.mode("overwrite").parquet(path)
-
+def write_tables(frames: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write several independent results (path -> frame) with concurrent Spark jobs; returns the stored copies."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(one, frames.items()))
+        return dict(zip(frames, pool.map(lambda path: write_version(frames[path], path), frames)))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import events as E
-from subsight.plans.common import table
+from subsight.plans.common import output_path, table
+from subsight.sources.snapshot import write_version
 
 
 LIFECYCLE = ("description", "subscription_id", "customerId")
@@ -20,6 +21,22 @@ def subscription_current_state(spark: SparkSession, root: str) -> DataFrame:
     return E.subscription_current_state(_clean(spark, root))
 
 
+def subscription_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The full status history of every card subscription, written as a table."""
+    history = E.subscription_status_history(_clean(spark, root, ("description", "subscription_id")))
+    return write_version(history, output_path(spark, root, "subscription_status_history"))
+
+
+def daily_active_base(spark: SparkSession, root: str) -> DataFrame:
+    """Active card subscriptions at the end of each day of 2025."""
+    return E.daily_active_base(E.subscription_status_history(_clean(spark, root, ("description", "subscription_id"))))
+
+
+def subscription_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose active subscriptions differ between the event log and the processor's list."""
+    return E.subscription_reconciliation(subscription_current_state(spark, root), table(spark, root, "card_subscriptions"))
+
+
 def subscription_lifespans(spark: SparkSession, root: str) -> DataFrame:
     """Creation, first cancellation and lifespan of every card subscription."""
     return E.subscription_lifespans(_clean(spark, root))

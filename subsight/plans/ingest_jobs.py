@@ -9,15 +9,20 @@ from subsight.functions.dates import text_day
 from subsight.operators import checkout as C
 from subsight.operators import exports as X
 from subsight.operators.audit import timestamp_parse_audit as _audit
-from subsight.plans.common import output_path, table, write_table
+from subsight.plans.common import output_path, table
+from subsight.sources.exports import check_csv_batch, read_subscriber_exports
 from subsight.sources.fx import parse_quotes
+from subsight.sources.snapshot import write_version
 
 
 def wallet_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicate the stacked subscriber exports, write the clean table, report the counts."""
-    rows = table(spark, root, "wallet_subscribers")
-    write_table(rows.dropDuplicates(), output_path(spark, root, "wallet_subscribers_clean"))
-    return X.dedupe_counts(rows)
+    return _distinct_rows(table(spark, root, "wallet_subscribers"), output_path(spark, root, "wallet_subscribers_clean"))
+
+
+def _distinct_rows(rows: DataFrame, output: str) -> DataFrame:
+    """Write each distinct row once, with its number of copies, and count from what was written."""
+    return X.dedupe_counts(write_version(X.with_copies(rows), output))
 
 
 def wallet_subscriber_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -28,25 +33,25 @@ def wallet_subscriber_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def subscription_documents_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The consumer subscription collection as a typed table with its start day."""
     docs = table(spark, root, "subscriptions").withColumn("start_day", text_day("start_date"))
-    return write_table(docs, output_path(spark, root, "subscription_documents"))
+    return write_version(docs, output_path(spark, root, "subscription_documents"))
 
 
 def checkout_records_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Checkout records flattened out of their field envelope, with a country per session."""
     sessions = C.flatten_checkouts(table(spark, root, "expired_checkouts"))
-    return write_table(sessions, output_path(spark, root, "checkout_sessions"))
+    return write_version(sessions, output_path(spark, root, "checkout_sessions"))
 
 
 def fx_quote_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Usable rates parsed from the stored rate-service replies, written as the rate table."""
     rates = parse_quotes(table(spark, root, "fx_quotes"))
-    return write_table(rates, output_path(spark, root, "fx_rates"))
+    return write_version(rates, output_path(spark, root, "fx_rates"))
 
 
 def timestamp_parse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Validation report of every raw text time column, written as the audit table."""
     report = _audit(lambda name: table(spark, root, name))
-    return write_table(report.coalesce(1), output_path(spark, root, "timestamp_parse_audit"))
+    return write_version(report.coalesce(1), output_path(spark, root, "timestamp_parse_audit"))
 
 
 def card_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +70,5 @@ def ingest_wallet_exports(spark: SparkSession, paths: list[str], output: str) ->
     does not end in ``.csv`` rejects it whole. Columns are matched by header name.
     Returns rows_read, rows_kept and duplicate_rows.
     """
-    from subsight.sources.exports import check_csv_batch, read_subscriber_exports
-
     check_csv_batch(paths)
-    rows = read_subscriber_exports(spark, paths)
-    rows.dropDuplicates().write.mode("overwrite").parquet(output)
-    return X.dedupe_counts(rows)
+    return _distinct_rows(read_subscriber_exports(spark, paths), output)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import lifecycle as L
 from subsight.operators.events import approx_monthly_distinct_users as _approx_users
-from subsight.plans.common import output_path, table, write_table
+from subsight.plans.common import output_path, table
+from subsight.sources.snapshot import write_version
 
 START, END, SINCE, YEAR = "2025-01-01", "2025-12-31", "2025-01-01", 2025
 
@@ -22,7 +23,7 @@ def monthly_subscription_totals(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "wallet_subscribers"),
         START, END, SINCE, YEAR,
     )
-    return write_table(result.coalesce(1), output_path(spark, root, "monthly_subscription_totals"))
+    return write_version(result.coalesce(1), output_path(spark, root, "monthly_subscription_totals"))
 
 
 def consumer_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,12 @@
 Each ``sql/<query>.sql`` states what the query returns in plain SQL, independently
 of the Spark plan; tests compare the two. ``{{calling_codes}}`` in a file stands for
 the bundled calling-code table as a ``VALUES`` list, ``{{national_lengths}}`` for the
-national number lengths per calling code.
+national number lengths per calling code, and ``{{query:<name>}}`` for the result of another query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from subsight.functions.geo import default_prefix_table
@@ -39,4 +40,8 @@ def oracle_queries() -> dict[str, str]:
             if "{{national_lengths}}" in text:
                 text = text.replace("{{national_lengths}}", _national_lengths_values())
             out[entry.name[: -len(".sql")]] = text
-    return out
+
+    def spelled_out(text: str) -> str:
+        return re.sub(r"\{\{query:(\w+)\}\}", lambda m: f"(\n{spelled_out(out[m[1]])})", text)
+
+    return {name: spelled_out(text) for name, text in out.items()}

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.functions.money import dollar_label
 from subsight.operators import recovery as R
 from subsight.plans.common import output_path, table, write_tables
+from subsight.session import Scratch
+from subsight.sources.exports import read_failed_payments_upload
 from subsight.sources.report_csv import export_report_csv, read_report_csv
+from subsight.sources.snapshot import publish_results, read_result
 
 
 def recovery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -19,13 +24,27 @@ def recovery_report(spark: SparkSession, root: str) -> DataFrame:
     """
     failed = table(spark, root, "failed_payments")
     main = output_path(spark, root, "recovery_report")
-    write_tables({
+    written = write_tables({
         output_path(spark, root, "recovered_amount_by_method"): R.recovered_amount_by_method(failed),
         output_path(spark, root, "top_decline_reasons_monthly"): R.top_decline_reasons_monthly(failed),
         output_path(spark, root, "recovery_funnel"): R.recovery_funnel(table(spark, root, "recovery_subscriptions")),
         main: R.failed_amount_by_recovery_status(failed),
     })
-    return spark.read.parquet(main)
+    return written[main]
+
+
+def recovery_upload_report(spark: SparkSession, uploads: list[str], store: str) -> DataFrame:
+    """From uploaded recovery exports to the three monthly reports, published under ``store`` together.
+
+    Records that don't fit the declared types are published beside them as ``quarantine``. An upload
+    that is rejected leaves the reports published before it current.
+    """
+    fitting, others = read_failed_payments_upload(spark, uploads)
+    failed = Scratch(spark).store(fitting, "failed_payments")
+    reports = R.monthly_recovery_reports(failed)
+    run, _ = publish_results(spark, store, reports | {"quarantine": others})
+    stored = [read_result(spark, store, name, run).select(F.lit(name).alias("report"), "*") for name in reports]
+    return reduce(DataFrame.unionByName, stored)
 
 
 def recovered_amount_by_method(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from subsight import schemas
 
@@ -100,3 +101,31 @@ def read_subscriber_exports(spark: SparkSession, paths: Sequence[str]) -> DataFr
 def read_failed_payments_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The revenue-recovery export: booleans, amounts and blanks (as null) typed."""
     return read_csv_exports(spark, paths, schemas.FAILED_PAYMENTS, blank_text=False)
+
+
+def read_failed_payments_upload(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Uploaded revenue-recovery exports: the records that fit the declared types, and the others.
+
+    The others come as the text of each column with a ``reason``: a value that is no number
+    or boolean, or another number of values than the header has. Files that aren't CSV, or lack a
+    declared column, are rejected before any record is read.
+    """
+    check_csv_batch(paths)
+    declared, broken = schemas.FAILED_PAYMENTS, "__record"
+    frames = []
+    for names, files in _group_by_header(spark, paths).items():
+        missing = [f.name for f in declared if f.name not in names]
+        if missing:
+            raise NotCsvError(f"{files} lack the columns {missing}")
+        text = StructType([StructField(n, StringType()) for n in (*names, broken)])
+        raw = spark.read.schema(text).options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord=broken).csv(files)
+        frames.append(raw.select(*[F.when(F.trim(f.name) != "", F.col(f.name)).alias(f.name) for f in declared], broken))
+    rows = reduce(DataFrame.unionByName, frames)
+    typed = [f for f in declared if not isinstance(f.dataType, StringType)]
+    value = {f.name: F.trim(f.name).try_cast(f.dataType) for f in typed}
+    reason = F.when(F.col(broken).isNotNull(), F.lit("wrong number of values"))
+    for f in typed:
+        reason = reason.when(F.col(f.name).isNotNull() & value[f.name].isNull(), F.lit(f"{f.name} is no {f.dataType.simpleString()}"))
+    judged = rows.withColumn("reason", reason)
+    fitting = judged.where("reason is null").withColumns(value).select(*declared.names)
+    return fitting, judged.where("reason is not null").drop(broken)

@@ -1,12 +1,12 @@
-"""Named report results stored as tables: snapshots and all-or-none result sets.
-
-A snapshot is a Parquet table plus its schema (as JSON) so it is restored with its
-types even where a reader would otherwise infer them. A *result set* is several
-named results published together: each run writes into its own run folder, and
-only after every result is written does one manifest row naming the run get
-appended. Readers follow the newest manifest row, so a failed or interrupted run is
-never visible and results of two runs never mix; a rerun supersedes the previous
-one.
+"""Report results stored as tables: versions of one table, and all-or-none result sets.
+
+A table is stored in *versions*, each a folder of its own that counts once Spark has marked it
+complete. A write that fails midway so leaves the version before it current, and readers of
+an earlier version are not disturbed. Earlier versions stay until the owner of the
+folder removes them. A *result set* is several named results published together: each run
+writes into its own run folder, and only after every result is written does one manifest
+row naming the run get appended. Readers follow the newest manifest row, so a failed or
+interrupted run is never visible and results of two runs never mix.
 """
 
 from __future__ import annotations
@@ -21,19 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def save_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` under ``path`` (replacing an earlier copy) with its schema alongside."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{path}/data")
-    schema_json = df.schema.json()
-    spark.createDataFrame([(schema_json,)], "schema string").coalesce(1).write.mode("overwrite").text(f"{path}/schema")
+def _new_name() -> str:
+    """A name that no other run has and that sorts by time."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot back with the schema it was saved with."""
-    schema_json = spark.read.text(f"{path}/schema").first()[0]
-    schema = StructType.fromJson(json.loads(schema_json))
-    return spark.read.schema(schema).parquet(f"{path}/data")
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return the stored copy."""
+    version = f"{path.rstrip('/')}/version-{_new_name()}"
+    df.write.partitionBy(*(partition_by or [])).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, if there is one."""
+    for name in sorted(entries(spark, path), reverse=True):
+        if name.startswith("version-") and "_SUCCESS" in entries(spark, f"{path}/{name}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at ``path``, with the types it was written with."""
+    version = newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table under {path}")
+    return spark.read.parquet(version)
 
 
 MANIFEST_SCHEMA = (
@@ -53,7 +73,7 @@ def publish_results(spark: SparkSession, root: str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
+    run = run_id or _new_name()
 
     def write(name: str) -> tuple[str, StructType]:
         result = results[name]
@@ -81,10 +101,9 @@ def publish_results(spark: SparkSession, root: str,
 
 
 def _manifest_row(spark: SparkSession, root: str, run_id: str | None):
-    try:
-        m = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifest")
-    except Exception:
+    if not entries(spark, f"{root}/manifest"):
         return None
+    m = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifest")
     if run_id is not None:
         m = m.where(F.col("run_id") == run_id)
     return m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()

@@ -13,6 +13,7 @@ MODULES = (
     "subsight.plans.overview_jobs",
     "subsight.plans.model_jobs",
     "subsight.plans.identity_jobs",
+    "subsight.plans.ledger_jobs",
     "subsight.streaming.jobs",
 )
 

@@ -12,7 +12,7 @@ from subsight import schemas
 from subsight.operators import exports as X
 from subsight.plans import base_jobs, lifecycle_jobs, recovery_jobs
 from subsight.sources.exports import NotCsvError, read_subscriber_exports
-from subsight.sources.snapshot import load_snapshot, publish_results, read_result, save_snapshot
+from subsight.sources.snapshot import read_version, publish_results, read_result, write_version
 
 
 def _plan(df) -> str:
@@ -82,9 +82,9 @@ def test_snapshot_keeps_types(spark, scratch_dir):
     df = spark.createDataFrame([("2025-01-01", 3, Decimal("1.50"))], "m string, n bigint, a decimal(18,2)").select(
         F.to_date("m").alias("month"), "n", "a")
     path = os.path.join(scratch_dir, "snap")
-    save_snapshot(df, path)
-    save_snapshot(df, path)
-    back = load_snapshot(spark, path)
+    write_version(df.union(df), path)
+    write_version(df, path)
+    back = read_version(spark, path)
     assert back.schema == df.schema and back.collect() == df.collect()
 
 
@@ -143,7 +143,7 @@ def test_wallet_export_batch_ingest(spark, scratch_dir):
     out = os.path.join(scratch_dir, "clean")
     counts = ingest_wallet_exports(spark, [a, b], out).first()
     assert tuple(counts) == (4, 3, 1)
-    assert spark.read.parquet(out).count() == 3
+    assert read_version(spark, out).count() == 3
     rejected = os.path.join(scratch_dir, "never")
     with pytest.raises(NotCsvError):
         ingest_wallet_exports(spark, [a, os.path.join(scratch_dir, "e3.txt")], rejected)
@@ -156,7 +156,7 @@ def test_recovery_report_writes_its_side_tables(spark, small_dir):
 
     recovery_jobs.recovery_report(spark, small_dir)
     for name in ("recovered_amount_by_method", "top_decline_reasons_monthly", "recovery_funnel"):
-        written = spark.read.parquet(output_path(spark, small_dir, name))
+        written = read_version(spark, output_path(spark, small_dir, name))
         direct = getattr(recovery_jobs, name)(spark, small_dir)
         assert diff(rows_of_spark(written.select(*direct.columns)), rows_of_spark(direct)) is None, name
 

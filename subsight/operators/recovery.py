@@ -15,7 +15,7 @@ from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import month_start, text_day
 from subsight.functions.labels import recovery_status
 from subsight.functions.money import MONEY, cents, percentage, sum_money
-from subsight.operators.reporting import with_positions
+from subsight.operators.reporting import report_page, share_within, stacked_totals, with_positions
 
 RECOVERED, NOT_RECOVERED, IN_RECOVERY = "Recovered", "Not recovered", "In recovery"
 
@@ -46,20 +46,9 @@ def recovered_amount_by_method(failed: DataFrame) -> DataFrame:
 
 
 def recovery_method_stacked_totals(failed: DataFrame) -> DataFrame:
-    """Recovered amount per month and method plus one total row per month.
-
-    One grouping-sets aggregation computes both levels from the same partial
-    aggregates; ``grouping`` tells the total rows apart.
-    """
-    month = month_start(text_day("recovered_at"))
-    rows = failed.where(
-        (recovery_status() == RECOVERED) & F.col("recovery_method").isNotNull() & month.isNotNull()
-    ).select(month.alias("month"), "recovery_method", cents("recovered_amount").alias("amt"))
-    return rows.groupingSets([["month", "recovery_method"], ["month"]], "month", "recovery_method").agg(
-        (F.grouping("recovery_method") == 1).alias("is_total"),
-        F.sum("amt").cast(MONEY).alias("recovered_amount"),
-        F.count(F.lit(1)).alias("payments"),
-    ).select("month", "recovery_method", "is_total", "recovered_amount", "payments")
+    """Recovered amount per month and method plus one total row per month."""
+    totals = stacked_totals(recovered_amount_by_method(failed), "month", "recovery_method", "recovered_amount", "payments")
+    return totals.withColumn("recovered_amount", F.col("recovered_amount").cast(MONEY))
 
 
 def top_reasons(failed: DataFrame, k: int = 5) -> DataFrame:
@@ -92,9 +81,7 @@ def failed_amount_by_reason(failed: DataFrame, k: int = 5, catalog: Catalog = DE
 
 def top_decline_reasons_monthly(failed: DataFrame, k: int = 5, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Failed amount per month for the top ``k`` reasons and ``Others``, with each label's share of its month."""
-    month_total = F.sum("failed_amount").over(Window.partitionBy("month"))
-    share = F.try_divide(F.col("failed_amount").cast("double") * 100.0, month_total.cast("double"))
-    return failed_amount_by_reason(failed, k, catalog).select("month", "label", "rank", "failed_amount", share.alias("share"))
+    return share_within(failed_amount_by_reason(failed, k, catalog).drop("payments"), "failed_amount", ["month"])
 
 
 def monthly_recovery_reports(failed: DataFrame) -> dict[str, DataFrame]:
@@ -157,23 +144,15 @@ def failed_payment_detail_page(failed: DataFrame, status_choice: str = "all", pa
     Planned as a top-(page * page_size) per partition followed by a final merge, so
     only a page's worth of rows per task ever moves.
     """
-    if page < 1 or page_size < 1:
-        raise ValueError("page and page_size start at 1")
     rows = classify(failed)
     if status_choice is not None and status_choice != "all":
         rows = rows.where(F.col("recovery_status") == status_choice)
     order = [F.col("initial_failed_amount").desc_nulls_last(), F.col("payment_intent").asc_nulls_last()]
-    top = rows.select(
+    shown = rows.select(
         "payment_intent", "customer", "currency", cents("initial_failed_amount").alias("initial_failed_amount"),
         "initial_payment_decline_reason", "recovery_status",
-    ).orderBy(*order).limit(page * page_size)
-    w = Window.orderBy(*order)
-    numbered = top.withColumn("position", F.row_number().over(w).cast("bigint"))
-    first = (page - 1) * page_size + 1
-    return numbered.where(F.col("position") >= first).select(
-        "position", "payment_intent", "customer", "currency", "initial_failed_amount",
-        "initial_payment_decline_reason", "recovery_status",
     )
+    return report_page(shown, order, page, page_size).select("position", *shown.columns)
 
 
 def recovery_rate_by_reason(failed: DataFrame) -> DataFrame:

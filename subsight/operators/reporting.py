@@ -47,10 +47,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     return out.drop("__mid", "__part", "__offset")
 
 
-def stacked_totals(df: DataFrame, x: str, stack: str, y: str) -> DataFrame:
-    """A two-dimensional breakdown plus one total row per ``x`` value (``is_total``)."""
+def stacked_totals(df: DataFrame, x: str, stack: str, *values: str) -> DataFrame:
+    """A two-dimensional breakdown of ``values`` plus one total row per ``x`` value (``is_total``)."""
     return df.groupingSets([[x, stack], [x]], x, stack).agg(
-        (F.grouping(stack) == 1).alias("is_total"), F.sum(y).alias(y)
+        (F.grouping(stack) == 1).alias("is_total"), *[F.sum(v).alias(v) for v in values]
     )
 
 

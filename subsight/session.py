@@ -52,10 +52,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return warehouse_dir(spark).rstrip("/") + "/" + name
-
-
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, for jobs whose Python functions need it there. Repeats do nothing."""
     name = "subsight-library.zip"

@@ -33,16 +33,3 @@ def read_documents(spark: SparkSession, path: str | list[str], schema: StructTyp
     """
     reader = spark.read.schema(schema).format(fmt).options(**options)
     return reader.load(path)
-
-
-class Tables:
-    """Lazy accessor for the raw tables of one folder: ``Tables(spark, root).card_payments``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

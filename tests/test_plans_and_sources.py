@@ -66,7 +66,7 @@ def test_csv_exports_match_columns_by_header(spark, scratch_dir):
     rows = read_subscriber_exports(spark, [a, b])
     assert rows.count() == 2 and rows.dropDuplicates().count() == 1
     assert rows.where(F.col("last_charge_date").isNull()).count() == 2
-    counts = X.dedupe_counts(rows).first()
+    counts = X.dedupe_counts(X.with_copies(rows)).first()
     assert tuple(counts) == (2, 1, 1)
 
 

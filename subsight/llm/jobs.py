@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.llm.embedding_dedup import embedding_groups
+from subsight.llm.filter_audit import audit_filters
+from subsight.llm.infilling import fill_in_middle, restored
+from subsight.llm.language import identify_language
 from subsight.llm.mixing import mix_sources
 from subsight.llm.multi_index import nearest_neighbours
 from subsight.llm.packing import pack
@@ -101,3 +104,27 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_copies_by_embedding(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 and more."""
     return embedding_groups(corpus_table(spark, root, "embeddings"), least_cosine=0.9)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and what they cost in good documents."""
+    return audit_filters(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned without the quarter of them that is held out."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = identify_language(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.code").alias("lang_pred"), "language.score")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, with digests of the outcome and of the text restored from it."""
+    changed = fill_in_middle(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    text, form = F.col("infilled.text"), F.col("infilled.form")
+    return changed.select(
+        "doc_id", F.col("infilled.units").alias("n"), form.alias("form"), F.col("infilled.prefix_units").alias("prefix_chars"),
+        F.col("infilled.middle_units").alias("middle_chars"), F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(restored(text, form), 256).alias("restored_sha256"),
+    )

@@ -10,6 +10,7 @@ and every figure of every order follows from those counts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from itertools import permutations
 
@@ -18,31 +19,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.llm.term_matrix import matrix_rows, term_matrix
+from subsight.llm.term_matrix import Measure, matrix_rows, term_matrix
 from subsight.session import Scratch
 
 #: What a document fails by, in the order of their bits.
 FILTERS = {
     "A": "n_words < 200",
     "B": "100 * n_distinct < 50 * n_words",
-    "C": "capitals_over",
-    "D": "symbols",
+    "C": "100 * n_capitals > 2 * n_chars",
+    "D": "n_symbols > 0",
     "E": "repeats",
 }
 KINDS = 1 << len(FILTERS)
 FIGURES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
 
+def count_of(characters: str) -> Measure:
+    """Counts how many characters of each text are among some ASCII ones."""
+    among = np.isin(np.arange(256), list(characters.encode()))
+
+    def count(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(among[data]), edges))
+
+    return count
+
+
 def flagged(docs: DataFrame) -> DataFrame:
     """part, doc_id and fails (a bit for each filter failed) of every document."""
     text = F.coalesce("text", F.lit(""))
     marked = docs.select(
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"), "doc_id", text.alias("text"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.length(text)).alias("capitals_over"),
-        text.rlike("[#$%&*|]").alias("symbols"),
+        F.unhex(F.sha2(text, 256)).alias("digest"), F.length(text).alias("n_chars"),
     )
-    matrix, _ = term_matrix(marked)
+    matrix, _ = term_matrix(marked, measures={"n_capitals": count_of(string.ascii_uppercase), "n_symbols": count_of("#$%&*|")})
     rows = Scratch(docs.sparkSession).store(matrix_rows(matrix), "rows")
     # A text's first document is joined by both columns, so that copies without number are no common key.
     first = rows.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))

@@ -63,12 +63,12 @@ def profile(text: str | None) -> np.ndarray:
 
 
 def fit_svm(rows: np.ndarray, sides: np.ndarray, decay: float = 1e-3, steps: int = 200) -> np.ndarray:
-    """Weights, the bias last, of a linear support vector machine for ``sides`` of 1 and -1.
+    """Weights, the bias last, of a linear support vector machine for ``sides`` of 1 and -1; rows of side 0 take no part.
 
     Minimises the squared hinge loss, both sides weighing the same, by accelerated gradient steps.
     """
     sides = sides.astype(np.float32)
-    share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum())).astype(np.float32)
+    share = (0.5 * (sides > 0) / max(1, (sides > 0).sum()) + 0.5 * (sides < 0) / max(1, (sides < 0).sum())).astype(np.float32)
     weights = ahead = np.zeros(rows.shape[1] + 1, np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - sides * (rows @ ahead[:-1] + ahead[-1]))
@@ -120,15 +120,17 @@ def labelled_profiles(labelled: DataFrame, most_rows: int) -> tuple[np.ndarray,
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.iloc[i : i + 256]
-                yield pd.DataFrame({"doc_id": some["doc_id"], "lang": some["lang"], "profile": [profile(t).tobytes() for t in some["text"]]})
+                yield pd.DataFrame({"doc_id": some["doc_id"], "lang": some["lang"], "profile": [profile(t).astype(np.float16).tobytes() for t in some["text"]]})
 
     rows = examples.mapInPandas(run, "doc_id long, lang string, profile binary").toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
-    profiles = np.frombuffer(b"".join(x.as_py() for x in rows["profile"]), np.float32)
-    return np.array(rows["lang"].to_pylist(), object), profiles.reshape(-1, COLUMNS)
+    profiles = np.empty((len(rows), COLUMNS), np.float32)
+    for i, held in enumerate(rows["profile"]):
+        profiles[i] = np.frombuffer(held.as_buffer(), np.float16)
+    return np.array(rows["lang"].to_pylist(), object), profiles
 
 
 def fit_languages(labelled: DataFrame, most_rows: int = 4000, families: Mapping[str, Iterable[str]] = FAMILIES) -> LanguageModel | None:
-    """Learn the languages of column ``lang`` from at most ``most_rows`` rows (32 kB each); none without a usable row."""
+    """Learn the languages of column ``lang`` from at most ``most_rows`` rows (32 kB of the driver's memory each); none without a usable row."""
     names, rows = labelled_profiles(labelled, most_rows)
     languages = sorted(set(names))
     if not languages:
@@ -139,10 +141,7 @@ def fit_languages(labelled: DataFrame, most_rows: int = 4000, families: Mapping[
     own = np.array([languages.index(x) for x in names])
     against_rest = [fit_svm(rows, np.where(family[own] == f, 1.0, -1.0)) for f in range(family.max() + 1)]
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family[a] == family[b]]
-    duels = []
-    for a, b in pairs:
-        there = (own == a) | (own == b)
-        duels.append(fit_svm(rows[there], np.where(own[there] == a, 1.0, -1.0)))
+    duels = [fit_svm(rows, (own == a) * 1.0 - (own == b)) for a, b in pairs]
     return LanguageModel(languages, family, np.stack(against_rest), np.array(pairs, int).reshape(-1, 2), np.array(duels, np.float32))
 
 

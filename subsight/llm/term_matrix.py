@@ -14,7 +14,7 @@ However common a word is, it comes up once for each shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,18 +27,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from subsight.llm.text_batches import blanks, joined_texts, stretches
 from subsight.session import Scratch
 
+#: A figure of each text, from the bytes of several texts and where each begins, with the end of the last.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Text in a shard, unless a single document is longer.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 24_000_000
 
 
 def words_of(data: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words of several texts, and how many each text has."""
     word = ~blanks(data)
-    before, starts = np.roll(word, 1), edges[:-1][edges[:-1] < edges[1:]]
-    before[starts] = False
-    first = np.flatnonzero(word & ~before)
-    letters = np.append(0, np.cumsum(word, dtype=np.int32))
-    places = np.append(letters[first], letters[-1]).astype(np.int32)
+    starts, ends = edges[:-1][edges[:-1] < edges[1:]], edges[1:][edges[:-1] < edges[1:]]
+    first, last = word.copy(), word.copy()
+    first[1:] &= ~word[:-1]
+    last[:-1] &= ~word[1:]
+    first[starts], last[ends - 1] = word[starts], word[ends - 1]
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    places = np.append(0, np.cumsum(last - first + 1)).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(places), pa.py_buffer(data[word])])
     return words, np.diff(np.searchsorted(first, edges))
 
@@ -52,7 +56,7 @@ def count_terms(words: pa.Array, sizes: np.ndarray) -> tuple[pa.Array, np.ndarra
     return coded.dictionary, np.searchsorted(cells, np.arange(len(sizes) + 1) * width), cells % width, counts
 
 
-def counted_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+def counted_shards(docs: DataFrame, shard_bytes: int, measures: dict[str, Measure]) -> DataFrame:
     """shard, documents, starts, terms, counts, words: shards under their own word numbers, the places in ``words``."""
     carried = docs.drop("text").schema
     row = to_arrow_schema(carried)
@@ -61,22 +65,28 @@ def counted_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, edges = joined_texts(batch.column("text"))
-            others = pa.StructArray.from_arrays([batch.column(f.name).cast(f.type) for f in row], fields=list(row))
+            others = [batch.column(f.name).cast(f.type) for f in row]
             for i, j in stretches(edges, shard_bytes):
-                words, starts, terms, counts = count_terms(*words_of(data[edges[i] : edges[j]], edges[i : j + 1] - edges[i]))
+                held, own = data[edges[i] : edges[j]], edges[i : j + 1] - edges[i]
+                measured = [pa.array(measure(held, own).astype(np.int64)) for measure in measures.values()]
+                rows = pa.StructArray.from_arrays([*(x[i:j] for x in others), *measured], [*row.names, *measures])
+                words, starts, terms, counts = count_terms(*words_of(held, own))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([shard]), pa.ListArray.from_arrays(pa.array([0, j - i], pa.int32()), others[i:j]),
+                    pa.array([shard]), pa.ListArray.from_arrays(pa.array([0, j - i], pa.int32()), rows),
                     *(pa.array([x.astype(t).tobytes()]) for x, t in ((starts, "<i8"), (terms, "<i4"), (counts, "<i4"))),
                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                 ], ["shard", "documents", "starts", "terms", "counts", "words"])
                 shard += 1
 
-    kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in carried)
+    kinds = ", ".join([f"`{f.name}`: {f.dataType.simpleString()}" for f in carried] + [f"`{name}`: long" for name in measures])
     return docs.mapInArrow(run, f"shard long, documents array<struct<{kinds}>>, starts binary, terms binary, counts binary, words array<binary>")
 
 
 def numbered_words(shards: DataFrame, scratch: Scratch) -> DataFrame:
-    """shard, place, word, number: the vocabularies of all shards, equal words with equal numbers from 0 without gaps."""
+    """shard, place, number, word: the vocabularies of all shards, equal words with equal numbers from 0 without gaps.
+
+    ``word`` is told once for each number and null elsewhere. Sorting by a hash first spares comparing long words.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, last = TaskContext.get().partitionId(), -1, None
@@ -90,22 +100,24 @@ def numbered_words(shards: DataFrame, scratch: Scratch) -> DataFrame:
             numbers = number + np.cumsum(new)
             number, last = int(numbers[-1]), words[-1].as_py()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), batch.column("place"), words, pa.array(np.full(len(words), task, np.int32)), pa.array(numbers)],
-                ["shard", "place", "word", "task", "within"])
+                [batch.column("shard"), batch.column("place"), pa.array(np.full(len(words), task, np.int32)), pa.array(numbers),
+                 pa.compute.if_else(pa.array(new), words, None)],
+                ["shard", "place", "task", "within", "word"])
 
-    words = shards.select("shard", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
-    found = scratch.store(words.mapInArrow(run, "shard long, place int, word binary, task int, within long"), "words")
+    words = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn("hash", F.xxhash64("word"))
+    sorted_words = words.repartition("hash").sortWithinPartitions("hash", "word")
+    found = scratch.store(sorted_words.mapInArrow(run, "shard long, place int, task int, within long, word binary"), "words")
     sizes = found.groupBy("task").agg((F.max("within") + 1).alias("size"))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("task", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("begin"))
-    return found.join(F.broadcast(begins), "task").select("shard", "place", "word", (F.col("begin") + F.col("within")).alias("number"))
+    return found.join(F.broadcast(begins), "task").select("shard", "place", (F.col("begin") + F.col("within")).alias("number"), "word")
 
 
-def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
+def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES, measures: dict[str, Measure] | None = None) -> tuple[DataFrame, DataFrame]:
     """The matrix of ``docs``, and its dictionary: word (UTF-8) and number, from 0 without gaps.
 
     The matrix has one row for each shard: shard; documents, an array of the other columns of
-    ``docs``; and as little-endian numbers starts (64 bits, one more than documents), terms (64 bits)
+    ``docs`` and of whole-number ``measures``, taken of each text while it is at hand; and as little-endian numbers starts (64 bits, one more than documents), terms (64 bits)
     and counts (32 bits). ``matrix_rows`` reads it document by document. Words are what stands
     between ASCII blanks, in their own letter case.
 
@@ -114,7 +126,7 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFr
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    shards = scratch.store(counted_shards(texts, shard_bytes), "shards")
+    shards = scratch.store(counted_shards(texts, shard_bytes, measures or {}), "shards")
     words = numbered_words(shards, scratch)
     own = words.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "number"))).getField("number").alias("numbers"))
 
@@ -123,7 +135,7 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFr
 
     placed = shards.drop("words").join(own, "shard", "left")
     terms = F.pandas_udf(renumber, "binary")("terms", F.coalesce("numbers", F.array().cast("array<bigint>")))
-    return placed.select("shard", "documents", "starts", terms.alias("terms"), "counts"), words.select("word", "number").distinct()
+    return placed.select("shard", "documents", "starts", terms.alias("terms"), "counts"), words.select("word", "number").where("word is not null")
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:

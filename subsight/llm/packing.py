@@ -14,6 +14,7 @@ cuts without moving any text:
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,25 +30,41 @@ from subsight.session import Scratch
 #: How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: Runs of blanks (Unicode White_Space) too long for the splitting pattern, which looks back over them step by step.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 ID_BYTES = 4
 
 
-@lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """Encoder of a rank file's content; the end-of-text marker follows the last rank."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
+
+
+def encode(text: str, ranks: bytes) -> np.ndarray:
+    """The ids of a text.
+
+    The splitting pattern leaves the last blank of a run to the word after it and merges the
+    others as one piece. Long runs are taken out and merged as such a piece here.
+    """
+    whole, piece, parts, done = encoder(ranks), encoder(ranks, r"[\s\S]+"), [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) or text.startswith(SPECIAL, run.end()) else run.end() - 1
+        parts += [whole.encode_to_numpy(text[done : run.start()], allowed_special="all"), piece.encode_to_numpy(text[run.start() : end])]
+        done = end
+    return np.concatenate([*parts, whole.encode_to_numpy(text[done:], allowed_special="all")])
 
 
 def tokenized(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
     """part, before, doc_id, doc_tokens, ids: little-endian 32-bit ids, and the tokens before them in the partition."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, before = encoder(ranks), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, len(batch), 512):
                 some = batch.iloc[i : i + 512]
-                ids = [np.append(encode.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4") for t in some["text"]]
+                ids = [np.append(encode(t or "", ranks), end_id).astype("<u4") for t in some["text"]]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())

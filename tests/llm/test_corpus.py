@@ -22,6 +22,9 @@ from subsight.llm.warc import archive_and_read
 
 DOCS = "doc_id long, text string, source string, n_chars int, part int, weight double"
 TEXTS = ["Plain words, twice.", None, "", "  ", "a <|endoftext|> b", "ünïcode ✓ 1234", "long " * 30_000, "Plain words, twice."]
+#: Runs of blanks that reach the end, a word, a blank of another kind and a mark.
+BLANK = [" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 2_000_000 + "word", "\n" * 2_000_000 + "word", " \n" * 20_000 + "<|endoftext|>" + " " * 10_000 + "\t!",
+         "\x1c" * 10_001 + "\u3000" * 10_001 + "x"]
 
 
 def rows_of(texts: list) -> list[tuple]:
@@ -30,11 +33,14 @@ def rows_of(texts: list) -> list[tuple]:
 
 def test_packing_keeps_every_token(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    docs = spark.createDataFrame(rows_of(TEXTS), DOCS)
+    docs = spark.createDataFrame(rows_of(TEXTS + BLANK), DOCS)
     pieces = pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), length=100).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for i, text in enumerate(TEXTS):
-        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+    held: dict = {}
+    for p in pieces:
+        held.setdefault(p.doc_id, []).append(p)
+    for i, text in enumerate(TEXTS + BLANK):
+        own = sorted(held[i], key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert all(p.doc_tokens == len(ids) for p in own) and [p.start for p in own] == np.cumsum([0, *[p.length for p in own]])[:-1].tolist()

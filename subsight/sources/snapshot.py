@@ -26,6 +26,12 @@ def _new_name() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder; none if it doesn't exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,26 +9,32 @@ deployments can pass another trigger for a long-running query.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subsight import schemas
 from subsight.catalog import DEFAULT_CATALOG, Catalog
-from subsight.functions.dates import month_start, text_day
+from subsight.functions.dates import as_date, month_start, text_day
 from subsight.functions.money import MONEY, cents
 from subsight.operators.events import (
     EVENT_COLUMNS,
     INGEST_COLUMNS,
-    clean_events,
     delivery_delay_seconds,
     earliest_copies,
+    parse_events,
     quarantined_events,
-    subscription_current_state,
 )
-from subsight.operators.lifecycle import event_kind
+from subsight.operators.lifecycle import consumer_monthly_lifecycle, event_kind
 from subsight.plans.common import output_root
+from subsight.sources.snapshot import is_file
 from subsight.sources.tables import table_location
 from subsight.streaming.sinks import read_upserted, upsert_writer, write_batch
 
@@ -54,9 +60,8 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if any(f.rstrip("/").endswith("/" + name) for f in files):
+    if is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -65,19 +70,33 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 FILES_PER_BATCH = 1000
 
 
-def _run(stream: DataFrame, paths: StreamPaths, writer, trigger: dict | None, mode: str = "append"):
-    q = stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", paths.checkpoint)
-    q = q.trigger(**(trigger or {"availableNow": True}))
-    handle = q.start()
+#: Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
+    """Start a query, and wait for it if it stops on its own. The session's settings are as before once it runs."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        handle = writer.option("checkpointLocation", paths.checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     if not trigger or trigger.get("availableNow"):
         handle.awaitTermination()
     return handle
 
 
+def _run(stream: DataFrame, paths: StreamPaths, writer, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(writer), stream.sparkSession, paths, trigger)
+
+
 # Event log ingest -------------------------------------------------------------
 
 def ingest_event_batch(out: str):
-    """foreachBatch function: quarantine unusable rows, append the batch's usable events.
+    """foreachBatch function: quarantine unusable rows, append the batch's usable events by month.
 
     A redelivery may come in any later batch, and before the copy that was received first, so copies
     are resolved when the table is read (``read_ingested_events``): no batch has to look back.
@@ -85,7 +104,8 @@ def ingest_event_batch(out: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantined_events(batch), f"{out}/quarantine", batch_id)
-        write_batch(clean_events(batch), f"{out}/events", batch_id)
+        usable = parse_events(batch).where("usable").drop("usable").withColumn("event_month", month_start("event_time"))
+        write_batch(usable.hint("rebalance", "event_month"), f"{out}/events", batch_id, partition_by=["event_month"])
 
     return write
 
@@ -96,20 +116,91 @@ def run_event_log_ingest(spark: SparkSession, source: str, paths: StreamPaths, t
     return _run(stream, paths, ingest_event_batch(paths.output), trigger)
 
 
-def read_events(spark: SparkSession, out: str) -> DataFrame:
-    """The events ingested so far, of each event id the copy received first, whatever batch brought it."""
-    stored = [("customer_id" if c == "customerId" else c) for c in EVENT_COLUMNS]
-    return earliest_copies(spark.read.parquet(f"{out}/events"), stored).withColumn("event_day", F.to_date("event_time"))
-
-
 def read_ingested_events(spark: SparkSession, out: str) -> DataFrame:
-    return read_events(spark, out).select(*INGEST_COLUMNS)
+    """The events ingested so far, of each event id the copy received first, whatever batch brought it."""
+    first = earliest_copies(spark.read.parquet(f"{out}/events"), EVENT_COLUMNS).withColumnRenamed("customerId", "customer_id")
+    return first.withColumn("event_day", F.to_date("event_time")).select(*INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def read_log_months(spark: SparkSession, out: str, start, end) -> DataFrame:
+    """The ingested log as it was delivered, copies included, for the months from ``start`` to ``end``.
+
+    Only those months' files are read, and the small quarantine: a row whose clock time is
+    unusable can still have a usable day.
+    """
+    names = schemas.SUBSCRIPTION_EVENTS.names
+    month = F.col("event_month").between(F.lit(as_date(start).replace(day=1)), F.lit(as_date(end)))
+    events = spark.read.parquet(f"{out}/events").where(month).select(*names)
+    return events.unionByName(read_quarantine(spark, out).select(*names))
+
+
+# Monthly counts and subscription states, kept by Spark's streaming state -----------------------
+
+#: An event joining the log (1), or leaving it (-1) because a copy received earlier takes its place. Times are
+#: ISO text, which sorts as they do.
+CHANGE = "change int, event_id string, received_at string, event_time string, kind string, timely boolean, subscription_id string, customer_id string"
+
+
+def changed_event(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the first-received copy of one event; tell when there is a first one or a better one."""
+    before = state.get if state.exists else None
+    copies = [row for frame in frames for row in frame.drop(columns="event_id").itertuples(index=False, name=None)]
+    best = min([*copies, before] if before else copies, key=lambda row: [str(x or "") for x in row])
+    if best != before:
+        state.update(best)
+        told = [(change, *key, *row) for change, row in ((-1, before), (1, best)) if row and row[2] is not None]
+        yield pd.DataFrame(told, columns=[c.split()[0] for c in CHANGE.split(", ")])
+
+
+def run_event_changes(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
+                      max_files_per_trigger: int = FILES_PER_BATCH, too_late_seconds: float = 7 * 86400.0,
+                      catalog: Catalog = DEFAULT_CATALOG):
+    """Stream the log into a table of lifecycle events that join it or are replaced, one state for each event id."""
+    parsed = parse_events(read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)).where("usable and event_id is not null")
+    rows = parsed.select(
+        "event_id", F.col("received_at").cast("string").alias("received_at"), F.col("event_time").cast("string").alias("event_time"),
+        event_kind("description", catalog).alias("kind"), (delivery_delay_seconds() <= too_late_seconds).alias("timely"),
+        "subscription_id", F.col("customerId").alias("customer_id"))
+    kept = CHANGE.partition("event_id string, ")[2]
+    told = rows.groupBy("event_id").applyInPandasWithState(changed_event, CHANGE, kept, "append", GroupStateTimeout.NoTimeout)
+    return _start(told.writeStream.format("parquet").outputMode("append").option("path", paths.output), spark, paths, trigger)
+
+
+def run_monthly_counts(spark: SparkSession, changes: str, paths: StreamPaths, trigger: dict | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH):
+    """Keep the timely events of each month and kind counted, and write the counts that change."""
+    stream = read_stream(spark, changes, CHANGE, max_files_per_trigger).where("timely")
+    counts = stream.groupBy(month_start(text_day("event_time")).alias("month"), "kind").agg(F.sum("change").alias("count"))
+    return _run(counts, paths, upsert_writer(paths.output), trigger, mode="update")
+
+
+STATE = "subscription_id string, customer_id string, state string, last_event_time string, events long"
+
+
+def changed_subscription(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the lifecycle events of one subscription, of which even a busy one has a few hundred; tell its latest."""
+    held = {tuple(e) for e in json.loads(state.get[0])} if state.exists else set()
+    for frame in frames:
+        for event in frame[["event_time", "received_at", "event_id", "kind", "customer_id"]].itertuples(index=False, name=None):
+            held ^= {event}
+    state.update((json.dumps(list(held)),))
+    last_time, _, _, kind, customer = max(held, key=lambda e: e[:3], default=(None,) * 5)
+    yield pd.DataFrame([(*key, customer, kind, last_time, len(held))], columns=[c.split()[0] for c in STATE.split(", ")])
+
+
+def run_subscription_states(spark: SparkSession, changes: str, paths: StreamPaths, trigger: dict | None = None,
+                            max_files_per_trigger: int = FILES_PER_BATCH):
+    """Keep the state of each subscription, and write those that change."""
+    stream = read_stream(spark, changes, CHANGE, max_files_per_trigger).where("subscription_id is not null")
+    states = stream.groupBy("subscription_id").applyInPandasWithState(
+        changed_subscription, STATE, "held string", "update", GroupStateTimeout.NoTimeout)
+    return _run(states, paths, upsert_writer(paths.output), trigger, mode="update")
+
+
 def timely_lifecycle_counts(events: DataFrame, too_late_seconds: float = 7 * 86400.0,
                             catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Events per month and lifecycle kind, without those that arrived too late."""
@@ -155,14 +246,33 @@ def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested_events(spark, _ingested(spark, root))
 
 
+def _event_changes(spark: SparkSession, root: str) -> str:
+    paths = stream_paths(spark, root, "event_changes")
+    run_event_changes(spark, table_location(root, "subscription_events"), paths)
+    return paths.output
+
+
 def streaming_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly lifecycle counts of the streamed event log (one per event id, too-late ones dropped)."""
-    return timely_lifecycle_counts(read_events(spark, _ingested(spark, root)))
+    """Bring the stored monthly lifecycle counts up to date with what is new in the event log, and read them."""
+    paths = stream_paths(spark, root, "monthly_counts")
+    run_monthly_counts(spark, _event_changes(spark, root), paths)
+    return read_upserted(spark, paths.output, ["month", "kind"], ["month", "kind", "count"]).where("count > 0")
 
 
 def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every card subscription in the streamed event log."""
-    return subscription_current_state(read_events(spark, _ingested(spark, root)))
+    """Bring the stored state of every card subscription up to date with what is new in the event log, and read it."""
+    paths = stream_paths(spark, root, "subscription_states")
+    run_subscription_states(spark, _event_changes(spark, root), paths)
+    columns = ["subscription_id", "customer_id", "state", "last_event_time", "events"]
+    states = read_upserted(spark, paths.output, ["subscription_id"], columns).where("events > 0")
+    return states.withColumn("last_event_time", F.col("last_event_time").cast("timestamp_ntz"))
+
+
+def stored_month_lifecycle(spark: SparkSession, root: str, month: str = "2025-06-01") -> DataFrame:
+    """Created, cancelled and incomplete events of one month, read from that month's part of the ingested log."""
+    first = as_date(month).replace(day=1)
+    last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    return consumer_monthly_lifecycle(read_log_months(spark, _ingested(spark, root), first, last), first, last)
 
 
 def streaming_daily_card_income(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,8 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(path, batch_id))
 
 
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from compare import diff, rows_of_spark
 from subsight.operators import events as E
+from subsight.operators.lifecycle import consumer_monthly_lifecycle
 from subsight.plans import event_jobs, ingest_jobs
 from subsight.streaming import jobs as S
 
@@ -71,9 +72,11 @@ def test_registered_jobs_resume_on_new_files(spark, odd_dir, scratch_dir):
     for upto in (1, 3, CHUNKS):
         _stage(files, live, upto)
         S.event_log_ingest(spark, root)
-    state = S.streaming_subscription_state(spark, root)
+        state, counts = S.streaming_subscription_state(spark, root), S.streaming_monthly_lifecycle(spark, root)
+        for name in os.listdir(live):
+            # What has been read once is not needed again.
+            os.truncate(os.path.join(live, name), 0)
     assert diff(rows_of_spark(state), rows_of_spark(event_jobs.subscription_current_state(spark, odd_dir))) is None
-    counts = S.streaming_monthly_lifecycle(spark, root)
     whole = E.clean_events(spark.read.parquet(os.path.join(odd_dir, "subscription_events.parquet")))
     assert diff(rows_of_spark(counts), rows_of_spark(S.timely_lifecycle_counts(whole))) is None
 
@@ -96,6 +99,34 @@ def test_late_and_reversed_copies_of_an_event(spark, scratch_dir):
     assert {(r.event_id, r.description) for r in S.read_ingested_events(spark, paths.output).collect()} == {("a", "first"), ("b", "first")}
 
 
+def test_a_better_copy_replaces_its_event_in_counts_and_states(spark, scratch_dir):
+    # Made-up events of one subscription: the second delivery holds an earlier copy that says otherwise.
+    root = os.path.join(scratch_dir, "raw")
+    batches = [
+        [("a", "2025-01-31T10:00:00Z", "new_subscription", "s1", "2025-02-20 00:00:00"), ("b", "2025-02-02T00:00:00Z", "subscription_cancelled", "s1", "2025-02-02 00:00:09")],
+        [("a", "2025-01-31T10:00:00Z", "new_subscription", "s1", "2025-01-31 10:00:01"), ("b", "2025-03-02T00:00:00Z", "subscription_cancelled", "s2", "2025-02-02 00:00:01")],
+    ]
+    expected = [
+        ({("2025-02-01", "cancelled", 1)}, {("s1", "cancelled", 2)}),
+        ({("2025-01-01", "created", 1), ("2025-03-01", "cancelled", 1)}, {("s1", "created", 1), ("s2", "cancelled", 1)}),
+    ]
+    for rows, (counts, states) in zip(batches, expected):
+        spark.createDataFrame(rows, "event_id string, timestamp string, description string, subscription_id string, at string").selectExpr(
+            "event_id", "timestamp", "description", "subscription_id", "cast(at as timestamp_ntz) received_at",
+        ).coalesce(1).write.mode("append").parquet(f"{root}/subscription_events.parquet")
+        assert {(str(r.month), r.kind, r["count"]) for r in S.streaming_monthly_lifecycle(spark, root).collect()} == counts
+        assert {(r.subscription_id, r.state, r.events) for r in S.streaming_subscription_state(spark, root).collect()} == states
+
+
+def test_one_month_reads_one_months_files(spark, odd_dir):
+    month = S.stored_month_lifecycle(spark, odd_dir, "2025-06-15")
+    events = spark.read.parquet(os.path.join(odd_dir, "subscription_events.parquet"))
+    assert diff(rows_of_spark(month), rows_of_spark(consumer_monthly_lifecycle(events, "2025-06-01", "2025-06-30"))) is None
+    out = S.stream_paths(spark, odd_dir, "event_log").output
+    scan = S.read_log_months(spark, out, "2025-06-01", "2025-06-30")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_month" in scan
+
+
 def test_daily_card_income_stream_over_batches(spark, odd_dir, scratch_dir):
     parts = os.path.join(scratch_dir, "parts")
     live = os.path.join(scratch_dir, "live")

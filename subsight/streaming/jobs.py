@@ -10,15 +10,11 @@ deployments can pass another trigger for a long-running query.
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subsight import schemas
 from subsight.catalog import DEFAULT_CATALOG, Catalog
@@ -36,7 +32,7 @@ from subsight.operators.lifecycle import consumer_monthly_lifecycle, event_kind
 from subsight.plans.common import output_root
 from subsight.sources.snapshot import is_file
 from subsight.sources.tables import table_location
-from subsight.streaming.sinks import read_upserted, upsert_writer, write_batch
+from subsight.streaming.sinks import batch_folder, newest_batch, read_upserted, upsert_writer, write_batch
 
 
 @dataclass(frozen=True)
@@ -140,65 +136,73 @@ def read_log_months(spark: SparkSession, out: str, start, end) -> DataFrame:
 
 # Monthly counts and subscription states, kept by Spark's streaming state -----------------------
 
-#: An event joining the log (1), or leaving it (-1) because a copy received earlier takes its place. Times are
-#: ISO text, which sorts as they do.
-CHANGE = "change int, event_id string, received_at string, event_time string, kind string, timely boolean, subscription_id string, customer_id string"
+#: An event joining the log (1), or leaving it (-1) because a copy received earlier takes its place.
+CHANGE = "event_id string, received_at timestamp_ntz, event_time timestamp_ntz, kind string, timely boolean, subscription_id string, customer_id string, change int"
 
 
-def changed_event(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first-received copy of one event; tell when there is a first one or a better one."""
-    before = state.get if state.exists else None
-    copies = [row for frame in frames for row in frame.drop(columns="event_id").itertuples(index=False, name=None)]
-    best = min([*copies, before] if before else copies, key=lambda row: [str(x or "") for x in row])
-    if best != before:
-        state.update(best)
-        told = [(change, *key, *row) for change, row in ((-1, before), (1, best)) if row and row[2] is not None]
-        yield pd.DataFrame(told, columns=[c.split()[0] for c in CHANGE.split(", ")])
+def event_copies(events: DataFrame, too_late_seconds: float, catalog: Catalog) -> DataFrame:
+    """event_id, copies: all copies of each event with a usable time, and when each was first read.
 
-
-def run_event_changes(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
-                      max_files_per_trigger: int = FILES_PER_BATCH, too_late_seconds: float = 7 * 86400.0,
-                      catalog: Catalog = DEFAULT_CATALOG):
-    """Stream the log into a table of lifecycle events that join it or are replaced, one state for each event id."""
-    parsed = parse_events(read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)).where("usable and event_id is not null")
-    rows = parsed.select(
-        "event_id", F.col("received_at").cast("string").alias("received_at"), F.col("event_time").cast("string").alias("event_time"),
-        event_kind("description", catalog).alias("kind"), (delivery_delay_seconds() <= too_late_seconds).alias("timely"),
+    As a stream, this is Spark's own state for each event, and a batch returns the events it touched.
+    """
+    copy = F.struct(
+        "received_at", "event_time", event_kind("description", catalog).alias("kind"), (delivery_delay_seconds() <= too_late_seconds).alias("timely"),
         "subscription_id", F.col("customerId").alias("customer_id"))
-    kept = CHANGE.partition("event_id string, ")[2]
-    told = rows.groupBy("event_id").applyInPandasWithState(changed_event, CHANGE, kept, "append", GroupStateTimeout.NoTimeout)
-    return _start(told.writeStream.format("parquet").outputMode("append").option("path", paths.output), spark, paths, trigger)
+    read = parse_events(events).where("usable").select("event_id", F.struct(copy.alias("copy"), F.current_timestamp().alias("read_at")).alias("read"))
+    return read.groupBy("event_id").agg(F.collect_set("read").alias("copies"))
 
 
-def run_monthly_counts(spark: SparkSession, changes: str, paths: StreamPaths, trigger: dict | None = None,
-                       max_files_per_trigger: int = FILES_PER_BATCH):
-    """Keep the timely events of each month and kind counted, and write the counts that change."""
-    stream = read_stream(spark, changes, CHANGE, max_files_per_trigger).where("timely")
-    counts = stream.groupBy(month_start(text_day("event_time")).alias("month"), "kind").agg(F.sum("change").alias("count"))
-    return _run(counts, paths, upsert_writer(paths.output), trigger, mode="update")
+def changed_events(copies: DataFrame) -> DataFrame:
+    """The lifecycle events that the last batch brought or replaced: the first-received copy counts."""
+    earlier = F.expr("filter(copies, c -> c.read_at < array_max(copies.read_at)).copy")
+    first = copies.select("event_id", F.array_min("copies.copy").alias("now"), F.array_min(earlier).alias("before")).where("not now <=> before")
+    told = first.select("event_id", F.explode(F.expr("array(struct(now as copy, 1 as change), struct(before as copy, -1 as change))")).alias("told"))
+    return told.select("event_id", "told.copy.*", "told.change").where("kind is not null")
 
 
-STATE = "subscription_id string, customer_id string, state string, last_event_time string, events long"
+def write_changes(out: str):
+    """foreachBatch function: write the changed events, and the monthly counts they lead to."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(changed_events(batch), f"{out}/changes", batch_id)
+        changes = spark.read.schema(CHANGE).parquet(batch_folder(f"{out}/changes", batch_id)).where("timely")
+        counts = changes.select(month_start("event_time").alias("month"), "kind", F.col("change").cast("long").alias("count"))
+        last = newest_batch(spark, f"{out}/counts", before=batch_id)
+        if last is not None:
+            counts = counts.unionByName(spark.read.parquet(batch_folder(f"{out}/counts", last)))
+        write_batch(counts.groupBy("month", "kind").agg(F.sum("count").alias("count")).coalesce(1), f"{out}/counts", batch_id)
 
-def changed_subscription(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the lifecycle events of one subscription, of which even a busy one has a few hundred; tell its latest."""
-    held = {tuple(e) for e in json.loads(state.get[0])} if state.exists else set()
-    for frame in frames:
-        for event in frame[["event_time", "received_at", "event_id", "kind", "customer_id"]].itertuples(index=False, name=None):
-            held ^= {event}
-    state.update((json.dumps(list(held)),))
-    last_time, _, _, kind, customer = max(held, key=lambda e: e[:3], default=(None,) * 5)
-    yield pd.DataFrame([(*key, customer, kind, last_time, len(held))], columns=[c.split()[0] for c in STATE.split(", ")])
+    return write
+
+
+def run_event_changes(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
+                      max_files_per_trigger: int = FILES_PER_BATCH, too_late_seconds: float = 7 * 86400.0,
+                      catalog: Catalog = DEFAULT_CATALOG) -> StreamingQuery:
+    """Follow the log: keep each event's copies as state, and write what changes and the counts of timely events."""
+    stream = read_stream(spark, source, schemas.SUBSCRIPTION_EVENTS, max_files_per_trigger)
+    return _run(event_copies(stream, too_late_seconds, catalog), paths, write_changes(paths.output), trigger, mode="update")
+
+
+def changed_states(held: DataFrame) -> DataFrame:
+    """The state of each subscription from its changes: the latest event that has joined the log and not left it."""
+    left = "filter(changes, c -> c.change = -1).event"
+    live = held.select("subscription_id", F.array_except(F.expr("filter(changes, c -> c.change = 1).event"), F.expr(left)).alias("live"))
+    latest = live.select("subscription_id", F.array_max("live").alias("e"), F.size("live").cast("long").alias("events"))
+    return latest.select("subscription_id", "e.customer_id", F.col("e.kind").alias("state"), F.col("e.event_time").alias("last_event_time"), "events")
 
 
 def run_subscription_states(spark: SparkSession, changes: str, paths: StreamPaths, trigger: dict | None = None,
-                            max_files_per_trigger: int = FILES_PER_BATCH):
-    """Keep the state of each subscription, and write those that change."""
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Follow the changed events: keep those of each subscription, a few hundred at most, and write the states that change.
+
+    They are kept as a set, so a batch of changes that is written twice after a failure counts once.
+    """
     stream = read_stream(spark, changes, CHANGE, max_files_per_trigger).where("subscription_id is not null")
-    states = stream.groupBy("subscription_id").applyInPandasWithState(
-        changed_subscription, STATE, "held string", "update", GroupStateTimeout.NoTimeout)
-    return _run(states, paths, upsert_writer(paths.output), trigger, mode="update")
+    event = F.struct("event_time", "received_at", "event_id", "kind", "customer_id")
+    held = stream.groupBy("subscription_id").agg(F.collect_set(F.struct(event.alias("event"), "change")).alias("changes"))
+    writer = lambda batch, batch_id: write_batch(changed_states(batch), paths.output, batch_id)
+    return _run(held, paths, writer, trigger, mode="update")
 
 
 def timely_lifecycle_counts(events: DataFrame, too_late_seconds: float = 7 * 86400.0,
@@ -254,18 +258,16 @@ def _event_changes(spark: SparkSession, root: str) -> str:
 
 def streaming_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored monthly lifecycle counts up to date with what is new in the event log, and read them."""
-    paths = stream_paths(spark, root, "monthly_counts")
-    run_monthly_counts(spark, _event_changes(spark, root), paths)
-    return read_upserted(spark, paths.output, ["month", "kind"], ["month", "kind", "count"]).where("count > 0")
+    counts = f"{_event_changes(spark, root)}/counts"
+    return spark.read.parquet(batch_folder(counts, newest_batch(spark, counts))).where("count > 0")
 
 
 def streaming_subscription_state(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored state of every card subscription up to date with what is new in the event log, and read it."""
     paths = stream_paths(spark, root, "subscription_states")
-    run_subscription_states(spark, _event_changes(spark, root), paths)
+    run_subscription_states(spark, f"{_event_changes(spark, root)}/changes", paths)
     columns = ["subscription_id", "customer_id", "state", "last_event_time", "events"]
-    states = read_upserted(spark, paths.output, ["subscription_id"], columns).where("events > 0")
-    return states.withColumn("last_event_time", F.col("last_event_time").cast("timestamp_ntz"))
+    return read_upserted(spark, paths.output, ["subscription_id"], columns).where("events > 0")
 
 
 def stored_month_lifecycle(spark: SparkSession, root: str, month: str = "2025-06-01") -> DataFrame:

@@ -13,6 +13,8 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight.sources.snapshot import entries
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
@@ -22,6 +24,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(path, batch_id))
 
 
+def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest complete batch of a table, or of the newest one ``before`` a batch."""
+    numbers = sorted((int(n.removeprefix("batch_id=")) for n in entries(spark, path) if n.startswith("batch_id=")), reverse=True)
+    return next((n for n in numbers if (before is None or n < before) and "_SUCCESS" in entries(spark, batch_folder(path, n))), None)
+
+
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's updated rows to an upsert table."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -128,7 +128,7 @@ def number_country(number: Column | str, prefix_table: Mapping[str, str] | None
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
     n = _c(number)
     digits = F.substring(n, F.lit(2), F.length(n))
-    return F.when(n.rlike(r"^\+[0-9]+$"), prefix_lookup(digits, table, catalog.invalid_country)).otherwise(
+    return F.when(n.rlike(r"^\+[0-9]+\z"), prefix_lookup(digits, table, catalog.invalid_country)).otherwise(
         F.lit(catalog.invalid_country)
     )
 
@@ -169,7 +169,7 @@ def with_number_country(df: DataFrame, number: Column, out: str, prefix_table: M
                         catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Adds ``out``: the country of an international number text (see ``number_country``)."""
     table = dict(prefix_table if prefix_table is not None else default_prefix_table())
-    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, F.lit(2), F.length(number)))
+    digits = F.when(number.rlike(r"^\+[0-9]+\z"), F.substring(number, F.lit(2), F.length(number)))
     looked = with_prefix_lookup(df, digits, table, out, None)
     return looked.withColumn(out, F.coalesce(F.col(out), F.lit(catalog.invalid_country)))
 
@@ -244,7 +244,7 @@ def with_number_validity(df: DataFrame, number: Column, prefix_table: Mapping[st
     """
     spec = dict(lengths if lengths is not None else NATIONAL_NUMBER_LENGTHS)
     out = with_number_country(df, number, "country", prefix_table, catalog)
-    digits = F.when(number.rlike(r"^\+[0-9]+$"), F.substring(number, F.lit(2), F.length(number)))
+    digits = F.when(number.rlike(r"^\+[0-9]+\z"), F.substring(number, F.lit(2), F.length(number)))
     out = with_prefix_lookup(out, digits, calling_codes(prefix_table), "calling_code", None)
     code = F.col("calling_code")
     digits = F.length(number) - 1

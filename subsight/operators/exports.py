@@ -11,12 +11,11 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedupe_counts(distinct: DataFrame) -> DataFrame:
-    """One row: rows_read, rows_kept and duplicate_rows, from distinct rows with their ``copies``."""
-    return distinct.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.count(F.lit(1)).alias("rows_kept"),
-    ).withColumn("duplicate_rows", F.col("rows_read") - F.col("rows_kept"))
+def dedupe_counts(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """One row: rows_read, rows_kept and duplicate_rows, from all rows and those kept of them."""
+    read = rows.agg(F.count(F.lit(1))).scalar()
+    return distinct.agg(F.count(F.lit(1)).alias("rows_kept")).select(
+        read.alias("rows_read"), "rows_kept", (read - F.col("rows_kept")).alias("duplicate_rows"))
 
 
 def wallet_subscriber_conflicts(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ per payment), against a rate table reduced to one row per currency and broadcast
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,7 @@ from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import as_date, day_in_range, month_start, previous_month_window, text_day
 from subsight.functions.labels import one_off_product, plan_from_amount, wallet_category
 from subsight.functions.money import MONEY, cents, convert, money, round_cents, sum_money
+from subsight.session import Scratch
 from subsight.sources.fx import local_rate_as_of, rates_by_day, usd_rates_as_of
 
 
@@ -113,15 +117,13 @@ def convert_to_usd(payments: DataFrame, quotes: DataFrame, start="2025-01-01", e
 def last_month_wallet_income(payments: DataFrame, as_of="2025-07-15") -> DataFrame:
     """Approved wallet income of the last full calendar month, local currency; 0 if none."""
     start, end = previous_month_window(as_of)
-    day = text_day("date_approved")
-    rows = payments.where((F.col("status") == "approved") & (day >= F.lit(start)) & (day < F.lit(end)))
+    rows = payments.where((F.col("status") == "approved") & _day_range("date_approved", start, end - dt.timedelta(days=1)))
     return rows.agg(F.coalesce(sum_money("transaction_amount"), F.lit(0).cast(MONEY)).alias("income"))
 
 
 def _last_month_card_totals(payments: DataFrame, quotes: DataFrame, as_of, catalog: Catalog) -> DataFrame:
     start, end = previous_month_window(as_of)
-    day = text_day("created")
-    rows = payments.where((F.col("status") == "succeeded") & (day >= F.lit(start)) & (day < F.lit(end)))
+    rows = payments.where((F.col("status") == "succeeded") & _day_range("created", start, end - dt.timedelta(days=1)))
     totals = rows.groupBy(F.upper("currency").alias("currency")).agg(sum_money("amount").alias("amount"))
     return convert_totals(totals, usd_rates_as_of(quotes, as_of, catalog))
 
@@ -134,15 +136,18 @@ def last_month_card_income(payments: DataFrame, quotes: DataFrame, as_of="2025-0
 
 
 def last_month_income_summary(wallet: DataFrame, card: DataFrame, quotes: DataFrame, as_of="2025-07-15",
-                              catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+                              dollar_value: Decimal | float | None = None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Summary cards: last month's wallet income, card income in dollars and their dollar total.
 
+    The total takes the stored official rate, or the user's own ``dollar_value`` in local currency for a dollar.
     The card income and the local rate are single values, read as scalar subqueries
     next to the one-row wallet total.
     """
+    if dollar_value is not None and not dollar_value > 0:
+        raise ValueError("dollar_value must be above 0")
     start, _ = previous_month_window(as_of)
     card_income = last_month_card_income(card, quotes, as_of, catalog).select(round_cents("income")).scalar()
-    rate = local_rate_as_of(quotes, as_of, catalog)
+    rate = local_rate_as_of(quotes, as_of, catalog) if dollar_value is None else F.lit(Decimal(str(dollar_value))).cast("decimal(18,8)")
     out = last_month_wallet_income(wallet, as_of).select(
         round_cents("income").alias("wallet_income"), card_income.alias("card_income"), rate.alias("local_per_usd")
     )
@@ -322,48 +327,34 @@ def card_income_usd_asof(payments: DataFrame, quotes: DataFrame, start="2025-01-
     )
 
 
-def stored_rate_provider(quotes: DataFrame, catalog: Catalog = DEFAULT_CATALOG):
-    """A rate provider answering from the latest usable stored quote of each currency.
-
-    It stands in for a live rate service: asked for a list of currencies, it returns
-    dollars per unit for those it knows.
-    """
+def stored_rate_provider(quotes: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> Callable[[str], Decimal | None]:
+    """A rate provider answering with the newest usable stored quote of a currency; it stands in for a live rate service."""
     from subsight.sources.fx import parse_quotes
 
-    def provide(currencies: list[str]) -> dict[str, Decimal]:
-        latest = (
-            parse_quotes(quotes, catalog)
-            .where((F.col("endpoint") == "pair") & F.col("currency").isin(*currencies))
-            .groupBy("currency")
-            .agg(F.max(F.struct("fetched_at", "quote_id", "rate")).alias("q"))
-            .select("currency", F.col("q.rate").alias("rate"))
-        )
-        return {r["currency"]: r["rate"] for r in latest.collect()}
+    pairs = parse_quotes(quotes, catalog).where("endpoint = 'pair' and length(currency) = 3")
+    latest = pairs.groupBy("currency").agg(F.max(F.struct("fetched_at", "quote_id", "rate"))["rate"].alias("rate"))
+    return {r["currency"]: r["rate"] for r in latest.collect()}.get
 
-    return provide
 
+def live_fx_conversion(payments: DataFrame, provider: Callable[[str], Decimal | float | None], start="2025-01-01", end="2025-12-31") -> DataFrame:
+    """Succeeded card payments per currency converted with rates asked for at run time.
 
-def live_fx_conversion(payments: DataFrame, provider, start="2025-01-01", end="2025-12-31",
-                       source_label: str = "provider") -> DataFrame:
-    """Succeeded card payments per currency converted with rates fetched at run time.
-
-    Totals are computed per upper-cased currency across the cluster. The distinct
-    currency codes (bounded by the currency list, not by the data) are handed to
-    ``provider`` once, so a rate service is called once per currency and never per
-    row; its answers become a small broadcast table. A currency the provider does
-    not know keeps its amount and is flagged.
+    ``provider`` answers a currency code with dollars per unit, or with nothing. It is asked once for
+    each currency with payments, never for dollars; only three-letter codes are asked for, which
+    bounds their number. Where it has no answer or fails, the amount stays as it is and is flagged.
     """
     spark = payments.sparkSession
-    totals = _succeeded_in_range(payments, start, end).groupBy(F.upper("currency").alias("currency")).agg(
-        sum_money("amount").alias("amount")
-    )
-    codes = [r[0] for r in totals.select("currency").where(F.col("currency").isNotNull()).distinct().collect()]
-    wanted = [c for c in codes if c != "USD"]
-    answered = dict(provider(wanted)) if wanted else {}
-    rows = [(c, Decimal(str(v))) for c, v in answered.items() if v is not None and c in wanted]
-    rates = F.broadcast(spark.createDataFrame(rows, "currency string, usd_per_unit decimal(18,8)"))
-    out = convert_totals(totals, rates).join(rates, "currency", "left")
-    return out.select(
-        "currency", "amount", F.col("usd_per_unit").alias("rate"), "amount_usd", "fx_missing",
-        F.when(F.col("usd_per_unit").isNotNull(), F.lit(source_label)).alias("rate_source"),
-    )
+    totals = Scratch(spark).store(_succeeded_in_range(payments, start, end).groupBy(F.upper("currency").alias("currency")).agg(
+        sum_money("amount").alias("amount")), "totals")
+    rates = [("USD", Decimal(1))]
+    for (code,) in totals.select("currency").where("currency rlike '^[A-Z]{3}\\\\z' and currency != 'USD'").collect():
+        try:
+            rate = provider(code)
+        except Exception as failure:
+            logging.getLogger(__name__).warning("no rate for %s: %s", code, failure)
+            continue
+        if rate is not None:
+            rates.append((code, Decimal(str(rate))))
+    known = F.broadcast(spark.createDataFrame(rates, "currency string, usd_per_unit decimal(18,8)"))
+    return convert_totals(totals, known).join(known, "currency", "left").select(
+        "currency", "amount", F.col("usd_per_unit").alias("rate"), "amount_usd", "fx_missing")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subsight.operators import checkout as C
 from subsight.operators import onboarding as O
@@ -146,8 +147,17 @@ def live_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
     ``revenue.live_fx_conversion``.
     """
     quotes = table(spark, root, "fx_quotes")
-    return R.live_fx_conversion(table(spark, root, "card_payments"), R.stored_rate_provider(quotes), START, END,
-                                source_label="stored")
+    return R.live_fx_conversion(table(spark, root, "card_payments"), R.stored_rate_provider(quotes), START, END)
+
+
+def summary_cards(spark: SparkSession, root: str, as_of: str = AS_OF, dollar_value: float | None = 1250) -> DataFrame:
+    """All summary cards in one row: active subscriptions, last month's income, and its dollar total at the user's own rate."""
+    active = S.active_subscription_summary(table(spark, root, "subscriptions"), table(spark, root, "business_subscriptions"))
+    income = R.last_month_income_summary(
+        table(spark, root, "wallet_payments"), table(spark, root, "card_payments"), table(spark, root, "fx_quotes"), as_of, dollar_value)
+    figures = income.select(F.struct("wallet_income", "card_income", F.col("local_per_usd").alias("dollar_value"), "total_usd")).scalar()
+    return active.withColumnRenamed("total", "total_active").withColumn("figures", figures).select(
+        "consumer_active", "business_active", "wallet_authorized", "total_active", "figures.*")
 
 
 def card_income_by_plan(spark: SparkSession, root: str) -> DataFrame:

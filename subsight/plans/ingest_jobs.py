@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from subsight.functions.dates import text_day
 from subsight.operators import checkout as C
 from subsight.operators import exports as X
+from subsight.operators.lifecycle import dedupe_exports
 from subsight.operators.audit import timestamp_parse_audit as _audit
 from subsight.plans.common import output_path, table
 from subsight.sources.exports import check_csv_batch, read_subscriber_exports
 from subsight.sources.fx import parse_quotes
+from subsight.sources.merged import merge_delivery
 from subsight.sources.snapshot import write_version
 
 
@@ -21,8 +23,8 @@ def wallet_export_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_rows(rows: DataFrame, output: str) -> DataFrame:
-    """Write each distinct row once, with its number of copies, and count from what was written."""
-    return X.dedupe_counts(write_version(X.with_copies(rows), output))
+    """Write each distinct row once, and count what was read and written."""
+    return X.dedupe_counts(rows, write_version(dedupe_exports(rows), output))
 
 
 def wallet_subscriber_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +38,13 @@ def subscription_documents_ingest(spark: SparkSession, root: str) -> DataFrame:
     return write_version(docs, output_path(spark, root, "subscription_documents"))
 
 
+def merge_subscription_documents(delivery: DataFrame, path: str) -> DataFrame:
+    """Merge a delivery of subscription documents into the table at ``path``: each added or changed one, with its statuses."""
+    changed = merge_delivery(delivery, path, "doc_id")
+    return changed.select("doc_id", F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+                          F.col("old.status").alias("old_status"), F.col("new.status").alias("new_status"))
+
+
 def checkout_records_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Checkout records flattened out of their field envelope, with a country per session."""
     sessions = C.flatten_checkouts(table(spark, root, "expired_checkouts"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subsight.operators import lifecycle as L
 from subsight.operators.events import approx_monthly_distinct_users as _approx_users
+from subsight.operators.exports import dedupe_counts
 from subsight.plans.common import output_path, table
-from subsight.sources.snapshot import write_version
+from subsight.session import Scratch
+from subsight.sources.exports import read_subscriber_exports
+from subsight.sources.snapshot import publish_results, read_result, write_version
 
 START, END, SINCE, YEAR = "2025-01-01", "2025-12-31", "2025-01-01", 2025
 
@@ -26,6 +30,25 @@ def monthly_subscription_totals(spark: SparkSession, root: str) -> DataFrame:
     return write_version(result.coalesce(1), output_path(spark, root, "monthly_subscription_totals"))
 
 
+def wallet_upload_report(spark: SparkSession, root: str, uploads: list[str], store: str, year: int = YEAR, anchor_day: int = 26) -> DataFrame:
+    """From uploaded wallet subscriber exports to the monthly wallet report and the overview's totals with it.
+
+    Published under ``store`` together: ``wallet``, the report returned here; ``totals``, where the other sources come from
+    ``root``; ``subscribers``, the distinct rows; and ``upload``, one row with the number of files, rows_read,
+    rows_kept and duplicate_rows. An upload that is rejected or fails leaves the results published before it current.
+    """
+    rows = read_subscriber_exports(spark, uploads)
+    subscribers = Scratch(spark).store(L.dedupe_exports(rows), "subscribers")
+    run, _ = publish_results(spark, store, {
+        "wallet": L.wallet_monthly_lifecycle(subscribers, year, anchor_day),
+        "totals": L.monthly_subscription_totals(
+            table(spark, root, "subscription_events"), table(spark, root, "business_subscriptions"), subscribers, START, END, SINCE, year, anchor_day),
+        "subscribers": subscribers,
+        "upload": dedupe_counts(rows, subscribers).withColumn("files", F.lit(len(set(uploads)))),
+    })
+    return read_result(spark, store, "wallet", run)
+
+
 def consumer_monthly_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Consumer card subscriptions created, cancelled and left incomplete per month of 2025."""
     return L.consumer_monthly_lifecycle(table(spark, root, "subscription_events"), START, END)

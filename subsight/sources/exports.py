@@ -7,8 +7,9 @@ and each group is read with its own header, then aligned by name.
 
 from __future__ import annotations
 
-import os
+import csv
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Sequence
 
@@ -29,41 +30,27 @@ def check_csv_batch(paths: Sequence[str]) -> None:
         raise NotCsvError(f"not CSV files: {bad}; the whole batch is rejected")
 
 
-def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their header line, found for all files in one distributed pass.
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names of a CSV file, of which only the first bytes are read; none if it is empty."""
+    java = spark.sparkContext._jvm
+    place = java.org.apache.hadoop.fs.Path(path)
+    stream = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(place)
+    try:
+        line = java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+    return tuple(name.strip() for name in next(csv.reader([line.removeprefix("\ufeff")]), []))
 
-    The header is the first line of the split that starts at offset 0 of each file
-    (file-source ``_metadata``); within a split lines keep their order, so the row
-    with the smallest generated id there is the first line. Only one short line per
-    file reaches the driver.
-    """
-    lines = spark.read.text(list(paths)).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
-    firsts = lines.where(F.col("block_start") == 0).groupBy("file").agg(F.min_by("value", "row_id").alias("header"))
-    header_of = {_normalise(r["file"]): r["header"] for r in firsts.collect()}
+
+def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header line."""
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        header = header_of.get(_normalise(p)) or ""
-        names = tuple(c.strip().strip('"') for c in header.split(","))
-        groups[names].append(p)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for path, names in zip(paths, pool.map(lambda p: _header(spark, p), paths)):
+            groups[names].append(path)
     return groups
 
 
-def _normalise(path: str) -> str:
-    """A path or file URI as scheme-less, decoded, absolute text for matching."""
-    from urllib.parse import unquote, urlparse
-
-    parsed = urlparse(path)
-    if parsed.scheme and parsed.scheme != "file":
-        return f"{parsed.scheme}://{parsed.netloc}{unquote(parsed.path)}"
-    local = unquote(parsed.path) if parsed.scheme == "file" else path
-    return os.path.abspath(local)
-
-
 def read_csv_exports(spark: SparkSession, paths: Sequence[str], schema: StructType, blank_text: bool = True) -> DataFrame:
     """Read CSV exports with headers, matching columns by header name, never by position.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _new_name() -> str:
+def new_name() -> str:
     """A name that no other run has and that sorts by time."""
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -41,7 +41,7 @@ def entries(spark: SparkSession, path: str) -> list[str]:
 
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path`` and return the stored copy."""
-    version = f"{path.rstrip('/')}/version-{_new_name()}"
+    version = f"{path.rstrip('/')}/version-{new_name()}"
     df.write.partitionBy(*(partition_by or [])).parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
@@ -79,7 +79,7 @@ def publish_results(spark: SparkSession, root: str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    run = run_id or _new_name()
+    run = run_id or new_name()
 
     def write(name: str) -> tuple[str, StructType]:
         result = results[name]

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from subsight import schemas
-from subsight.functions.dates import billing_expiry, month_start, text_day
-from subsight.functions.geo import with_checkout_country, with_phone_country
+from subsight.functions.dates import billing_expiry, month_start, parse_time_parts, text_day
+from subsight.functions.geo import phone_country, with_checkout_country, with_phone_country
 from subsight.functions.labels import plan_from_amount, recovery_status
 from subsight.functions.money import dollar_label
 from subsight.operators import checkout as C
@@ -261,18 +261,32 @@ def test_live_conversion_calls_the_provider_once_per_currency(spark):
             ("b", "2025-02-02T00:00:00Z", "succeeded", "X", 5.0, "EUR", "c"),
             ("c", "2025-02-03T00:00:00Z", "succeeded", None, 7.0, "usd", "c"),
             ("d", "2025-02-04T00:00:00Z", "succeeded", None, 3.0, "xxx", "c"),
-            ("e", "2025-02-05T00:00:00Z", "failed", None, 99.0, "eur", "c")]
+            ("e", "2025-02-05T00:00:00Z", "failed", None, 99.0, "eur", "c"),
+            ("f", "2025-02-05T00:00:00Z", "succeeded", None, 2.0, "gbp", "c"),
+            ("g", "2025-02-05T00:00:00Z", "succeeded", None, 1.0, None, "c")]
     card = spark.createDataFrame(rows, schemas.CARD_PAYMENTS)
     calls = []
 
-    def provider(codes):
-        calls.append(sorted(codes))
-        return {"EUR": Decimal("1.10")}
-
-    got = {r.currency: (r.amount, r.amount_usd, r.fx_missing) for r in V.live_fx_conversion(card, provider).collect()}
-    assert calls == [["EUR", "XXX"]]
-    assert got == {"EUR": (Decimal("15.00"), Decimal("16.50"), False), "USD": (Decimal("7.00"), Decimal("7.00"), False),
-                   "XXX": (Decimal("3.00"), Decimal("3.00"), True)}
+    def provider(code):
+        calls.append(code)
+        if code == "GBP":
+            raise TimeoutError("no answer")
+        return {"EUR": 1.1}.get(code)
+
+    got = V.live_fx_conversion(card, provider)
+    assert got.columns == ["currency", "amount", "rate", "amount_usd", "fx_missing"]
+    assert sorted(calls) == ["EUR", "GBP", "XXX"]
+    d = Decimal
+    assert {tuple(r) for r in got.collect()} == {
+        ("EUR", d("15.00"), d("1.1"), d("16.50"), False), ("USD", d("7.00"), d(1), d("7.00"), False),
+        ("XXX", d("3.00"), None, d("3.00"), True), ("GBP", d("2.00"), None, d("2.00"), True), (None, d("1.00"), None, d("1.00"), True)}
+
+
+def test_a_line_break_at_the_end_is_no_part_of_a_number_or_time(spark):
+    # Made-up values with a line break after them.
+    rows = spark.createDataFrame([("5491122334455\n", "2025-01-01\n"), ("5491122334455", "2025-01-01")], "number string, at string")
+    got = rows.select(phone_country("number"), parse_time_parts("at")["event_time"].isNull()).collect()
+    assert [tuple(r) for r in got] == [("Invalid_number", True), ("Argentina", False)]
 
 
 def test_range_and_conversion_options(spark):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.operators import exports as X
-from subsight.plans import base_jobs, lifecycle_jobs, recovery_jobs
+from subsight.plans import base_jobs, ingest_jobs, lifecycle_jobs, recovery_jobs
+from subsight.plans.common import output_path, table
 from subsight.sources.exports import NotCsvError, read_subscriber_exports
 from subsight.sources.snapshot import read_version, publish_results, read_result, write_version
 
@@ -66,7 +67,7 @@ def test_csv_exports_match_columns_by_header(spark, scratch_dir):
     rows = read_subscriber_exports(spark, [a, b])
     assert rows.count() == 2 and rows.dropDuplicates().count() == 1
     assert rows.where(F.col("last_charge_date").isNull()).count() == 2
-    counts = X.dedupe_counts(X.with_copies(rows)).first()
+    counts = X.dedupe_counts(rows, rows.dropDuplicates()).first()
     assert tuple(counts) == (2, 1, 1)
 
 
@@ -185,3 +186,24 @@ def test_export_names_with_spaces(spark, scratch_dir):
         f.write("authorized,x9,3,Plus Anual,2025-03-02,,z@example.com\n")
     row = read_subscriber_exports(spark, [a]).first()
     assert (row.id, row.status, row.billing_day) == ("x9", "authorized", 3)
+
+
+def test_last_month_is_read_by_the_scan(spark, small_dir):
+    assert "GreaterThanOrEqual(date_approved,2025-06-01)" in _plan(base_jobs.last_month_wallet_income(spark, small_dir))
+    assert "GreaterThanOrEqual(created,2025-06-01)" in _plan(base_jobs.last_month_card_income(spark, small_dir))
+
+
+def test_clean_subscribers_have_the_columns_of_the_input(spark, odd_dir):
+    ingest_jobs.wallet_export_ingest(spark, odd_dir)
+    raw = table(spark, odd_dir, "wallet_subscribers")
+    stored = read_version(spark, output_path(spark, odd_dir, "wallet_subscribers_clean"))
+    assert stored.schema == raw.schema and stored.exceptAll(raw.distinct()).isEmpty() and stored.count() == raw.distinct().count()
+
+
+def test_summary_cards_take_the_users_rate(spark, small_dir):
+    own, stored = base_jobs.summary_cards(spark, small_dir).first(), base_jobs.summary_cards(spark, small_dir, dollar_value=None).first()
+    assert own.total_usd == (own.wallet_income / 1250 + own.card_income).quantize(Decimal("0.01"))
+    assert stored.total_usd == base_jobs.last_month_income_summary(spark, small_dir).first().total_usd
+    assert own[:6] == stored[:6] and own.dollar_value == 1250
+    with pytest.raises(ValueError):
+        base_jobs.summary_cards(spark, small_dir, dollar_value=0)

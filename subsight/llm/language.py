@@ -109,12 +109,17 @@ class LanguageModel:
 
 def labelled_profiles(labelled: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Languages and profiles of up to ``most_rows`` documents, as many of each language as there are room and rows for."""
-    named = labelled.where("doc_id is not null and lang is not null")
-    languages = max(1, named.select("lang").distinct().count())
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang").withColumn("nth", F.row_number().over(drawn)).where(F.col("nth") <= max(1, most_rows // languages))
+    named, scratch = labelled.where("doc_id is not null and lang is not null"), Scratch(labelled.sparkSession)
+    sizes = scratch.store(named.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "sizes")
+    each = max(1, most_rows // max(1, sizes.count()))
+    # A threshold on the hash leaves a few times the wanted rows of each language to be ranked, however large it is.
+    draw = F.xxhash64("doc_id").alias("draw")
+    near = named.select("doc_id", "lang", draw).join(F.broadcast(sizes), "lang").where(
+        F.expr(f"draw / {2.0**64} + 0.5 <= {4 * each + 100} / size"))
+    drawn = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = near.withColumn("nth", F.row_number().over(drawn)).where(F.col("nth") <= each)
     texts = named.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
-    examples = Scratch(labelled.sparkSession).store(texts.where("text rlike '\\\\p{L}'"), "examples")
+    examples = scratch.store(texts.where("text rlike '\\\\p{L}'"), "examples")
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,7 +7,7 @@ exact cents in whatever currency they were charged (the export does not convert)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -137,22 +137,31 @@ def recovery_funnel(recovery_subs: DataFrame, catalog: Catalog = DEFAULT_CATALOG
     return one.select(F.inline(rows))
 
 
-def failed_payment_detail_page(failed: DataFrame, status_choice: str = "all", page: int = 1,
-                               page_size: int = 10) -> DataFrame:
-    """One page of failed payments, by failed amount descending (ties: payment id).
-
-    Planned as a top-(page * page_size) per partition followed by a final merge, so
-    only a page's worth of rows per task ever moves.
-    """
+def failed_payment_detail(failed: DataFrame, status_choice: str | None = "all") -> DataFrame:
+    """Failed payments with their recovery status, for all or one of these."""
     rows = classify(failed)
     if status_choice is not None and status_choice != "all":
         rows = rows.where(F.col("recovery_status") == status_choice)
-    order = [F.col("initial_failed_amount").desc_nulls_last(), F.col("payment_intent").asc_nulls_last()]
-    shown = rows.select(
+    return rows.select(
         "payment_intent", "customer", "currency", cents("initial_failed_amount").alias("initial_failed_amount"),
         "initial_payment_decline_reason", "recovery_status",
     )
-    return report_page(shown, order, page, page_size).select("position", *shown.columns)
+
+
+def detail_order() -> list[Column]:
+    """The order of the detail: by failed amount descending, ties by payment id."""
+    return [F.col("initial_failed_amount").desc_nulls_last(), F.col("payment_intent").asc_nulls_last()]
+
+
+def failed_payment_detail_page(failed: DataFrame, status_choice: str = "all", page: int = 1,
+                               page_size: int = 10) -> DataFrame:
+    """One page of failed payments in ``detail_order``, without a stored order; meant for the first pages.
+
+    Planned as a top-(page * page_size) per partition followed by a final merge, so
+    only a page's worth of rows per task ever moves.
+    """
+    shown = failed_payment_detail(failed, status_choice)
+    return report_page(shown, detail_order(), page, page_size).select("position", *shown.columns)
 
 
 def recovery_rate_by_reason(failed: DataFrame) -> DataFrame:

@@ -70,6 +70,21 @@ def troubled_by_status_country(subs: DataFrame, prefix_table=None, catalog: Cata
     return _count_by(live, ["status", "country"], hidden=["start_date_valid", "source"])
 
 
+DIMENSIONS = ("status", "reason", "source", "country", "provider")
+
+
+def _chosen(rows: DataFrame, grain: str, choices: Mapping[str, str | Sequence[str] | None]) -> tuple[DataFrame, list[str]]:
+    """Rows with their ``date`` label that pass every filter, and the columns to count by."""
+    g = grain.lower() if isinstance(grain, str) else None
+    if g not in ("day", "month"):
+        raise ValueError(f"grain must be 'day' or 'month', not {grain!r}")
+    rows = rows.withColumn("date", day_label("start_date_valid") if g == "day" else month_label("start_date_valid"))
+    for name, value in choices.items():
+        if value is not None and value != "all":
+            rows = rows.where(F.col(name).isin(*([value] if isinstance(value, str) else value)))
+    return rows, ["date", *[name for name, value in choices.items() if value is not None]]
+
+
 def subscription_counts(subs: DataFrame, grain: str = "month", status=None, reason=None, source=None,
                         country="all", provider="all", prefix_table=None,
                         catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
@@ -79,23 +94,23 @@ def subscription_counts(subs: DataFrame, grain: str = "month", status=None, reas
     filter), a value or a list of values (filter and dimension). Rows null in the
     date or in any chosen dimension are dropped.
     """
-    g = grain.lower() if isinstance(grain, str) else None
-    if g not in ("day", "month"):
-        raise ValueError(f"grain must be 'day' or 'month', not {grain!r}")
-    live = enrich_live(subs, prefix_table, catalog)
-    date = day_label("start_date_valid") if g == "day" else month_label("start_date_valid")
-    live = live.withColumn("date", date)
-    dims = []
-    for name, value in (("status", status), ("reason", reason), ("source", source), ("country", country),
-                        ("provider", provider)):
-        if value is None:
-            continue
-        dims.append(name)
-        if isinstance(value, str) and value == "all":
-            continue
-        values = [value] if isinstance(value, str) else list(value)
-        live = live.where(F.col(name).isin(*values))
-    return _count_by(live, ["date", *dims])
+    choices = dict(zip(DIMENSIONS, (status, reason, source, country, provider)))
+    return _count_by(*_chosen(enrich_live(subs, prefix_table, catalog), grain, choices))
+
+
+def subscription_cells(subs: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Live documents counted per start day and all dimensions at once, nulls being values of their own.
+
+    Stored once, these cells answer ``counts_of_cells`` for any choice without reading the documents again.
+    """
+    live = enrich_live(subs, prefix_table, catalog).where("start_date_valid is not null")
+    return live.groupBy("start_date_valid", *DIMENSIONS).agg(F.count(F.lit(1)).alias("documents"))
+
+
+def counts_of_cells(cells: DataFrame, grain: str = "month", status=None, reason=None, source=None, country="all", provider="all") -> DataFrame:
+    """What ``subscription_counts`` returns for the same choice, from ``subscription_cells``."""
+    rows, keys = _chosen(cells, grain, dict(zip(DIMENSIONS, (status, reason, source, country, provider))))
+    return rows.dropna(subset=keys).groupBy(*keys).agg(F.sum("documents").cast("bigint").alias("count"))
 
 
 def wallet_active_by_plan(subs: DataFrame, plans: Sequence[str] | None = None,

@@ -42,6 +42,17 @@ def subscription_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.subscription_counts(table(spark, root, "subscriptions"), grain="month")
 
 
+def refresh_subscription_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Store the live subscriptions' counts by day and all dimensions, from which any choice of them can be counted."""
+    cells = S.subscription_cells(table(spark, root, "subscriptions"))
+    return write_version(cells, output_path(spark, root, "subscription_cells"))
+
+
+def stored_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live subscriptions per start day, status and provider, counted from the stored cells."""
+    return S.counts_of_cells(refresh_subscription_cells(spark, root), grain="day", status="all", country=None)
+
+
 def wallet_active_by_plan(spark: SparkSession, root: str) -> DataFrame:
     """Authorized wallet subscriptions per listed plan."""
     return S.wallet_active_by_plan(table(spark, root, "subscriptions"))

@@ -12,6 +12,7 @@ from subsight.operators import recovery as R
 from subsight.plans.common import output_path, table, write_tables
 from subsight.session import Scratch
 from subsight.sources.exports import read_failed_payments_upload
+from subsight.sources.paged import read_page, store_in_order
 from subsight.sources.report_csv import export_report_csv, read_report_csv
 from subsight.sources.snapshot import publish_results, read_result
 
@@ -77,6 +78,13 @@ def failed_payment_detail_page(spark: SparkSession, root: str) -> DataFrame:
     return R.failed_payment_detail_page(table(spark, root, "failed_payments"), "all", 1, 10)
 
 
+def failed_payment_stored_page(spark: SparkSession, root: str, page: int = 100, page_size: int = 10) -> DataFrame:
+    """Store all failed payments in the order of the detail table, and open a page far down."""
+    path = output_path(spark, root, "failed_payment_detail")
+    store_in_order(R.failed_payment_detail(table(spark, root, "failed_payments")), R.detail_order(), path)
+    return read_page(spark, path, page, page_size)
+
+
 def recovery_rate_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Recovered share of settled failed payments per decline reason."""
     return R.recovery_rate_by_reason(table(spark, root, "failed_payments"))

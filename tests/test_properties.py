@@ -12,7 +12,11 @@ from compare import diff, rows_of_spark
 from jobs import job
 from subsight.operators import lifecycle as L
 from subsight.operators import onboarding as O
+from subsight.operators import subscriptions
 from subsight.operators.reporting import report_page, share_within, stacked_totals, with_positions
+from subsight.plans import base_jobs
+from subsight.plans.common import table
+from subsight.sources.paged import read_page, store_in_order
 
 
 def test_positions_follow_the_order_across_partitions(spark):
@@ -95,3 +99,24 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert diff(after, before) is None, zone
+
+
+def test_stored_cells_count_like_the_documents(spark, odd_dir):
+    docs = table(spark, odd_dir, "subscriptions")
+    cells = base_jobs.refresh_subscription_cells(spark, odd_dir)
+    for choice in ({}, {"grain": "day", "status": ["active", "paused"], "country": None}, {"source": "w", "reason": "all"},
+                   {"country": "Telegram", "provider": None}, {"status": "none of these"}):
+        direct = rows_of_spark(subscriptions.subscription_counts(docs, **choice))
+        assert diff(rows_of_spark(subscriptions.counts_of_cells(cells, **choice)), direct) is None
+
+
+def test_any_page_of_a_stored_report(spark, scratch_dir):
+    rows = spark.createDataFrame([(i % 7, i) for i in range(1000)], "v int, r int")
+    order = [F.col("v").desc(), F.col("r")]
+    store_in_order(rows, order, scratch_dir, folder_rows=64)
+    for page in (1, 7, 100, 101):
+        far = [tuple(r) for r in read_page(spark, scratch_dir, page, 10, folder_rows=64).select("position", "v", "r").collect()]
+        assert far == [tuple(r) for r in report_page(rows, order, page, 10).select("position", "v", "r").orderBy("position").collect()]
+    page = read_page(spark, scratch_dir, 50, 10, folder_rows=64)
+    assert len([f for f in page.inputFiles()]) > 2
+    assert "PartitionFilters: [isnotnull(folder" in page._jdf.queryExecution().executedPlan().toString()

@@ -17,8 +17,10 @@ from subsight.catalog import DEFAULT_CATALOG, Catalog
 from subsight.functions.dates import text_day
 from subsight.functions.geo import with_checkout_country
 
-#: Tasks over which one customer's sessions are spread in a join.
-SPREAD = 8
+#: Customers that the sketch of busy ones returns; any other has under a thousandth of the sessions.
+BUSIEST = 1000
+#: Sessions of one customer that are joined in one place.
+SHARE_SESSIONS = 100_000
 
 
 def flatten_checkouts(records: DataFrame, prefix_table=None, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
@@ -56,15 +58,27 @@ def newest_active_subscription(card_subs: DataFrame) -> DataFrame:
     )
 
 
-def with_newest_subscription(sessions: DataFrame, card_subs: DataFrame, how: str) -> DataFrame:
+def customer_shares(sessions: DataFrame, share_sessions: int = SHARE_SESSIONS) -> DataFrame:
+    """customer_id, shares: into how many shares to split each busy customer's sessions, so that none has many more than others.
+
+    A heavy-hitter sketch finds the busiest customers in one pass; its size does not grow with the data.
+    """
+    busiest = sessions.where("customer_id is not null").agg(F.expr(f"approx_top_k(customer_id, {BUSIEST})").alias("top")).select(F.inline("top"))
+    shares = F.ceil(F.col("count") / share_sessions).cast("int")
+    return busiest.select(F.col("item").alias("customer_id"), shares.alias("shares")).where("shares > 1")
+
+
+def with_newest_subscription(sessions: DataFrame, card_subs: DataFrame, how: str, share_sessions: int = SHARE_SESSIONS) -> DataFrame:
     """``sessions`` joined with their customer's newest active subscription.
 
-    A customer's sessions are dealt over ``SPREAD`` tasks, each with a copy of the customer's one
-    subscription, so the sessions of a very busy customer don't meet in one task.
+    The sessions of a busy customer are dealt into shares, each with a copy of the customer's one
+    subscription, so they don't meet in one task. All others are joined as they are.
     """
-    copies = newest_active_subscription(card_subs).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    dealt = sessions.withColumn("share", F.pmod(F.xxhash64("session_id"), F.lit(SPREAD)).cast("int"))
-    return dealt.join(copies, ["customer_id", "share"], how).drop("share")
+    shares = F.broadcast(customer_shares(sessions, share_sessions))
+    count = F.coalesce("shares", F.lit(1))
+    copies = newest_active_subscription(card_subs).join(shares, "customer_id", "left").withColumn("share", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt = sessions.join(shares, "customer_id", "left").withColumn("share", F.pmod(F.xxhash64("session_id"), count).cast("int"))
+    return dealt.drop("shares").join(copies.drop("shares"), ["customer_id", "share"], how).drop("share")
 
 
 def checkout_conversions(sessions: DataFrame, card_subs: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:

@@ -144,6 +144,28 @@ def subscription_reconciliation(states: DataFrame, listed: DataFrame) -> DataFra
     return both.where("log_active != listed_active").withColumn("finding", finding)
 
 
+def involuntary_churn(clean: DataFrame, start="2025-01-01", end="2025-12-31", max_days: int = 30, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Cancellations of each month, split by whether a failed payment led to them.
+
+    A cancellation is involuntary if the subscription's last payment event before it is a failure of at
+    most ``max_days`` ago. Cancellations and payment events of a subscription are few, and are joined by it.
+    """
+    first, last = as_date(start), as_date(end)
+    history = subscription_status_history(clean, catalog).where((F.col("state") == CANCELLED) & F.to_date("valid_from").between(F.lit(first), F.lit(last)))
+    payments = clean.where(F.col("description").isin("invoice_paid", "payment_failed")).select(
+        "subscription_id", F.struct("event_time", "received_at", "event_id", "description").alias("payment"))
+    before = F.max(F.when(F.col("payment.event_time") <= F.col("valid_from"), F.col("payment"))).alias("payment")
+    judged = history.join(payments, "subscription_id", "left").groupBy("subscription_id", "period", "valid_from").agg(before)
+    failed = (F.col("payment.description") == "payment_failed") & (F.col("payment.event_time") >= F.timestamp_add("DAY", F.lit(-max_days), "valid_from"))
+    counts = judged.groupBy(month_start("valid_from").alias("month")).agg(
+        F.count(F.lit(1)).alias("cancelled"), F.count_if(failed).cast("bigint").alias("involuntary"))
+    months = clean.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    share = F.try_divide(F.col("involuntary").cast("double"), F.col("cancelled").cast("double"))
+    return months.join(counts, "month", "left").na.fill(0, ["cancelled", "involuntary"]).select(
+        "month", "cancelled", "involuntary", (F.col("cancelled") - F.col("involuntary")).alias("voluntary"), share.alias("involuntary_share"))
+
+
 def subscription_lifespans(clean: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """First creation, first cancellation at or after it, and the days between.
 

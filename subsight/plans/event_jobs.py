@@ -32,6 +32,11 @@ def daily_active_base(spark: SparkSession, root: str) -> DataFrame:
     return E.daily_active_base(E.subscription_status_history(_clean(spark, root, ("description", "subscription_id"))))
 
 
+def involuntary_churn_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled card subscriptions of each month of 2025, lost to a failed payment or not."""
+    return E.involuntary_churn(_clean(spark, root, ("description", "subscription_id")))
+
+
 def subscription_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose active subscriptions differ between the event log and the processor's list."""
     return E.subscription_reconciliation(subscription_current_state(spark, root), table(spark, root, "card_subscriptions"))

@@ -218,7 +218,22 @@ def test_a_busy_customers_sessions_all_convert(spark):
     subs = spark.createDataFrame([("x", "hot", 400, "active")], schemas.CARD_SUBSCRIPTIONS)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
+        assert [tuple(r) for r in C.customer_shares(sessions, 60).collect()] == [("hot", 9)]
+        joined = C.with_newest_subscription(sessions, subs, "left", 60)
+        assert joined.where("sub_id = 'x'").count() == 500 and set(joined.columns) == {*sessions.columns, "sub_id", "sub_created"}
         assert C.checkout_conversions(sessions, subs).count() == 400
         assert rows(C.checkout_funnel(sessions, subs), "position") == [(1, "Expired Sessions", 500), (2, "Emailed", 500), (3, "Subscribed", 400)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_involuntary_churn(spark):
+    # Made-up events: s1 fails and is lost, s2 fails too long ago, s3 pays after a failure, s4 has no payments, s5 fails afterwards.
+    log = [("s1", "payment_failed", "2025-03-01"), ("s1", "subscription_cancelled", "2025-03-31"), ("s2", "payment_failed", "2025-03-01"),
+           ("s2", "subscription_cancelled", "2025-04-01"), ("s3", "payment_failed", "2025-03-01"), ("s3", "invoice_paid", "2025-03-02"),
+           ("s3", "subscription_cancelled", "2025-03-03"), ("s4", "subscription_cancelled", "2025-03-03"), ("s5", "subscription_cancelled", "2025-03-03"),
+           ("s5", "payment_failed", "2025-03-04"), ("s6", "subscription_cancelled", "2025-05-01")]
+    clean = spark.createDataFrame([(f"e{i}", s, d, t) for i, (s, d, t) in enumerate(log)], "event_id string, subscription_id string, description string, t string").selectExpr(
+        "event_id", "subscription_id", "description", "cast(t as timestamp_ntz) event_time", "cast(t as timestamp_ntz) received_at")
+    got = rows(E.involuntary_churn(clean, "2025-02-10", "2025-04-30"), "month")
+    assert [r[1:] for r in got] == [(0, 0, 0, None), (4, 1, 3, 0.25), (1, 0, 1, 0.0)]

@@ -31,7 +31,8 @@ from subsight.session import Scratch
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 #: Runs of blanks (Unicode White_Space) too long for the splitting pattern, which looks back over them step by step.
-LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+MOST_BLANKS = 10_000
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % MOST_BLANKS)
 ID_BYTES = 4
 
 
@@ -49,7 +50,7 @@ def encode(text: str, ranks: bytes) -> np.ndarray:
     others as one piece. Long runs are taken out and merged as such a piece here.
     """
     whole, piece, parts, done = encoder(ranks), encoder(ranks, r"[\s\S]+"), [], 0
-    for run in LONG_BLANKS.finditer(text):
+    for run in LONG_BLANKS.finditer(text) if len(text) >= MOST_BLANKS else ():
         end = run.end() if run.end() == len(text) or text.startswith(SPECIAL, run.end()) else run.end() - 1
         parts += [whole.encode_to_numpy(text[done : run.start()], allowed_special="all"), piece.encode_to_numpy(text[run.start() : end])]
         done = end

@@ -98,24 +98,26 @@ def anchors(marks: DataFrame) -> DataFrame:
 
 
 def close_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
-    """a, b: pairs of ``rep`` that tie together all fingerprints linked within ``max_bits`` bits.
+    """a, b: pairs of nodes that tie together all fingerprints linked within ``max_bits`` bits.
 
-    ``marks`` has distinct ``fingerprint`` values and an id ``rep`` for each. Each place of
-    comparison returns a tree over the fingerprints linked there, not every pair.
+    ``marks`` has distinct ``fingerprint`` values and a node (``nameless``, ``id``) for each. Each
+    place of comparison returns a tree over the fingerprints linked there, not every pair.
     """
     keys = ["anchor", "low", "high"]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, keys):
-            mark, rep = rows["fingerprint"].to_numpy().view(np.uint64), rows["rep"].to_numpy()
+            mark = rows["fingerprint"].to_numpy().view(np.uint64)
             root = np.arange(len(rows))
             for i, j in pairs_within(group_starts(rows, keys), len(rows)):
                 near = np.bitwise_count(mark[i] ^ mark[j]) <= max_bits
                 join_sets(root, i[near], j[near])
             tied = np.flatnonzero(root != np.arange(len(rows)))
-            yield pd.DataFrame({"a": rep[tied], "b": rep[root[tied]]})
+            ends = {"a": tied, "b": root[tied]}
+            yield pd.DataFrame({f"{end}_{c}": rows[c].to_numpy()[at] for end, at in ends.items() for c in ("nameless", "id")})
 
-    return meeting_cells(anchors(marks), "anchor", "fingerprint").mapInPandas(run, "a long, b long")
+    pairs = meeting_cells(anchors(marks), "anchor", "fingerprint").mapInPandas(run, "a_nameless boolean, a_id long, b_nameless boolean, b_id long")
+    return pairs.select(*[F.struct(F.col(f"{end}_nameless").alias("nameless"), F.col(f"{end}_id").alias("id")).alias(end) for end in "ab"])
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -126,19 +128,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
 
     * A text without words (null, empty, only blanks) has fingerprint 0 and is linked by it.
     * A text of fewer words than a shingle is one shingle.
-    * Repeated rows stay repeated. A row without doc_id belongs to its group but never names it.
+    * Repeated rows stay repeated.
+    * A row without doc_id links like any other but never names its group; a group of such rows
+      alone has a null component_id.
     * An empty table gives an empty result.
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("max_bits must lie between 0 and 5: one half then differs in at most 2 bits")
     scratch = Scratch(docs.sparkSession)
     marks = scratch.store(fingerprints(docs, shingle_words), "marks")
-    distinct = scratch.store(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "distinct")
-    groups = connected_components(close_fingerprints(distinct.where("rep is not null"), max_bits))
-    named = distinct.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "fingerprint", F.coalesce("component", "rep").alias("component_id")
-    )
-    named = scratch.store(named, "named")
+    # Fingerprints without any doc_id sort after all others, so the smallest node is the smallest doc_id.
+    distinct = scratch.store(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).select(
+        "fingerprint", F.col("low").isNull().alias("nameless"), F.coalesce("low", "fingerprint").alias("id")), "distinct")
+    groups = connected_components(close_fingerprints(distinct, max_bits))
+    node = distinct.select("fingerprint", F.struct("nameless", "id").alias("node"))
+    component = F.coalesce("component", "node")
+    named = scratch.store(node.join(groups, "node", "left").select(
+        "fingerprint", F.when(~component["nameless"], component["id"]).alias("component_id")), "named")
     return marks.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subsight.session import Scratch
+
 #: Rows of a bucket that are compared with each other in one place. A task holds two such blocks.
 BLOCK_ROWS = 2048
 
@@ -20,13 +22,15 @@ def meeting_cells(rows: DataFrame, bucket: str, item: str, block_rows: int = BLO
     the hash of ``item`` (distinct within a bucket), with a cell for each pair of blocks.
     Buckets of a single row are dropped. The result is partitioned and sorted by the columns
     ``bucket, low, high``; ``own`` is the row's block. Two rows of a cell with ``low < high``
-    are to be compared only if their blocks differ.
+    are to be compared only if their blocks differ. Bucket sizes are stored first: Spark can split a
+    crowded bucket in a join with a stored table, but not in one with an aggregate.
     """
     sizes = rows.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"),
                                      F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1")
+    sizes = Scratch(rows.sparkSession).store(sizes.drop("bucket_rows"), "sizes")
     own = F.pmod(F.xxhash64(item, F.lit(1)), F.col("blocks")).cast("int")
     return (
-        rows.join(sizes.drop("bucket_rows"), bucket)
+        rows.join(sizes, bucket)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})

@@ -14,6 +14,7 @@ only, so links can be counted where they are found and no list of pairs is ever
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -75,7 +76,7 @@ def first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def found_links(classes: DataFrame, length: int, least_cosine: float) -> DataFrame:
     """node, links, tied_to: links found with other classes, counted by their rows, to be summed by node.
 
-    ``classes`` has distinct vectors: node, rows and vector. ``tied_to`` ties together what is linked.
+    ``classes`` has distinct vectors of one length: node, rows and vector. ``tied_to`` ties together what is linked.
     """
     keys = ["bucket", "low", "high"]
 
@@ -121,16 +122,18 @@ def embedding_groups(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFr
     that id. ``embeddings`` needs vec_id and embedding; other columns are ignored.
 
     * A vector that ``usable_vectors`` leaves out links with nothing and is kept.
+    * Vectors are compared with those of their own length.
     * Equal vectors are linked with each other and are compared with others once for all. That
       holds for rows that repeat a vec_id, too: each is a row of its own.
     * A row without vec_id takes no part and has a null component.
     * An empty table gives an empty result.
     """
     scratch = Scratch(embeddings.sparkSession)
-    usable, length = usable_vectors(embeddings)
+    usable, lengths = usable_vectors(embeddings)
     usable = usable.where("vec_id is not null")
     classes = scratch.store(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("rows")), "classes")
-    found = scratch.store(found_links(classes, length, least_cosine), "links")
+    each = [found_links(classes.where(F.size("vector") == n), n, least_cosine) for n in lengths or [1]]
+    found = scratch.store(reduce(DataFrame.unionByName, each), "links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("tied_to").alias("b")).where("a != b"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     told = scratch.store(

@@ -9,13 +9,14 @@ The share is the price of recall. Embeddings that form clusters need little; tho
 point everywhere alike, where a fifth neighbour is hardly nearer than a fiftieth, need half.
 
 Cells are laid on shelves of bounded size, a crowded cell on several, and queries come in
-blocks of bounded size. One task ranks one block against one shelf.
+blocks of bounded size. One task ranks one block against one shelf, a few queries at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,9 @@ from subsight.llm.vectors import matrix, usable_vectors
 from subsight.session import Scratch
 
 SHELF_ROWS = 8192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8192
+#: Queries of a block that are ranked at once.
+CHUNK_QUERIES = 512
 
 
 def centres(points: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
@@ -99,14 +102,24 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, count: int = 5,
     scores are ranked by vec_id. The centroids are learned from at most ``sample_rows`` rows.
     ``embeddings`` needs vec_id and embedding; other columns are ignored.
 
-    * Vectors that ``usable_vectors`` leaves out are neither asked nor found.
+    * Vectors that ``usable_vectors`` leaves out are neither asked nor found. Vectors of each
+      length have an index of their own.
     * With fewer candidates than ``count``, all are returned.
-    * Rows that repeat a vec_id count once; a row without one is left out.
+    * Rows that repeat a vec_id count once, with the first of their vectors in sorting order; a row
+      without one is left out.
     * An empty table gives an empty result.
     """
-    scratch = Scratch(embeddings.sparkSession)
-    usable, length = usable_vectors(embeddings)
-    stored = scratch.store(usable.where("vec_id is not null").dropDuplicates(["vec_id"]), "vectors")
+    usable, lengths = usable_vectors(embeddings)
+    single = usable.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    stored = Scratch(embeddings.sparkSession).store(single, "vectors")
+    found = [nearest_of_length(stored.where(F.size("vector") == n), n, queries, count, share, centroids, sample_rows) for n in lengths or [1]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def nearest_of_length(stored: DataFrame, length: int, queries: F.Column, count: int, share: float,
+                      centroids: int, sample_rows: int) -> DataFrame:
+    """``nearest_neighbours`` among vectors of one length; ``stored`` has vec_id, once each, and vector."""
+    scratch = Scratch(stored.sparkSession)
     sample = matrix((r["vector"] for r in stored.orderBy(F.xxhash64("vec_id")).limit(sample_rows).collect()), length)
     if not len(sample):
         return stored.selectExpr("vec_id as query_id", "0 as rank", "vec_id", "0D as score")
@@ -153,7 +166,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, count: int = 5,
     block = F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(blocks)).cast("int")
     spread = questions.repartition(max(blocks, questions.sparkSession.sparkContext.defaultParallelism), "vec_id")
     questions = spread.mapInPandas(asked, "shelf int, vec_id long, vector binary, seen binary").withColumn("block", block)
-    layout = embeddings.sparkSession.createDataFrame(list(zip(range(len(shelf)), shelf.tolist(), parts.tolist())), "cell int, at int, parts int")
+    layout = stored.sparkSession.createDataFrame(list(zip(range(len(shelf)), shelf.tolist(), parts.tolist())), "cell int, at int, parts int")
     entries = index.join(F.broadcast(layout), "cell").select(
         "vec_id", "vector", "cell", (F.col("at") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int").alias("shelf"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
@@ -162,7 +175,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, count: int = 5,
     def ranked(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
-        return best(left, right, length, count)
+        return pd.concat([best(left.iloc[i : i + CHUNK_QUERIES], right, length, count) for i in range(0, len(left), CHUNK_QUERIES)])
 
     found = questions.groupBy("shelf", "block").cogroup(entries.groupBy("shelf", "block")).applyInPandas(
         ranked, "query_id long, vec_id long, score double")

@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """vec_id and vector (doubles) of the rows that can be compared, and the vectors' length.
+def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, list[int]]:
+    """vec_id and vector (doubles) of the rows that can be compared, and the lengths that occur.
 
-    Left out are vectors that are null, all zero, or hold a null or non-finite component, and
-    those of another length than most.
+    Left out are vectors that are null, all zero, or hold a null or non-finite component. Only
+    vectors of one length can be compared with each other; a table has few lengths, one for each
+    model that wrote to it.
     """
     vector = F.col("embedding").cast("array<double>")
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(
         F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
     )
-    most = whole.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    length = most["length"] if most else 1
-    return whole.where(F.size("vector") == length), length
+    return whole, sorted(r["length"] for r in whole.select(F.size("vector").alias("length")).distinct().collect())
 
 
 def matrix(vectors: Iterable, length: int) -> np.ndarray:

@@ -14,8 +14,10 @@ fits no machine. So the suffixes are split by a prefix into many small trees:
    document that has it.
 3. The runs of a prefix form a subtree. Its suffixes are sorted into nodes by their first 1,
    2, 4, ... and at last ``window`` words; a node at that depth with leaves from several
-   documents is a repeat. Prefixes with more than ``TREE_RUNS`` different runs get longer
-   ones, up to the whole window, where a node is all that is left of the tree.
+   documents is a repeat.
+4. Where the runs of a prefix are too many for one tree, they are cut anew by prefixes that are
+   ``PREFIX_STEP`` words longer, and again until every tree fits. A prefix as long as the
+   window holds one window only, and nothing is left to sort.
 
 The text is shuffled once to cut out runs and once to remove words.
 """
@@ -35,8 +37,9 @@ from subsight.llm.groups import whole_groups
 from subsight.session import Scratch
 
 PREFIX_WORDS = 20
-#: Different runs in a subtree that one task builds at once.
-TREE_RUNS = 4096
+PREFIX_STEP = 10
+#: Text in a subtree, which one task builds at once.
+TREE_BYTES = 1 << 21
 #: Words hashed at once.
 CHUNK_WORDS = 500_000
 
@@ -69,19 +72,28 @@ def prefix_codes(codes: np.ndarray, words: int) -> np.ndarray:
     return out ^ out >> np.uint64(32)
 
 
-def window_runs(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Prefix code, first window and number of windows of each run of a document."""
+def window_runs(codes: np.ndarray, window: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix code, first window and number of windows of each run of a text, for prefixes of ``words`` words.
+
+    A run goes on while the prefix reads the same, wherever it stands, so a text that repeats one
+    word or phrase is a single run.
+    """
     windows = len(codes) - window + 1
     if windows <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    words = min(PREFIX_WORDS, window)
-    prefixes = prefix_codes(codes, words)
-    at = sliding_window_view(prefixes, window - words + 1).argmin(axis=1) + np.arange(windows)
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return prefixes[at[first]], first, np.diff(np.append(first, windows))
+    least = sliding_window_view(prefix_codes(codes, words), window - words + 1).min(axis=1)
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    return least[first], first, np.diff(np.append(first, windows))
+
 
+def run_of(words: list[bytes], first: int, windows: int, window: int, prefix_words: int) -> tuple[bytes, bytes]:
+    """Digest and text of a run. All windows of a run are the same if the prefix is as long; one tells all, by its digest."""
+    alike = prefix_words == window
+    held = b" ".join(words[first : first + (1 if alike else windows) + window - 1])
+    return hashlib.md5(held, usedforsecurity=False).digest(), b"" if alike else held
 
-def document_runs(docs: DataFrame, window: int) -> DataFrame:
+
+def document_runs(docs: DataFrame, window: int, prefix_words: int) -> DataFrame:
     """prefix, doc_id, first, windows: the runs of every document."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +104,7 @@ def document_runs(docs: DataFrame, window: int) -> DataFrame:
                 done += len(texts)
                 ends = np.cumsum([len(w) for w in texts])
                 codes = pd.util.hash_array(np.array([w for t in texts for w in t], dtype=object))
-                runs = [window_runs(c, window) for c in np.split(codes, ends[:-1])]
+                runs = [window_runs(c, window, prefix_words) for c in np.split(codes, ends[:-1])]
                 yield pd.DataFrame({
                     "prefix": np.concatenate([r[0] for r in runs]).view(np.int64),
                     "doc_id": np.repeat(ids, [len(r[0]) for r in runs]),
@@ -103,7 +115,7 @@ def document_runs(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInPandas(run, "prefix long, doc_id long, first int, windows int")
 
 
-def run_texts(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+def run_texts(docs: DataFrame, runs: DataFrame, window: int, prefix_words: int) -> DataFrame:
     """``runs`` with their words: run (a digest of them), prefix, doc_id, first, windows, text."""
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +125,8 @@ def run_texts(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
                 for doc_id, text, places in batch.iloc[i : i + 256].itertuples(index=False):
                     words = split_words(text)
                     for p in places:
-                        held = b" ".join(words[p["first"] : p["first"] + p["windows"] + window - 1])
-                        rows.append((hashlib.md5(held, usedforsecurity=False).digest(), p["prefix"], doc_id, p["first"], p["windows"], held))
+                        run, held = run_of(words, p["first"], p["windows"], window, prefix_words)
+                        rows.append((run, p["prefix"], doc_id, p["first"], p["windows"], held))
                 yield pd.DataFrame(rows, columns=["run", "prefix", "doc_id", "first", "windows", "text"])
 
     places = runs.groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "first", "windows")).alias("places"))
@@ -123,6 +135,27 @@ def run_texts(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     )
 
 
+def shorter_runs(runs: DataFrame, window: int, prefix_words: int) -> DataFrame:
+    """``runs`` (run, owner, text) cut by longer prefixes: run, prefix, whole (the run it was cut from), owner, first, windows, text."""
+
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                rows = []
+                for whole, owner, text in batch.iloc[i : i + 256].itertuples(index=False):
+                    words = text.split(b" ")
+                    codes = pd.util.hash_array(np.array(words, dtype=object))
+                    prefixes, first, windows = window_runs(codes, window, prefix_words)
+                    for p, at, n in zip(prefixes.view(np.int64).tolist(), first.tolist(), windows.tolist()):
+                        run, held = run_of(words, at, n, window, prefix_words)
+                        rows.append((run, p, whole, owner, at, n, held))
+                yield pd.DataFrame(rows, columns=["run", "prefix", "whole", "owner", "first", "windows", "text"])
+
+    return runs.select("run", "owner", "text").mapInPandas(
+        cut, "run binary, prefix long, whole binary, owner long, first int, windows int, text binary"
+    )
+
+
 def deepen(node: np.ndarray, by: int) -> np.ndarray:
     """Nodes of the suffixes when each is followed ``by`` words further, to where that suffix's node ends."""
     keys = node[:-by] * (node.max() + 1) + node[by:]
@@ -154,7 +187,7 @@ def repeats_in_subtree(texts: list[bytes], owners: np.ndarray, window: int) -> l
     return out
 
 
-def repeats_in_runs(runs: DataFrame, window: int, tree_runs: int) -> DataFrame:
+def repeats_in_runs(runs: DataFrame, window: int, prefix_words: int, tree_bytes: int) -> DataFrame:
     """run, inside: the windows of each run that also stand in a run of a smaller owner.
 
     ``runs`` has one row for each distinct run: run, prefix, owner, text.
@@ -166,22 +199,39 @@ def repeats_in_runs(runs: DataFrame, window: int, tree_runs: int) -> DataFrame:
             found = [i for i, x in enumerate(inside) if x]
             yield pd.DataFrame({"run": rows["run"].iloc[found], "inside": pd.Series([inside[i] for i in found], found, object)})
 
-    sizes = runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("runs"))
-    small = runs.join(sizes.where(F.col("runs").between(2, tree_runs)), "prefix").drop("runs")
+    scratch = Scratch(runs.sparkSession)
+    sizes = runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("runs"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = scratch.store(sizes.where("runs > 1").drop("runs"), "sizes")
+    small = runs.join(sizes.where(F.col("bytes") <= tree_bytes), "prefix").drop("bytes")
     in_trees = small.repartition("prefix").sortWithinPartitions("prefix").mapInPandas(trees, "run binary, inside array<int>")
+    crowded = sizes.where(F.col("bytes") > tree_bytes).select("prefix")
+    if crowded.isEmpty():
+        return in_trees
+    longer = min(window, prefix_words + PREFIX_STEP)
+    cut = scratch.store(shorter_runs(runs.join(crowded, "prefix"), window, longer), "cut")
+    deeper = repeated_spans(cut, window, longer, tree_bytes).groupBy("whole").agg(F.flatten(F.collect_list("spans")).alias("inside"))
+    return in_trees.unionByName(deeper.withColumnRenamed("whole", "run"))
+
 
-    words = F.split(F.col("text").cast("string"), " ")
-    nodes = F.expr(f"transform(sequence(0, size(words) - {window}), i -> unhex(md5(array_join(slice(words, i + 1, {window}), ' '))))")
-    crowded = runs.join(sizes.where(F.col("runs") > tree_runs), "prefix").withColumn("words", words)
-    leaves = crowded.select("run", "owner", F.posexplode(nodes).alias("nth", "node"))
-    least = leaves.groupBy("node").agg(F.min("owner").alias("least"))
-    at_nodes = leaves.join(least, "node").where("least < owner").groupBy("run").agg(
-        F.flatten(F.collect_list(F.array("nth", "nth"))).alias("inside")
+def repeated_spans(cut: DataFrame, window: int, prefix_words: int, tree_bytes: int) -> DataFrame:
+    """The rows of ``cut`` that hold repeats, with ``spans``: [from, to, from, to, ...], the windows that a smaller owner also has.
+
+    ``cut`` has run, prefix, owner, first, windows, text and any other columns; spans count from where ``first`` does.
+    """
+    scratch = Scratch(cut.sparkSession)
+    distinct = scratch.store(
+        cut.groupBy("run").agg(F.min("owner").alias("owner"), F.first("prefix").alias("prefix"), F.first("text").alias("text")), "distinct"
     )
-    return in_trees.unionByName(at_nodes)
+    known = distinct.select("run", F.col("owner").alias("least"))
+    if prefix_words < window:
+        known = known.join(repeats_in_runs(distinct, window, prefix_words, tree_bytes), "run", "left")
+    else:
+        known = known.withColumn("inside", F.lit(None).cast("array<int>"))
+    spans = F.expr("if(owner > least, array(first, first + windows - 1), transform(inside, x -> x + first))")
+    return cut.drop("prefix", "text").join(scratch.store(known, "known"), "run").withColumn("spans", spans).where("spans is not null")
 
 
-def without_repeats(docs: DataFrame, window: int = 50, tree_runs: int = TREE_RUNS) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 50, tree_bytes: int = TREE_BYTES) -> DataFrame:
     """``docs`` with a struct column ``cleaned``: text, n_words, n_removed.
 
     ``cleaned.text`` holds the words that stay, joined by one space; ``n_words`` counts those
@@ -195,22 +245,15 @@ def without_repeats(docs: DataFrame, window: int = 50, tree_runs: int = TREE_RUN
     * A row without doc_id is neither earlier nor later than others and stays whole.
     * An empty table gives an empty result.
     """
-    scratch = Scratch(docs.sparkSession)
+    scratch, prefix_words = Scratch(docs.sparkSession), min(PREFIX_WORDS, window)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    runs = scratch.store(document_runs(texts, window), "runs")
+    runs = scratch.store(document_runs(texts, window, prefix_words), "runs")
     shared = runs.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    cut = scratch.store(run_texts(texts, runs.join(shared.select("prefix"), "prefix"), window), "texts")
-    scratch.drop("runs")
-    distinct = scratch.store(
-        cut.groupBy("run").agg(F.min("doc_id").alias("owner"), F.first("prefix").alias("prefix"), F.first("text").alias("text")), "distinct"
-    )
-    inside = repeats_in_runs(distinct, window, tree_runs)
-    known = scratch.store(distinct.select("run", "owner").join(inside, "run", "left"), "known")
-    places = cut.select("run", "doc_id", "first", "windows").join(known, "run").select(
-        "doc_id",
-        F.expr("if(doc_id > owner, array(first, first + windows - 1), transform(inside, x -> x + first))").alias("spans"),
-    )
-    spans = places.where("spans is not null").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    shared = scratch.store(shared.select("prefix"), "shared")
+    cut = scratch.store(run_texts(texts, runs.join(shared, "prefix"), window, prefix_words), "texts")
+    scratch.drop("runs", "shared")
+    places = repeated_spans(cut.withColumn("owner", F.col("doc_id")), window, prefix_words, tree_bytes)
+    spans = places.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def clean(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -8,10 +8,11 @@ document repeats more than ``most_repeats`` times as often as one of the largest
 The weights become a budget of tokens for each source. Its documents are dealt into blocks; for each
 pass over the source, an *epoch*, the blocks are put in a new random order and taken until the
 budget is spent, the last one only up to the document that fills it. ``turn`` tells how much of its
-source's budget lies before a block, so a corpus sorted by it holds the target weights in every part.
+source's budget lies before a document, so a corpus sorted by it holds the target weights in every
+part. Within its block a document's turn is random.
 
-All steps are DataFrame operations. Sums over documents are by block, so a source that holds a
-third of the corpus is spread like any other; only one row for each block is ever ordered.
+All steps are DataFrame operations. Sums over documents are by block, and those over blocks by
+stretches of their random order, so a source that holds a third of the corpus is spread like any other.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from subsight.session import Scratch
 #: Exponents tried at once; each round narrows their range by as much.
 TRIES = 32
 ROUNDS = 4
+#: Blocks of a source, on average, whose order is settled in one place.
+STRETCH_BLOCKS = 1024
 
 
 def word_tokens() -> Column:
@@ -70,6 +73,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, most_repeats: flo
     * Documents with a null source form a source of their own.
     * A null or empty text counts as one token.
     * Rows that repeat a doc_id are taken or left together, so a source may exceed its budget by them.
+      That holds for a source's rows without doc_id, too.
     * A single source, or several of equal size, keeps its natural weight.
     * An empty table gives an empty result.
     """
@@ -96,10 +100,17 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, most_repeats: flo
     dealt = sized.join(planned.select("name", "blocks"), "name").withColumn("block", block)
     held = dealt.groupBy("name", "block").agg(F.sum("tokens").alias("held"))
     passes = F.explode(F.expr("sequence(1, cast(ceil(budget / total) as int) + 1)"))
-    order = Window.partitionBy("name").orderBy("epoch", F.xxhash64(F.lit(seed), "epoch", "block"), "block")
+    shuffled = held.join(planned, "name").withColumn("epoch", passes).withColumn("place", F.xxhash64(F.lit(seed), "epoch", "block"))
+    stretch = F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * F.ceil(F.col("blocks") / STRETCH_BLOCKS))
+    shuffled = scratch.store(shuffled.withColumn("stretch", stretch), "shuffled")
+    up_to_here = (Window.unboundedPreceding, 0)
+    stretches = Window.partitionBy("name").orderBy("epoch", "stretch").rowsBetween(*up_to_here)
+    earlier = shuffled.groupBy("name", "epoch", "stretch").agg(F.sum("held").alias("sum")).select(
+        "name", "epoch", "stretch", (F.sum("sum").over(stretches) - F.col("sum")).alias("earlier"))
+    within = Window.partitionBy("name", "epoch", "stretch").orderBy("place", "block").rowsBetween(*up_to_here)
     taken = (
-        held.join(planned, "name").withColumn("epoch", passes)
-        .withColumn("before", F.sum("held").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("held"))
+        shuffled.join(earlier, ["name", "epoch", "stretch"])
+        .withColumn("before", F.col("earlier") + F.sum("held").over(within) - F.col("held"))
         .where("before < budget")
     )
     taken = scratch.store(taken.withColumn("room", F.expr("budget - before")), "taken")
@@ -111,12 +122,14 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, most_repeats: flo
         .where("filled < room").groupBy("name", "block", "epoch").agg(F.max("drawn").alias("last"))
     )
     plan = scratch.store(taken.join(last, ["name", "block", "epoch"], "left").select(
-        F.col("name").alias("name"), "blocks", "block", "epoch", "weight", "last", (F.col("before") / F.col("budget")).alias("turn")), "plan")
+        F.col("name").alias("name"), "blocks", "block", "epoch", "weight", "last", (F.col("before") / F.col("budget")).alias("turn"),
+        (F.least("held", "room") / F.col("budget")).alias("width")), "plan")
 
     kept = [c for c in docs.columns if c != "mixed"]
     rows = docs.select(F.struct(*kept).alias("doc"), name.alias("name"), drawn.alias("drawn"), size.alias("tokens"))
     counts = plan.select("name", "blocks").distinct()
+    turn = F.col("turn") + F.col("width") * F.pmod(F.xxhash64("drawn", "epoch"), F.lit(1 << 20)) / (1 << 20)
     return (
         rows.join(counts, "name").withColumn("block", block).drop("blocks").join(plan.drop("blocks"), ["name", "block"])
-        .where("last is null or drawn <= last").select("doc.*", F.struct("weight", "epoch", "turn", "tokens").alias("mixed"))
+        .where("last is null or drawn <= last").select("doc.*", F.struct("weight", "epoch", turn.alias("turn"), "tokens").alias("mixed"))
     )

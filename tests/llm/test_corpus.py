@@ -64,6 +64,8 @@ def test_mixture_meets_its_weights(spark):
     assert all(abs(r.tokens / total - r.weight) < 0.01 for r in told.values())
     assert {s: r.docs for s, r in told.items()} == {"big": 3001, "small": 300, None: 500}
     assert abs(told["small"].tokens / 3000 - 4) < 0.05
+    turns = mixed.where("mixed.turn >= 0.5").groupBy("source").agg(F.sum("mixed.tokens").alias("tokens")).collect()
+    assert all(abs(r.tokens / sum(t.tokens for t in turns) - told[r.source].weight) < 0.05 for r in turns)
     even = mix_sources(docs, entropy=1.0, most_repeats=1000, budget=3000).groupBy("source").agg(F.sum("mixed.tokens").alias("t")).collect()
     assert all(abs(r.t - 1000) <= 10 for r in even)
     assert mix_sources(docs.where("false")).count() == 0
@@ -118,8 +120,10 @@ def test_classifiers_tell_held_out_texts_apart(spark, score, label):
 
 def test_pipeline_stages(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    docs = docs.withColumns({c: F.col("doc_id") for c in ("mixed", "toxicity", "cleaned", "component_id")})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, odd_dir)
         assert after.schema.simpleString() == docs.schema.simpleString(), name
+        assert after.where("not (mixed <=> doc_id and toxicity <=> doc_id and cleaned <=> doc_id and component_id <=> doc_id)").isEmpty(), name
         assert stage(spark, docs.where("false"), odd_dir).count() == 0, name
     assert corpus_pipeline.run(spark, odd_dir).select("doc_id").distinct().count() > 700

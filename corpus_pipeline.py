@@ -19,10 +19,21 @@ from subsight.llm.toxicity import toxicity
 from subsight.session import Scratch, ship_library
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and a struct ``others`` of the rest, which no operator's own column can replace there."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("others"))
+
+
+def laid_out_as(docs: DataFrame, result: DataFrame, *used: str) -> DataFrame:
+    """``result``, made from ``set_aside(docs, *used)``, with the columns of ``docs`` again."""
+    return result.select(*[F.col(c if c in used else f"others.{c}").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity is below 0.7."""
     ship_library(spark)
-    return toxicity(docs, learned_labels(spark, root)).where("toxicity < 0.7").select(docs.columns)
+    scored = toxicity(set_aside(docs, "doc_id", "text"), learned_labels(spark, root))
+    return laid_out_as(docs, scored.where("toxicity < 0.7"), "doc_id", "text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,17 +45,25 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages of 50 words and more that an earlier one has; others keep their text as it is."""
+    """Documents without the passages of 50 words and more that an earlier one has.
+
+    Others keep their text as it is. A document that consists of such passages alone goes.
+    """
     ship_library(spark)
-    cleaned = without_repeats(docs, window=50)
-    text = F.when(F.col("cleaned.n_removed") > 0, F.col("cleaned.text")).otherwise(F.col("text"))
-    length = {"n_chars": F.when(F.col("cleaned.n_removed") > 0, F.length("cleaned.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return cleaned.withColumns({"text": text} | length).select(docs.columns)
+    cleaned = without_repeats(set_aside(docs, "doc_id", "text"), window=50).where("cleaned.n_removed = 0 or cleaned.n_removed < cleaned.n_words")
+    changed, text = F.col("cleaned.n_removed") > 0, F.col("cleaned.text")
+    length = F.when(changed, F.length(text)).otherwise(F.col("others.n_chars")).cast(docs.schema["n_chars"].dataType)
+    cleaned = cleaned.withColumns({"text": F.when(changed, text).otherwise(F.col("text")), "n_chars": length})
+    return laid_out_as(docs, cleaned, "doc_id", "text", "n_chars")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document at least once, those of small sources up to one and a half times on average."""
-    return mix_sources(docs, most_repeats=1.5).select(docs.columns)
+    """Every document at least once, those of small sources up to one and a half times on average.
+
+    The rows are sorted by their turn in the mixture, so each stored file holds the target weights.
+    """
+    mixed = mix_sources(set_aside(docs, "doc_id", "text", "source"), most_repeats=1.5)
+    return laid_out_as(docs, mixed.orderBy("mixed.turn"), "doc_id", "text", "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ MODULES = (
     "subsight.plans.model_jobs",
     "subsight.plans.identity_jobs",
     "subsight.plans.ledger_jobs",
+    "subsight.plans.customer_jobs",
     "subsight.streaming.jobs",
 )
 
